@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspend.config import DEDUPE_MAX_ROWS, DEDUPE_SECONDS, TTL_SECONDS
-from logspend.operators.sizing import join_small
+from logspend.operators.sizing import BROADCAST_MAX_ROWS, join_small
 
 # Rows per seq bucket when a (node, slot) window must be numbered in pieces.
 BUCKET_ROWS = 250_000
@@ -31,54 +31,58 @@ def with_chunks(df: DataFrame, seconds: int = DEDUPE_SECONDS, max_rows: int = DE
     """Add ``slot`` and ``chunk``: the window of ``seconds`` per node, split every ``max_rows`` lines.
 
     ``chunk`` is the 0-based position of the line by ``seq`` among all lines
-    of its node and slot, divided by ``max_rows``. Windows within the cap
-    get chunk 0 without ordering. Larger ones are numbered in seq-range
-    buckets of about ``bucket_rows`` lines, offset by the counts of earlier
-    buckets, so no task holds a whole busy window.
+    of its node and slot, divided by ``max_rows``. A grouped count finds the
+    windows over the cap; when there are none, every chunk is 0 and nothing
+    is ordered. Otherwise lines are numbered within seq-range buckets of
+    about ``bucket_rows`` lines (windows within the cap are one bucket),
+    offset by the counts of earlier buckets of their window, so no task
+    holds a whole busy window.
     """
     df = df.withColumn("slot", slot_of(F.col("recv_ts"), seconds))
     stats = (df.groupBy("node", "slot")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")))
     big = stats.filter(F.col("_n") > max_rows)
+    n_big = big.limit(BROADCAST_MAX_ROWS + 1).count()
+    if n_big == 0:
+        return df.withColumn("chunk", F.lit(0).cast("bigint"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows)))
     big = big.select("node", "slot", "_lo",
                      F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / buckets))
                      .cast("bigint").alias("_width"))
-    marked = join_small(df, big, ["node", "slot"], "left")
-    small_part = marked.filter(F.col("_width").isNull()).drop("_lo", "_width") \
-        .withColumn("chunk", F.lit(0).cast("bigint"))
-    big_part = marked.filter(F.col("_width").isNotNull()) \
-        .withColumn("_bucket", ((F.col("seq") - F.col("_lo")) / F.col("_width")).cast("bigint")) \
-        .drop("_lo", "_width")
-    counts = big_part.groupBy("node", "slot", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    big = F.broadcast(big) if n_big <= BROADCAST_MAX_ROWS else big
+    marked = df.join(big, ["node", "slot"], "left").withColumn(
+        "_bucket", F.coalesce(((F.col("seq") - F.col("_lo")) / F.col("_width")).cast("bigint"),
+                              F.lit(0).cast("bigint")))
+    counts = (marked.filter(F.col("_width").isNotNull())
+              .groupBy("node", "slot", "_bucket").agg(F.count(F.lit(1)).alias("_c")))
     before = Window.partitionBy("node", "slot").orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("node", "slot", "_bucket",
                             F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
     in_bucket = Window.partitionBy("node", "slot", "_bucket").orderBy("seq")
-    numbered = join_small(big_part, offsets, ["node", "slot", "_bucket"]) \
-        .withColumn("chunk", ((F.col("_offset") + F.row_number().over(in_bucket) - 1)
-                              / F.lit(max_rows)).cast("bigint")) \
+    numbered = join_small(marked.drop("_lo", "_width"), offsets, ["node", "slot", "_bucket"], "left")
+    position = F.coalesce(F.col("_offset"), F.lit(0)) + F.row_number().over(in_bucket) - 1
+    return numbered.withColumn("chunk", (position / F.lit(max_rows)).cast("bigint")) \
         .drop("_bucket", "_offset")
-    return small_part.unionByName(numbered)
 
 
 def first_in_window(df: DataFrame, eligible: Column | None = None,
-                    seconds: int = DEDUPE_SECONDS, max_rows: int = DEDUPE_MAX_ROWS) -> DataFrame:
+                    seconds: int = DEDUPE_SECONDS, max_rows: int = DEDUPE_MAX_ROWS,
+                    bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``dedupe_keep``: dup_key is null, or lowest seq of its node, slot, chunk and dup_key.
 
     Only rows where ``eligible`` holds compete; chunks count every row.
-    Each (node, slot, chunk) holds at most ``max_rows`` rows, so every
-    window group is bounded.
+    Every (node, slot, chunk) holds at most ``max_rows`` rows, so one window
+    over (node, slot, chunk, dup_key) has bounded groups, unkeyed lines
+    included, and the lines are classified once.
     """
-    chunked = with_chunks(df, seconds, max_rows)
+    chunked = with_chunks(df, seconds, max_rows, bucket_rows)
     ok = F.lit(True) if eligible is None else eligible
+    keyed = F.col("dup_key").isNotNull()
     group = Window.partitionBy("node", "slot", "chunk", "dup_key")
-    first = F.min(F.when(ok & F.col("dup_key").isNotNull(), F.col("seq"))).over(group)
-    keyed = chunked.filter(F.col("dup_key").isNotNull()) \
-        .withColumn("dedupe_keep", F.coalesce(ok & (F.col("seq") == first), F.lit(False)))
-    unkeyed = chunked.filter(F.col("dup_key").isNull()).withColumn("dedupe_keep", F.lit(True))
-    return keyed.unionByName(unkeyed)
+    first = F.min(F.when(ok & keyed, F.col("seq"))).over(group)
+    keep = ~keyed | F.coalesce(ok & (F.col("seq") == first), F.lit(False))
+    return chunked.withColumn("dedupe_keep", keep)
 
 
 def dedupe_window(verdicts: DataFrame, seconds: int = DEDUPE_SECONDS,

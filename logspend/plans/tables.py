@@ -13,4 +13,16 @@ TABLES = ("log_lines", "payloads", "tagged_events", "envelope_lines", "archive_l
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, ``<folder>/<name>.parquet``."""
     prepare_session(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a read over all cores when its files give fewer splits than cores.
+
+    Large inputs come in many splits and pass unchanged; a small table in one
+    unsplittable file would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -1,8 +1,8 @@
 """ISO-8601 text to UTC timestamps, with the strictness the jobs need.
 
 A text is a time only if it is an ISO date, optionally followed by a time and
-a zone (``Z``, ``z`` or an offset). No zone means UTC. Anything else,
-including a bare year, gives null rather than an error.
+a zone (``Z``, ``z`` or an offset). No zone means UTC (the session zone).
+Anything else, including a bare year, gives null rather than an error.
 """
 
 from __future__ import annotations
@@ -12,28 +12,15 @@ from pyspark.sql import functions as F
 
 from logspend.functions.grammar import ISO_TIME
 
-_CANONICAL = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
-
-
-def _part(text: Column, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, ISO_TIME, group), F.lit(""))
-
 
 def iso_timestamp(text: Column) -> Column:
-    """Parse ISO text as a UTC timestamp; null when it is not a valid ISO time."""
-    zone = _part(text, 8)
-    offset = (F.when(zone.isNull() | zone.isin("Z", "z"), F.lit("+00:00"))
-              .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-              .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"),
-                                                  F.substring(zone, 4, 2)))
-              .otherwise(zone))
-    fraction = F.substring(F.rpad(F.coalesce(_part(text, 7), F.lit("")), 6, "0"), 1, 6)
-    canonical = F.concat(
-        _part(text, 1), F.lit("-"), _part(text, 2), F.lit("-"), _part(text, 3), F.lit(" "),
-        F.coalesce(_part(text, 4), F.lit("00")), F.lit(":"),
-        F.coalesce(_part(text, 5), F.lit("00")), F.lit(":"),
-        F.coalesce(_part(text, 6), F.lit("00")), F.lit("."), fraction, offset)
-    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(canonical, F.lit(_CANONICAL)))
+    """Parse ISO text as a UTC timestamp; null when it is not a valid ISO time.
+
+    The grammar check admits a comma only before the fraction and a ``z``
+    only as the zone, so translating them is safe; Spark's own cast then
+    validates the values (no 30 February) and applies the offset.
+    """
+    return F.when(text.rlike(ISO_TIME), F.translate(text, "z,", "Z.").try_cast("timestamp"))
 
 
 def hour_of(ts: Column) -> Column:

@@ -245,10 +245,13 @@ def classify(lines: DataFrame, profile: str = PIPELINE, slow_ms: float = SLOW_MS
                     dup_key.alias("dup_key"), queried.alias("queried_class"),
                     F.octet_length(F.col("raw")).cast("bigint").alias("raw_bytes"))
     base = [c for c in lines.columns if c not in VERDICT_COLUMNS]
-    if keep_work:
-        extra = [c for c in WORK_COLUMNS if c != "src"] + ["service", "duration_ms", "path", "_auth"]
-        return out.select(*base, *VERDICT_COLUMNS, *extra)
-    return out.select(*base, *VERDICT_COLUMNS)
+    extra = [c for c in WORK_COLUMNS if c != "src"] + ["service", "duration_ms", "path", "_auth"]
+    fields = [*VERDICT_COLUMNS, *extra] if keep_work else list(VERDICT_COLUMNS)
+    # The verdict leaves through a one-row generator. Filters on verdict
+    # columns cannot be pushed below a generator, so a later filter such as
+    # lane == 'cold' is evaluated on the computed verdict instead of being
+    # rewritten into a second copy of the whole classification under it.
+    return out.select(*base, F.inline(F.array(F.struct(*[F.col(c) for c in fields]))))
 
 
 def tier_lane(profile: str = PIPELINE) -> Column:

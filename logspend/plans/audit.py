@@ -66,13 +66,13 @@ def audit_report(spark: SparkSession, folder: str) -> DataFrame:
     actions = A.audit_actions(A.audit_patterns(records))
     A.audit_buckets(actions).coalesce(1).write.mode("errorifexists").json(
         f"{run_dir(spark, 'audit-report')}/buckets")
-    totals = A.garbage_ratio(records)
+    totals = A.garbage_ratio(records).select(
+        F.struct("total_events", "total_bytes", "garbage_ratio_pct").alias("t")).scalar()
     skipped = read.agg(F.sum(F.when(F.col("status") == "skipped", 1).otherwise(0))
                        .cast("bigint")).scalar()
     return actions.select(
-        "*", totals.select("total_events").scalar().alias("total_events"),
-        totals.select("total_bytes").scalar().alias("total_bytes"),
-        totals.select("garbage_ratio_pct").scalar().alias("garbage_ratio_pct"),
+        "*", totals["total_events"].alias("total_events"), totals["total_bytes"].alias("total_bytes"),
+        totals["garbage_ratio_pct"].alias("garbage_ratio_pct"),
         F.coalesce(skipped, F.lit(0)).cast("bigint").alias("skipped"))
 
 

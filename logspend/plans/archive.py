@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logspend.config import run_dir
 from logspend.operators.classify import tier_lane
+from logspend.operators.sizing import join_small
 from logspend.plans.classification import CLASSIFIED_SQL, verdicts_of
 from logspend.plans.costs import _archive_hour_sql, archive_hour_of
 from logspend.plans.filtering import ISO_TS_SQL, TIER_LANE_SQL
@@ -16,7 +17,10 @@ from logspend.sources import archive as AR
 # The whole receive day of the tables, so the default run reads every hour.
 DEFAULT_START = "2026-06-10T00:00:00Z"
 DEFAULT_END = "2026-06-11T00:00:00Z"
-MAX_REQUESTS = 10_000
+# Hour key (epoch seconds) of archive files outside the hour layout, below any
+# real hour: every request lists it, since every range selects those files.
+UNKNOWN_LAYOUT_HOUR = -(1 << 62)
+HOUR_MICROS = 3_600_000_000
 
 
 def scan_archive_range(spark: SparkSession, folder: str, start: str = DEFAULT_START,
@@ -52,11 +56,14 @@ def rehydrate_stats(spark: SparkSession, folder: str, start: str = DEFAULT_START
 
 
 def rehydrate_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored request answered in one scan of the archive, or refused with ok false.
-
-    Requests are parameters (a short table); their checks run in Spark, then
-    each archived line is tested against every valid request in the same
-    pass and only (request, line) matches are counted.
+    """Every stored request answered by joins against the archive, or refused with ok false.
+
+    Requests stay a table. Each valid request lists the whole hours it
+    overlaps, clamped to the hours the archive holds, and meets the archived
+    lines by an equi-join on the hour; files in an unknown layout carry one
+    fixed key that every request lists, since every range selects them.
+    Files are counted from a per-file aggregate, so only requests with a
+    pattern join against single lines, where the pattern comes from a column.
     """
     req = read_table(spark, folder, "rehydrate_requests")
     checked = req.select(
@@ -66,34 +73,48 @@ def rehydrate_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
     checked = checked.withColumn(
         "ok", F.coalesce(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("s") < F.col("e"))
                          & F.col("_pat_ok"), F.lit(False)))
-    valid = checked.filter("ok").select("request_id", "s", "e", "grep").limit(MAX_REQUESTS + 1).collect()
-    if len(valid) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} rehydration requests in one batch")
-    lines = read_table(spark, folder, "archive_lines")
-    hour = AR.bare_path_hour(F.col("path"))
-    listed = F.col("path").endswith(AR.ARCHIVE_SUFFIX)
+    valid = checked.filter("ok").select("request_id", "s", "e", "grep")
+
+    lines = read_table(spark, folder, "archive_lines").filter(F.col("path").endswith(AR.ARCHIVE_SUFFIX))
+    hour_sec = F.unix_seconds(AR.bare_path_hour(F.col("path")))
+    keyed = lines.select("path", "raw", F.coalesce(hour_sec, F.lit(UNKNOWN_LAYOUT_HOUR)).alias("hour_key"))
+    per_file = keyed.groupBy("hour_key", "path").agg(F.count(F.lit(1)).alias("_n"))
+    span = per_file.filter(F.col("hour_key") != UNKNOWN_LAYOUT_HOUR) \
+        .agg(F.min("hour_key").alias("lo"), F.max("hour_key").alias("hi")).first()
+
+    req_hours = valid.select("request_id", "grep", F.lit(UNKNOWN_LAYOUT_HOUR).alias("hour_key"))
+    if span["lo"] is not None:
+        # UTC hours H with H < e and H + 1 hour > s, kept within the archive's own hours.
+        first = F.greatest(_utc_hour(F.unix_micros("s")), F.lit(span["lo"]))
+        last = F.least(_utc_hour(F.unix_micros("e") - 1), F.lit(span["hi"]))
+        req_hours = req_hours.unionByName(valid.filter(first <= last).select(
+            "request_id", "grep", F.explode(F.sequence(first, last, F.lit(3600).cast("bigint")))
+            .alias("hour_key")))
+
+    files = join_small(per_file, req_hours.select("request_id", "hour_key"), "hour_key") \
+        .groupBy("request_id").agg(F.count(F.lit(1)).cast("bigint").alias("files"))
+
     blank_free = AR.not_blank(F.col("raw"))
-    tests = []
-    for r in valid:
-        sel = listed & (hour.isNull() | AR.hour_overlaps(hour, F.lit(r["s"]), F.lit(r["e"])))
-        hit = blank_free if r["grep"] is None else blank_free & F.col("raw").rlike(r["grep"])
-        tests.append(F.when(sel, F.struct(F.lit(r["request_id"]).alias("request_id"),
-                                          F.coalesce(hit, F.lit(False)).alias("hit"))))
-    schema = "request_id bigint, lines bigint, bytes bigint, files bigint"
-    if tests:
-        pairs = lines.select("path", F.octet_length("raw").alias("b"),
-                             F.explode(F.filter(F.array(*tests), lambda x: x.isNotNull())).alias("t"))
-        found = pairs.groupBy(F.col("t.request_id").alias("request_id")).agg(
-            F.count(F.when(F.col("t.hit"), 1)).cast("bigint").alias("lines"),
-            F.coalesce(F.sum(F.when(F.col("t.hit"), F.col("b"))), F.lit(0)).cast("bigint").alias("bytes"),
-            F.countDistinct("path").cast("bigint").alias("files"))
-    else:
-        found = spark.createDataFrame([], schema)
-    out = checked.join(found, "request_id", "left")
+    plain = (keyed.filter(blank_free).groupBy("hour_key")
+             .agg(F.count(F.lit(1)).alias("_l"), F.sum(F.octet_length("raw")).alias("_b")))
+    plain_hits = join_small(plain, req_hours.filter(F.col("grep").isNull()).select("request_id", "hour_key"),
+                            "hour_key").groupBy("request_id").agg(F.sum("_l").alias("_l"), F.sum("_b").alias("_b"))
+    grep_hits = (join_small(keyed.filter(blank_free), req_hours.filter(F.col("grep").isNotNull()), "hour_key")
+                 .filter(F.regexp_like(F.col("raw"), F.col("grep")))
+                 .groupBy("request_id").agg(F.count(F.lit(1)).alias("_l"),
+                                            F.sum(F.octet_length("raw")).alias("_b")))
+    hits = plain_hits.unionByName(grep_hits)
+
+    out = checked.join(files, "request_id", "left").join(hits, "request_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("request_id", "ok",
-                      *[F.when(F.col("ok"), F.coalesce(F.col(c), zero)).alias(c)
-                        for c in ("lines", "bytes", "files")])
+                      *[F.when(F.col("ok"), F.coalesce(F.col(c).cast("bigint"), zero)).alias(name)
+                        for c, name in (("_l", "lines"), ("_b", "bytes"), ("files", "files"))])
+
+
+def _utc_hour(micros):
+    """Epoch seconds of the UTC hour holding an instant given in epoch microseconds."""
+    return ((micros - F.pmod(micros, F.lit(HOUR_MICROS))) / F.lit(1_000_000)).cast("bigint")
 
 
 def _cold_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,9 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_requests_match_one_by_one(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_requests_match_one_by_one(spark, scale):
+    folder = data_dir(scale)
     batch = {r["request_id"]: r for r in AP.rehydrate_requests_batch(spark, folder).collect()}
     for req in spark.read.parquet(f"{folder}/rehydrate_requests.parquet").collect():
         got = batch[req["request_id"]]
@@ -65,3 +66,34 @@ def test_archive_appends_and_prunes(spark, scratch):
     assert sorted(r["raw"] for r in got.collect()) == ["{\"x\":1}", "{\"x\":1}"]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_requests_batch_on_made_up_archive(spark, scratch):
+    # Made-up archive: two hour-layout files, one file in an unknown layout,
+    # a file with another suffix, a blank line and lines matching a pattern.
+    lines = [(1, "2026/06/10/12/a.jsonl.gz", 1, '{"msg":"boot"}'),
+             (2, "2026/06/10/12/a.jsonl.gz", 2, "   "),
+             (3, "2026/06/10/12/a.jsonl.gz", 3, '{"msg":"error one"}'),
+             (4, "2026/06/10/14/b.jsonl.gz", 1, '{"msg":"error two"}'),
+             (5, "misc/old.jsonl.gz", 1, '{"msg":"error three"}'),
+             (6, "misc/notes.txt", 1, '{"msg":"error four"}')]
+    requests = [(1, "2026-06-10T12:30:00Z", "2026-06-10T12:40:00Z", None),
+                (2, "2026-06-10T00:00:00", "2026-06-11T00:00:00z", "error"),
+                (3, "2025-01-01T00:00:00Z", "2030-01-01T00:00:00Z", None),
+                (4, "2026-06-10T13:00:00Z", "2026-06-10T14:00:00Z", None),
+                (5, "2026-06-10T15:00:00Z", "2026-06-10T14:00:00Z", None),
+                (6, "2026-06-10T12:00:00Z", "2026-06-10T13:00:00Z", "(open")]
+    folder = f"{scratch}/tables"
+    spark.createDataFrame(lines, "line_id bigint, path string, line_no bigint, raw string") \
+        .write.parquet(f"{folder}/archive_lines.parquet")
+    spark.createDataFrame(requests, "request_id bigint, start_ts string, end_ts string, grep string") \
+        .write.parquet(f"{folder}/rehydrate_requests.parquet")
+    got = {r["request_id"]: (r["ok"], r["lines"], r["bytes"], r["files"])
+           for r in AP.rehydrate_requests_batch(spark, folder).collect()}
+    size = {i: len(raw.encode()) for i, _, _, raw in lines}
+    assert got[1] == (True, 3, size[1] + size[3] + size[5], 2)
+    assert got[2] == (True, 3, size[3] + size[4] + size[5], 3)
+    assert got[3] == (True, 4, size[1] + size[3] + size[4] + size[5], 3)
+    assert got[4] == (True, 1, size[5], 1)
+    assert got[5] == (False, None, None, None)
+    assert got[6] == (False, None, None, None)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,21 +111,31 @@ def sample_pool(verdicts: DataFrame) -> DataFrame:
 # walked in time order on the executors. The state per key is two values.
 
 def _ttl_walk(ttl_micros: int):
+    """Walk keys sorted by (key, time, id), jumping from each kept row to the next.
+
+    The next kept row of a key is the first at or after the last kept time
+    plus the TTL, found by binary search, so the Python loop runs once per
+    key and kept row, not once per row. A key may span batches; its last
+    kept time carries over.
+    """
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_key = None
         last_kept = None
         for pdf in batches:
-            keys = pdf["dup_key"].tolist()
-            times = pdf["_t"].tolist()
-            keep = []
-            for key, t in zip(keys, times):
-                if key != last_key:
-                    last_key, last_kept = key, None
-                if last_kept is None or t - last_kept >= ttl_micros:
-                    keep.append(True)
-                    last_kept = t
-                else:
-                    keep.append(False)
+            keys = pdf["dup_key"].to_numpy()
+            times = pdf["_t"].to_numpy(dtype="int64")
+            keep = np.zeros(len(pdf), dtype=bool)
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(pdf) else np.array([], int)
+            ends = np.r_[starts[1:], len(pdf)]
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                if keys[a] != last_key:
+                    last_key, last_kept = keys[a], None
+                run = times[a:b]
+                pos = 0 if last_kept is None else int(np.searchsorted(run, last_kept + ttl_micros, "left"))
+                while pos < len(run):
+                    keep[a + pos] = True
+                    last_kept = int(run[pos])
+                    pos = int(np.searchsorted(run, last_kept + ttl_micros, "left"))
             yield pd.DataFrame({"event_id": pdf["event_id"], "keep": keep})
     return walk
 

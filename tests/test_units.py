@@ -143,6 +143,29 @@ def test_ttl_keeps_one_per_minute(spark):
     assert kept == {0, 2, 10, 11, 12}
 
 
+def test_ttl_matches_row_by_row_walk(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        key = "hot" if rng.random() < 0.4 else rng.choice(["a", "b", "c", "d", None])
+        rows.append((i, T0 + dt.timedelta(seconds=rng.randrange(0, 1800)), key))
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp, dup_key string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        kept = {r[0] for r in D.ttl_keep(df, F.col("ts"), 60).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want, last = set(), {}
+    for i, ts, key in sorted(rows, key=lambda r: (r[2] or "", r[1], r[0])):
+        if key is None:
+            want.add(i)
+        elif key not in last or (ts - last[key]).total_seconds() >= 60:
+            want.add(i)
+            last[key] = ts
+    assert kept == want
+
+
 def test_ttl_exactly_at_limit_is_kept(spark):
     rows = [(1, "2026-06-10T12:00:00Z", "k"), (2, "2026-06-10T12:01:00Z", "k"), (3, "2026-06-10T12:01:59Z", "k")]
     df = spark.createDataFrame(rows, "event_id long, ts string, dup_key string")

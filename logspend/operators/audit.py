@@ -46,64 +46,119 @@ def envelope_counts(read: DataFrame) -> DataFrame:
                                        F.sum("skipped").cast("bigint").alias("skipped"))
 
 
-def _truthy(value: Column) -> Column:
+def _truthy(value: Column, kind: Column | None = None) -> Column:
     """Truthiness of a JSON value: false, 0, "", null, [] and {} are false."""
-    kind = J.kind(value)
-    text = F.to_json(value)
+    kind = J.kind(value) if kind is None else kind
     return F.coalesce(
         F.when(value.isNull() | F.is_variant_null(value), F.lit(False))
         .when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
-        .when(J.is_number(value), F.try_variant_get(value, "$", "double") != 0)
+        .when(kind.rlike(J.NUMBER_TYPES), F.try_variant_get(value, "$", "double") != 0)
         .when(kind == "STRING", value.cast("string") != "")
-        .otherwise(~text.isin("[]", "{}")),
+        .otherwise(~F.to_json(value).isin("[]", "{}")),
         F.lit(False))
 
 
-def _non_empty_text(value: Column) -> Column:
+def _non_empty_text(value: Column, kind: Column | None = None) -> Column:
     """Text of a truthy value (strings as they are, others in JSON form); null otherwise."""
-    return F.when(_truthy(value),
-                  F.when(J.is_string(value), value.cast("string")).otherwise(F.to_json(value)))
+    kind = J.kind(value) if kind is None else kind
+    return F.when(_truthy(value, kind),
+                  F.when(kind == "STRING", value.cast("string")).otherwise(F.to_json(value)))
 
 
-def normalize_envelopes(read: DataFrame) -> DataFrame:
-    """Six-field audit records: src, svc, level, queried_class, retain, bytes."""
+# Envelope keys the audit reads.
+_ENV_KEYS = ("raw_bytes", "_raw", "queried_class", "service", "stream", "src", "level", "retain")
+
+
+def _with_env_fields(df: DataFrame) -> DataFrame:
+    """Add each read key of ``_env`` and its JSON kind as columns, computed once per row.
+
+    They sit in projections of their own: the record fields below test
+    each value and its kind several times, and Catalyst keeps a costly
+    expression that is read more than once in its own projection.
+    """
     env = F.col("_env")
-    raw_bytes = J.field(env, "raw_bytes")
-    positive_int = J.kind(raw_bytes).isin(*_INTEGER_TYPES) & \
-        (F.try_variant_get(raw_bytes, "$", "bigint") > 0)
-    raw_text = J.string_field(env, "_raw")
-    nbytes = (F.when(F.coalesce(positive_int, F.lit(False)), F.try_variant_get(raw_bytes, "$", "bigint"))
+    df = df.select("*", *[J.field(env, k).alias(f"_v{k}") for k in _ENV_KEYS])
+    return df.select("*", *[J.kind(F.col(f"_v{k}")).alias(f"_k{k}") for k in _ENV_KEYS])
+
+
+def _record_fields() -> dict[str, Column]:
+    """The six audit fields of an envelope record, over the columns of ``_with_env_fields``."""
+    def v(k):
+        return F.col(f"_v{k}")
+
+    def k(name):
+        return F.col(f"_k{name}")
+
+    def string_of(name):
+        return F.when(k(name) == "STRING", v(name).cast("string"))
+
+    def text_or_unknown(name: str) -> Column:
+        text = (F.when(v(name).isNull() | F.is_variant_null(v(name)), F.lit(None).cast("string"))
+                .when(k(name) == "STRING", v(name).cast("string"))
+                .otherwise(F.to_json(v(name))))
+        return F.coalesce(text, F.lit("unknown"))
+
+    raw_bytes = v("raw_bytes")
+    as_bigint = F.try_variant_get(raw_bytes, "$", "bigint")
+    positive_int = k("raw_bytes").isin(*_INTEGER_TYPES) & (as_bigint > 0)
+    raw_text = string_of("_raw")
+    nbytes = (F.when(F.coalesce(positive_int, F.lit(False)), as_bigint)
               .when(F.coalesce(raw_text != "", F.lit(False)), F.octet_length(raw_text))
               .otherwise(F.octet_length(F.col("body_trim"))))
-    qc = J.string_field(env, "queried_class")
-    svc = F.coalesce(_non_empty_text(J.field(env, "service")),
-                     _non_empty_text(J.field(env, "stream")), F.lit("-"))
+    qc = string_of("queried_class")
+    svc = F.coalesce(_non_empty_text(v("service"), k("service")),
+                     _non_empty_text(v("stream"), k("stream")), F.lit("-"))
+    return {"src": text_or_unknown("src"), "svc": svc, "level": text_or_unknown("level"),
+            "queried_class": F.when(qc.isin(*QUERIED_CLASSES), qc).otherwise(F.lit("rare")),
+            "retain": _truthy(v("retain"), k("retain")), "bytes": nbytes.cast("bigint")}
 
-    def text_or_unknown(name: str) -> Column:
-        return F.coalesce(J.text_field(env, name), F.lit("unknown"))
 
-    records = read.filter(F.col("status") == "record")
-    return records.select(
-        "env_id", text_or_unknown("src").alias("src"), svc.alias("svc"),
-        text_or_unknown("level").alias("level"),
-        F.when(qc.isin(*QUERIED_CLASSES), qc).otherwise(F.lit("rare")).alias("queried_class"),
-        _truthy(J.field(env, "retain")).alias("retain"),
-        nbytes.cast("bigint").alias("bytes"))
+def normalize_envelopes(read: DataFrame) -> DataFrame:
+    """Six-field audit records: src, svc, level, queried_class, retain, bytes."""
+    records = _with_env_fields(read.filter(F.col("status") == "record"))
+    return records.select("env_id", *[c.alias(n) for n, c in _record_fields().items()])
 
 
-def audit_patterns(records: DataFrame) -> DataFrame:
-    """Per (src, svc, level, queried_class): events, bytes, retained events; largest bytes first."""
-    agg = records.groupBy("src", "svc", "level", "queried_class").agg(
+_PATTERN_KEYS = ("src", "svc", "level", "queried_class")
+
+
+def _pattern_sums(df: DataFrame, *extra_keys: str) -> DataFrame:
+    return df.groupBy(*extra_keys, *_PATTERN_KEYS).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.sum(F.when(F.col("retain"), 1).otherwise(0)).cast("bigint").alias("retain_events"))
+
+
+def _pattern_rows(agg: DataFrame) -> DataFrame:
     pattern = F.concat(F.col("src"), F.lit("/"), F.col("svc"), F.lit("/"), F.col("level"),
                        F.lit("/"), F.col("queried_class"))
-    return agg.select(pattern.alias("pattern"), "src", "svc", "level", "queried_class",
-                      "events", "bytes", "retain_events") \
+    return agg.select(pattern.alias("pattern"), *_PATTERN_KEYS, "events", "bytes", "retain_events") \
         .orderBy(F.col("bytes").desc(), F.col("pattern").asc())
 
 
+def audit_patterns(records: DataFrame) -> DataFrame:
+    """Per (src, svc, level, queried_class): events, bytes, retained events; largest bytes first."""
+    return _pattern_rows(_pattern_sums(records))
+
+
+def status_pattern_sums(read: DataFrame) -> DataFrame:
+    """One pass over read envelopes: per-pattern sums of records, and line counts of other statuses.
+
+    Rows of status ``record`` carry the pattern fields; rows of status
+    ``skipped`` or ``blank`` have null fields and count lines in ``events``.
+    The result has one row per pattern and status, so it is small.
+    """
+    is_record = F.col("status") == "record"
+    df = _with_env_fields(read).select(
+        "status", *[F.when(is_record, c).alias(n) for n, c in _record_fields().items()])
+    return _pattern_sums(df, "status")
+
+
+def patterns_of_sums(sums: DataFrame) -> DataFrame:
+    """The audit patterns of ``status_pattern_sums``: its record rows, largest bytes first."""
+    return _pattern_rows(sums.filter(F.col("status") == "record").drop("status"))
+
+
 def action_of(queried_class: Column, retain_events: Column) -> Column:
     return (F.when((queried_class == "never") & (retain_events > 0), "ROUTE COLD")
             .when(queried_class == "never", "STOP SHIPPING")

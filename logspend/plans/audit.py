@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.config import run_dir
+from logspend.config import run_dir, shared_dir
 from logspend.operators import audit as A
 from logspend.plans.classification import CLASSIFIED_SQL, verdicts_of
 from logspend.plans.tables import read_table
@@ -61,19 +61,26 @@ def audit_report(spark: SparkSession, folder: str) -> DataFrame:
     The per-action buckets are written beside it as JSON lines under the
     shared folder.
     """
-    read = _read(spark, folder)
-    records = A.normalize_envelopes(read)
-    actions = A.audit_actions(A.audit_patterns(records))
+    sums = A.status_pattern_sums(_read(spark, folder))
+    # The envelopes are parsed once; the small per-pattern sums are saved in
+    # the shared folder and every output below reads them.
+    shared_dir(spark)
+    sums = sums.checkpoint(eager=True)
+    actions = A.audit_actions(A.patterns_of_sums(sums))
     A.audit_buckets(actions).coalesce(1).write.mode("errorifexists").json(
         f"{run_dir(spark, 'audit-report')}/buckets")
-    totals = A.garbage_ratio(records).select(
-        F.struct("total_events", "total_bytes", "garbage_ratio_pct").alias("t")).scalar()
-    skipped = read.agg(F.sum(F.when(F.col("status") == "skipped", 1).otherwise(0))
-                       .cast("bigint")).scalar()
+    is_record = F.col("status") == "record"
+    t = sums.agg(
+        F.sum(F.when(is_record, F.col("events"))).alias("events"),
+        F.sum(F.when(is_record, F.col("bytes"))).alias("bytes"),
+        F.sum(F.when(is_record & (F.col("queried_class") == "never"), F.col("bytes"))).alias("garbage"),
+        F.sum(F.when(F.col("status") == "skipped", F.col("events"))).alias("skipped")).first()
+    events, nbytes, garbage, skipped = (t["events"] or 0, t["bytes"] or 0, t["garbage"] or 0,
+                                        t["skipped"] or 0)
+    pct = 0.0 if nbytes == 0 else F.round(F.lit(garbage).cast("double") * 100.0 / F.lit(nbytes), 2)
     return actions.select(
-        "*", totals["total_events"].alias("total_events"), totals["total_bytes"].alias("total_bytes"),
-        totals["garbage_ratio_pct"].alias("garbage_ratio_pct"),
-        F.coalesce(skipped, F.lit(0)).cast("bigint").alias("skipped"))
+        "*", F.lit(events).cast("bigint").alias("total_events"), F.lit(nbytes).cast("bigint").alias("total_bytes"),
+        F.lit(pct).cast("double").alias("garbage_ratio_pct"), F.lit(skipped).cast("bigint").alias("skipped"))
 
 
 # ---------------------------------------------------------------------------

@@ -104,26 +104,25 @@ def hot_levels(events: DataFrame) -> DataFrame:
     return hot.groupBy(key.alias("level_key")).agg(F.count(F.lit(1)).cast("bigint").alias("events"))
 
 
-def _lane_value(meter: DataFrame, lane: str, col: str) -> Column:
-    return meter.filter(F.col("lane") == lane).select(col).scalar()
+def _lane_totals(meter: DataFrame) -> DataFrame:
+    """One row holding ``<lane>_bytes`` and ``<lane>_events`` of every lane, in one pass."""
+    return meter.agg(*[F.sum(F.when(F.col("lane") == lane, F.col(c))).alias(f"{lane}_{c}")
+                       for lane in LANES for c in ("bytes", "events")])
 
 
 def lane_costs(meter: DataFrame, prices: Prices = DEFAULT_PRICES) -> DataFrame:
     """One row: hot cost, cold monthly cost, and the cost of shipping the raw lane hot."""
-    spark = meter.sparkSession
-    v = {(lane, c): _lane_value(meter, lane, c) for lane in LANES for c in ("bytes", "events")}
-    return spark.range(1).select(
-        hot_cost(v["hot", "bytes"], v["hot", "events"], prices).alias("hot_cost_usd"),
-        cold_monthly_cost(v["cold", "bytes"], prices).alias("cold_monthly_usd"),
-        hot_cost(v["raw", "bytes"], v["raw", "events"], prices).alias("raw_cost_usd"))
+    return _lane_totals(meter).select(
+        hot_cost(F.col("hot_bytes"), F.col("hot_events"), prices).alias("hot_cost_usd"),
+        cold_monthly_cost(F.col("cold_bytes"), prices).alias("cold_monthly_usd"),
+        hot_cost(F.col("raw_bytes"), F.col("raw_events"), prices).alias("raw_cost_usd"))
 
 
 def volume_reduction(meter: DataFrame) -> DataFrame:
-    spark = meter.sparkSession
-    raw, hot, cold = (_lane_value(meter, lane, "bytes") for lane in LANES)
-    return spark.range(1).select(reduction_pct(hot, raw).alias("reduction_pct"),
-                                 share_pct(hot, raw).alias("hot_share_pct"),
-                                 share_pct(cold, raw).alias("cold_share_pct"))
+    raw, hot, cold = (F.col(f"{lane}_bytes") for lane in LANES)
+    return _lane_totals(meter).select(reduction_pct(hot, raw).alias("reduction_pct"),
+                                      share_pct(hot, raw).alias("hot_share_pct"),
+                                      share_pct(cold, raw).alias("cold_share_pct"))
 
 
 def annual_cost(costs: DataFrame, window_hours: float = WINDOW_HOURS) -> DataFrame:

@@ -19,7 +19,9 @@ def policy_checks(spark: SparkSession, folder: str) -> DataFrame:
     and read them back, and look at how the stored archive listing is laid out.
     """
     trip = archive_round_trip(spark, folder)
-    counts = (trip.select("cold_lines").scalar(), trip.select("rehydrated_lines").scalar())
+    # One scalar subquery carries both counts, so the archive is read back once.
+    both = trip.select(F.struct("cold_lines", "rehydrated_lines")).scalar()
+    counts = (both["cold_lines"], both["rehydrated_lines"])
     checks = K.policy_checks(verdicts_of(spark, folder, keep_work=True), counts)
     listed = read_table(spark, folder, "archive_lines")
     in_hours = F.col("path").endswith(ARCHIVE_SUFFIX) & bare_path_hour(F.col("path")).isNotNull()

@@ -127,7 +127,9 @@ def preset_costs(spark: SparkSession, folder: str) -> DataFrame:
     ev = F.coalesce(F.col("hot_per_million_events"), F.lit(d.hot_per_million_events))
     cold = F.coalesce(F.col("cold_per_gb_month"), F.lit(d.cold_per_gb_month))
     valid = (gb >= 0) & (ev >= 0) & (cold >= 0)
-    he, hb, cb = (vol.select(c).scalar() for c in ("he", "hb", "cb"))
+    # One scalar subquery carries all three totals, so the lines are classified once.
+    tot = vol.select(F.struct("he", "hb", "cb")).scalar()
+    he, hb, cb = tot["he"], tot["hb"], tot["cb"]
     return presets.select(
         "preset", valid.alias("valid"),
         F.when(valid, hot_cost(hb, he, per_gb=gb, per_million=ev)).alias("hot_cost_usd"),

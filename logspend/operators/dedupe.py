@@ -110,14 +110,24 @@ def sample_pool(verdicts: DataFrame) -> DataFrame:
 # of its key, which no window function expresses, so each key's rows are
 # walked in time order on the executors. The state per key is two values.
 
-def _ttl_walk(ttl_micros: int):
-    """Walk keys sorted by (key, time, id), jumping from each kept row to the next.
+def ttl_kept_positions(times: np.ndarray, ttl: int, last_kept: int | None) -> tuple[list[int], int | None]:
+    """Positions kept by a TTL walk over ascending ``times`` of one key, and the new last kept time.
 
-    The next kept row of a key is the first at or after the last kept time
-    plus the TTL, found by binary search, so the Python loop runs once per
-    key and kept row, not once per row. A key may span batches; its last
-    kept time carries over.
+    A row is kept when nothing was kept yet or it comes at least ``ttl``
+    after the last kept row. Each next kept row is found by binary search,
+    so the loop runs once per kept row, not once per row.
     """
+    kept = []
+    pos = 0 if last_kept is None else int(np.searchsorted(times, last_kept + ttl, "left"))
+    while pos < len(times):
+        kept.append(pos)
+        last_kept = int(times[pos])
+        pos = int(np.searchsorted(times, last_kept + ttl, "left"))
+    return kept, last_kept
+
+
+def _ttl_walk(ttl_micros: int):
+    """Walk rows sorted by (key, time, id); a key may span batches and its last kept time carries over."""
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_key = None
         last_kept = None
@@ -130,12 +140,8 @@ def _ttl_walk(ttl_micros: int):
             for a, b in zip(starts.tolist(), ends.tolist()):
                 if keys[a] != last_key:
                     last_key, last_kept = keys[a], None
-                run = times[a:b]
-                pos = 0 if last_kept is None else int(np.searchsorted(run, last_kept + ttl_micros, "left"))
-                while pos < len(run):
-                    keep[a + pos] = True
-                    last_kept = int(run[pos])
-                    pos = int(np.searchsorted(run, last_kept + ttl_micros, "left"))
+                kept, last_kept = ttl_kept_positions(times[a:b], ttl_micros, last_kept)
+                keep[[a + k for k in kept]] = True
             yield pd.DataFrame({"event_id": pdf["event_id"], "keep": keep})
     return walk
 

@@ -11,9 +11,11 @@ replayed after a failure replaces its own output instead of adding copies.
 
 from __future__ import annotations
 
+import bisect
 import json
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from logspend.functions.sampling import roll
 from logspend.functions.timeparse import iso_timestamp
 from logspend.operators import metering as M
 from logspend.operators.classify import classify, non_empty, tier_lane
-from logspend.operators.dedupe import slot_of
+from logspend.operators.dedupe import slot_of, ttl_kept_positions
 from logspend.sources import envelopes as E
 from logspend.sources.archive import read_archive
 
@@ -221,13 +223,10 @@ def _ttl_release(ttl_micros: int):
             pending += [[int(t), int(i)] for t, i in zip(pdf["_t"], pdf["event_id"])]
         pending.sort()
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        kept, rest = [], []
-        for t, i in pending:
-            if t > watermark_us:
-                rest.append([t, i])
-            elif last is None or t - last >= ttl_micros:
-                kept.append(i)
-                last = t
+        cut = bisect.bisect_right(pending, [watermark_us, float("inf")])
+        done, rest = pending[:cut], pending[cut:]
+        positions, last = ttl_kept_positions(np.array([t for t, _ in done], dtype="int64"), ttl_micros, last)
+        kept = [done[p][1] for p in positions]
         if rest:
             state.update((last, json.dumps(rest)))
             state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)

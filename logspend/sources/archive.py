@@ -102,14 +102,16 @@ def not_blank(raw: Column) -> Column:
 def write_archive(lines: DataFrame, root: str) -> None:
     """Append ``raw`` lines, gzip-compressed, under the hour of their ``hour`` column.
 
-    Lines of one hour are clustered before writing, and files hold at most
-    MAX_FILE_LINES lines, since gzip files cannot be split when read.
+    Lines of one hour are clustered before writing with a rebalance, which
+    adaptive execution splits when an hour is large, so a busy hour is
+    written by many tasks. Files hold at most MAX_FILE_LINES lines, since
+    gzip files cannot be split when read.
     """
     parted = lines.select(
         F.date_format("hour", "yyyy").alias("year"), F.date_format("hour", "MM").alias("month"),
         F.date_format("hour", "dd").alias("day"), F.date_format("hour", "HH").alias("hour"),
         F.col("raw").alias("value"))
-    (parted.repartition("year", "month", "day", "hour")
+    (parted.hint("rebalance", "year", "month", "day", "hour")
      .write.mode("append").partitionBy("year", "month", "day", "hour")
      .option("compression", "gzip").option("lineSep", "\n")
      .option("maxRecordsPerFile", MAX_FILE_LINES)

@@ -31,8 +31,11 @@ def write_lanes(laned: DataFrame, root: str) -> None:
     bad = laned.filter(~F.coalesce(F.col("lane").isin(*LANES), F.lit(False))).select("lane").limit(1).collect()
     if bad:
         raise LaneError(f"unknown lane {bad[0]['lane']!r}; expected one of {LANES}")
+    # Rebalance, not repartition: with three lanes a plain hash shuffle would leave
+    # at most three writing tasks; adaptive execution splits each lane into
+    # partitions of the advisory size instead.
     (laned.select("lane", F.col("raw").alias("value"))
-     .repartition("lane").write.mode("append").partitionBy("lane")
+     .hint("rebalance", "lane").write.mode("append").partitionBy("lane")
      .option("lineSep", "\n").text(root))
 
 

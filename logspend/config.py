@@ -99,3 +99,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Save ``df`` to the shared checkpoint folder and continue from the saved copy.
+
+    Used where a plan would otherwise recompute its input once per later
+    use, as in rounds that join a table with an aggregate of itself.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspend.config import cut_lineage
 from logspend.functions import json as J
 from logspend.operators.sizing import join_small
 
@@ -73,14 +74,17 @@ def mine_templates(verdicts: DataFrame, rounds: int = REFINE_ROUNDS,
     df = free.select("seq", "src", "raw_bytes", words.alias("words"))
     df = df.withColumn("group", F.concat_ws("\u0001", F.col("src"), F.size("words").cast("string"),
                                               F.col("words")[0]))
+    # Each round reads its table twice (its variability, then the join), so
+    # the table is saved once per round instead of re-deriving every round.
+    df = cut_lineage(df)
     var = _variability(df, "group")
     df = join_small(df, var, "group", "left").withColumn("template", _template(F.col("words"), F.col("_var"), 1))
     for _ in range(rounds):
         # Split each family on its wildcard positions that take only a few values.
         splitter = F.transform(F.col("words"), lambda w, i: F.when(
             (F.coalesce(F.col("_var")[i], F.lit(0)) > 1) & (F.col("_var")[i] <= split_values), w))
-        df = df.withColumn("group", F.concat_ws("\u0001", F.col("src"), F.col("template"),
-                                                  F.concat_ws(" ", splitter))).drop("_var")
+        df = cut_lineage(df.withColumn("group", F.concat_ws("\u0001", F.col("src"), F.col("template"),
+                                                            F.concat_ws(" ", splitter))).drop("_var"))
         var = _variability(df, "group")
         df = join_small(df, var, "group", "left").withColumn(
             "template", _template(F.col("words"), F.col("_var"), 1))

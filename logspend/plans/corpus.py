@@ -15,9 +15,10 @@ from logspend.plans.filtering import TIER_LANE_SQL
 
 TOP_SIGNATURES = 20
 LATE_SECONDS = 300
-# Relative standard deviation of the distinct-count sketch: fine enough that small
-# groups rarely share a register, which would move a count of a few keys by over 5%.
-DISTINCT_RSD = 0.003
+# log2 of the registers of the distinct-count sketch once a group is large:
+# about 0.8% relative error, so 5% is six standard errors. Small groups stay in
+# the sketch's exact-list mode, where a count of a few keys is not moved.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile sketch: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -93,10 +94,15 @@ def top_repeat_signatures(spark: SparkSession, folder: str, n: int = TOP_SIGNATU
 
 
 def approx_distinct_signatures(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct repeat signatures per node and receive hour (HyperLogLog++)."""
+    """Estimated distinct repeat signatures per node and receive hour.
+
+    A HyperLogLog sketch per group: its size is fixed however many lines
+    arrive, partial sketches merge map-side, and a group with few keys keeps
+    them as an exact list until it grows. Null keys are not counted.
+    """
     v = verdicts_of(spark, folder)
     return v.groupBy("node", F.date_trunc("hour", "recv_ts").alias("hour")).agg(
-        F.approx_count_distinct("dup_key", rsd=DISTINCT_RSD).cast("double").alias("approx_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("dup_key", DISTINCT_LG_K)).cast("double").alias("approx_keys"))
 
 
 def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:

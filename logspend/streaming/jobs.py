@@ -283,15 +283,21 @@ def start_meter(payloads: DataFrame, out: str, checkpoint: str):
     counts_root = f"{out}/counts"
 
     def write_counts(batch: DataFrame, batch_id: int):
-        ok = batch.filter("accepted")
-        events = M.split_payloads(batch)
-        per = ok.groupBy("lane").agg(F.count(F.lit(1)).alias("payloads"),
-                                     F.sum(F.octet_length("body")).alias("bytes"))
-        ev = events.groupBy("lane").agg(F.count(F.lit(1)).alias("events"))
-        rejected = batch.filter(~F.col("accepted")).agg(F.count(F.lit(1)).alias("rejected"))
-        (per.join(ev, "lane", "full_outer")
-         .write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}"))
-        rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
+        # The batch feeds three results; it is kept in memory for them and
+        # released after, rather than read and deduplicated three times.
+        batch = batch.persist()
+        try:
+            ok = batch.filter("accepted")
+            events = M.split_payloads(batch)
+            per = ok.groupBy("lane").agg(F.count(F.lit(1)).alias("payloads"),
+                                         F.sum(F.octet_length("body")).alias("bytes"))
+            ev = events.groupBy("lane").agg(F.count(F.lit(1)).alias("events"))
+            rejected = batch.filter(~F.col("accepted")).agg(F.count(F.lit(1)).alias("rejected"))
+            (per.join(ev, "lane", "full_outer")
+             .write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}"))
+            rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     meter_q = (accepted.writeStream.foreachBatch(write_counts)
                .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +18,14 @@ def running_total(df: DataFrame, group: str, unit: str, ties: list[str], value:
     """Add what ``value`` (rows, if None) sums to over the earlier rows of the same group.
 
     Rows are ordered by ``unit``, a number in [0, 1) spread about evenly, then
-    by ``ties``. A group of n rows is cut into about sqrt(n) ranges of
-    ``unit``: one task sums within a range, and the totals of the ranges
-    before it are added. So neither step ever holds more than about sqrt(n)
-    rows of one group. ``group`` must not be null. ``df`` is read three times:
-    pass a saved table.
+    by ``ties``. Each group is cut into as many ranges of ``unit`` as the square
+    root of the table's row count: one task sums within a range, and the totals
+    of the ranges before it are added. So a group that holds most of the table
+    is still spread over many tasks. ``df`` is read three times: pass a saved table.
     """
     amount = F.lit(1).cast("long") if value is None else F.col(value)
-    sizes = df.groupBy(group).agg(F.ceil(F.sqrt(F.count(F.lit(1)))).alias("_ranges"))
-    cells = (df.join(sizes, group)
-             .withColumn("_range", F.floor(F.col(unit) * F.col("_ranges"))))
+    ranges = math.isqrt(df.count()) + 1
+    cells = df.withColumn("_range", F.floor(F.col(unit) * F.lit(ranges)))
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (cells.groupBy(group, "_range").agg(F.sum(amount).alias("_sum"))
                .select(group, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")))
@@ -34,4 +34,4 @@ def running_total(df: DataFrame, group: str, unit: str, ties: list[str], value:
     return (cells.withColumn("_own", F.coalesce(F.sum(amount).over(within), F.lit(0)))
             .join(offsets, [group, "_range"])
             .withColumn(name, F.col("_own") + F.col("_offset"))
-            .drop("_own", "_offset", "_range", "_ranges"))
+            .drop("_own", "_offset", "_range"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.llm import chunks, fingerprints, language, mixing, packing, sharding, topk, warc
+from logspend.llm import chunks, fingerprints, language, mixing, packing, repeats, sharding, topk, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,7 +63,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Per document, what is left once every repeated string of 100 bytes is gone."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

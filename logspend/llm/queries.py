@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.llm import chunks, fingerprints, language, mixing, packing, repeats, sharding, topk, warc
+from logspend.llm import chunks, fingerprints, language, mixing, neardup, packing, repeats, sharding, topk, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,4 +68,5 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Group documents that share at least 75% of their five-word shingles."""
+    return neardup.near_duplicates(table(spark, folder, "documents"))

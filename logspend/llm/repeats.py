@@ -147,19 +147,22 @@ def _kept(raw: bytes, spans: np.ndarray) -> bytes:
     return b"".join(raw[a:b] for a, b in zip(ends, [*spans["start"].tolist(), len(raw)]))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with_text: bool = False,
+                   carried: list[str] | None = None) -> DataFrame:
     """Remove all bytes covered by a string of ``length`` bytes that also starts earlier.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256 of the remaining bytes; ``with_text`` adds the remaining text,
-    without characters that lost some of their bytes. Null texts are empty, a
+    without characters that lost some of their bytes, and ``carried`` names other
+    columns to pass along. Null texts are empty, a
     null id sorts first. Rows that share an id should not occur: they do not
     remove each other's strings at equal places, and each loses what the id
     loses.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        F.struct(*[F.col(name) for name in carried or []] or [F.lit(0).alias("_")]).alias("rest"))
 
     def anchor(batches):
         """Deal passages out by anchor; those that repeat within the batch are settled here."""
@@ -236,11 +239,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
             yield out
 
     def finish(batches):
-        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "rest"]
         types = [pa.int64()] * 4 + [pa.string()] * 2
         for batch in batches:
             rows = []
-            for doc, text, lists in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc, text, lists in zip(*(column.to_pylist() for column in batch.columns[:3])):
                 raw = text.encode("utf-8", "surrogatepass")
                 spans = np.sort(np.frombuffer(b"".join(lists or []), SPAN), order="start")
                 spans = merged(spans["start"], np.minimum(spans["end"], len(raw)))
@@ -248,17 +251,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
                 rows.append((None if doc == _NO_ID else doc, len(raw), len(raw) - len(kept), len(spans),
                              hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None))
             if rows:
-                yield batch_of(rows, names, types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] + [batch.column(3)],
+                                                 names=names)
 
-    dealt = texts.mapInArrow(anchor, "part int, doc long, passages binary, spans binary").repartitionById(parts, F.col("part"))
+    dealt = texts.select("doc", "text").mapInArrow(anchor, "part int, doc long, passages binary, spans binary").repartitionById(parts, F.col("part"))
     found = cut_lineage(dealt.mapInArrow(settle, "doc long, passages binary, spans binary"))
     asked = found.where("passages is not null").groupBy("doc").agg(F.collect_list("passages").alias("passages"))
-    fetched = (texts.join(asked, "doc").select("text", "passages")
+    fetched = (texts.join(asked, "doc").select("text", "passages", "rest")
                .mapInArrow(fetch, "anchor long, passage binary, raw binary"))
     sorted_out = (fetched.repartition(parts, "anchor").sortWithinPartitions("anchor")
                   .mapInArrow(sort, "doc long, spans binary"))
     spans = (found.where("spans is not null").select("doc", "spans").unionByName(sorted_out)
              .groupBy("doc").agg(F.collect_list("spans").alias("spans")))
-    out = (texts.join(spans, "doc", "left").select("doc", "text", "spans")
-           .mapInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"))
-    return out if with_text else out.drop("text")
+    out = (texts.join(spans, "doc", "left").select("doc", "text", "spans", "rest")
+           .mapInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
+                               f"text string, rest {texts.schema['rest'].dataType.simpleString()}"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["text"] * with_text,
+                      *[F.col("rest")[name].alias(name) for name in carried or []])

@@ -36,7 +36,7 @@ EVENT_SCHEMA = ("event_id bigint, ts string, site string, service string, level
                 "message string, http_target string, dup_key string, compliance string, "
                 "duration_ms bigint, ever_queried boolean")
 PAYLOAD_SCHEMA = "payload_id bigint, lane string, received_at timestamp, body string"
-# Receive times may run this far behind the newest one seen before state is let go.
+# Event times may run this far behind the newest one before the keyed walk in time order goes on.
 LATENESS = "3 hours"
 
 
@@ -133,12 +133,13 @@ def read_audit_export(spark: SparkSession, out: str) -> DataFrame:
 def start_dedupe_window(lines: DataFrame, out: str, checkpoint: str, seconds: int = DEDUPE_SECONDS):
     """Keep one line per (node, slot, dup_key) and every unkeyed line.
 
-    The watermark is on the receive slot, never on a time written in the
-    line, so a line late in text time is never dropped.
+    There is no watermark, since it would drop the lines of a node that
+    reconnects with a backlog. The state holds every key kept so far; on a long
+    run it belongs in a state store on disk.
     """
     v = classify(non_empty(lines)).withColumn("slot", slot_of(F.col("recv_ts"), seconds)) \
         .withColumn("slot_ts", F.timestamp_seconds(F.col("slot") * seconds))
-    keyed = v.filter(F.col("dup_key").isNotNull()).withWatermark("slot_ts", LATENESS) \
+    keyed = v.filter(F.col("dup_key").isNotNull()) \
         .dropDuplicates(["node", "slot_ts", "dup_key"])
     unkeyed = v.filter(F.col("dup_key").isNull())
     kept = keyed.unionByName(unkeyed).select("seq", "node", "slot", "dup_key")
@@ -159,9 +160,6 @@ _FILTER_STATE = "seen long, kept string"
 
 def _window_walk(max_rows: int, pct: int):
     def step(key, batches: Iterator[pd.DataFrame], state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         seen, kept = (state.get[0], set(json.loads(state.get[1]))) if state.exists else (0, set())
         pdf = pd.concat(list(batches)).sort_values("seq")
         out = []
@@ -178,8 +176,6 @@ def _window_walk(max_rows: int, pct: int):
             if row.signal or row.roll < pct:
                 out.append((row.seq, "hot", row.raw))
         state.update((seen, json.dumps(sorted(kept))))
-        slot_end_ms = int((key[1] + 1) * DEDUPE_SECONDS * 1000)
-        state.setTimeoutTimestamp(slot_end_ms)
         if out:
             yield pd.DataFrame(out, columns=["seq", "lane", "raw"])
     return step
@@ -192,16 +188,15 @@ def start_filter(lines: DataFrame, out: str, checkpoint: str, pct: int = SAMPLE_
     The state per (node, slot) is the number of lines seen and the
     (chunk, signature) pairs already kept, so the first line of a window
     wins even when the window spans batches. Lines arrive in seq order; each
-    batch's lines are ordered by seq. A window's state ends when the
-    watermark on receive time passes it.
+    batch's lines are ordered by seq. Windows stay in the state, so lines that
+    arrive late, however late, are treated like any other.
     """
     v = classify(non_empty(lines)).withColumn("slot", slot_of(F.col("recv_ts"), DEDUPE_SECONDS)) \
-        .withColumn("roll", roll(F.col("seq"), seed)).withWatermark("recv_ts", LATENESS)
+        .withColumn("roll", roll(F.col("seq"), seed))
     cols = v.select("node", "slot", "recv_ts", "seq", "raw", "is_health", "is_debug", "signal", "dup_key",
                     "roll")
     survivors = cols.groupBy("node", "slot").applyInPandasWithState(
-        _window_walk(max_rows, pct), _FILTER_OUT, _FILTER_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        _window_walk(max_rows, pct), _FILTER_OUT, _FILTER_STATE, "append", GroupStateTimeout.NoTimeout)
     return [_file_sink(survivors, out, checkpoint)]
 
 
@@ -272,13 +267,13 @@ def read_dedupe_ttl(spark: SparkSession, out: str) -> DataFrame:
 def start_meter(payloads: DataFrame, out: str, checkpoint: str):
     """Running per-lane counts of accepted deliveries, and cold events appended to ``out/archive``.
 
-    A redelivery (same id and receive time) is dropped within the lateness
-    window. Each batch's counts are written to ``out/counts/batch=<id>``,
+    A redelivery (same id and receive time) is dropped whenever it comes, and a
+    late delivery counts like any other. Each batch's counts are written to ``out/counts/batch=<id>``,
     replacing that batch's folder if it is replayed; the running meter is
     their sum. A reset is a new ``out`` and checkpoint; the archive of an
     earlier run is left as it is.
     """
-    once = payloads.withWatermark("received_at", LATENESS).dropDuplicates(["payload_id", "received_at"])
+    once = payloads.dropDuplicates(["payload_id", "received_at"])
     accepted = _accept(once)
     counts_root = f"{out}/counts"
 

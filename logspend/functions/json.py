@@ -80,8 +80,14 @@ def text_field(obj: Column, name: str) -> Column:
             .otherwise(F.to_json(value)))
 
 
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def number_field(obj: Column, name: str) -> Column:
-    """A JSON number, or a string holding one, as a double; null otherwise."""
+    """A JSON number, or a string holding one, as a double; null otherwise.
+
+    A cast alone would also take ``NaN`` and the suffixes of Java literals.
+    """
     value = field(obj, name)
-    return F.when(is_number(value) | is_string(value),
+    return F.when(is_number(value) | (is_string(value) & value.cast("string").rlike(NUMBER_TEXT)),
                   F.try_variant_get(value, "$", "double"))

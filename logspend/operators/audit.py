@@ -38,12 +38,17 @@ def read_envelope_bodies(lines: DataFrame) -> DataFrame:
 
 
 def envelope_counts(read: DataFrame) -> DataFrame:
-    """Records and skipped lines per file, plus a totals row with a null file."""
+    """Records and skipped lines per file, plus a totals row with a null file, also for no input."""
     rec = F.sum(F.when(F.col("status") == "record", 1).otherwise(0)).cast("bigint")
     skp = F.sum(F.when(F.col("status") == "skipped", 1).otherwise(0)).cast("bigint")
     per_file = read.groupBy("file").agg(rec.alias("records"), skp.alias("skipped"))
-    return per_file.rollup("file").agg(F.sum("records").cast("bigint").alias("records"),
-                                       F.sum("skipped").cast("bigint").alias("skipped"))
+    zero = read.sparkSession.range(1).select(F.lit(None).cast("string").alias("file"),
+                                             F.lit(0).cast("bigint").alias("records"),
+                                             F.lit(0).cast("bigint").alias("skipped"))
+    counts = per_file.unionByName(zero).rollup("file").agg(
+        F.sum("records").cast("bigint").alias("records"), F.sum("skipped").cast("bigint").alias("skipped"),
+        F.grouping_id().alias("_total"))
+    return counts.filter((F.col("_total") == 1) | F.col("file").isNotNull()).drop("_total")
 
 
 def _truthy(value: Column, kind: Column | None = None) -> Column:

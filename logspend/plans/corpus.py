@@ -118,8 +118,8 @@ def late_line_report(spark: SparkSession, folder: str, late_seconds: int = LATE_
     """Per origin: lines with a written time, lines later than ``late_seconds``, and the largest lag."""
     v = verdicts_of(spark, folder, keep_work=True)
     j = F.col("_json")
-    written = F.when(F.col("src") == "app", iso_timestamp(J.string_field(j, "timestamp"))) \
-        .otherwise(iso_timestamp(J.string_field(j, "ts")))
+    own = F.when(F.col("src") == "app", iso_timestamp(J.string_field(j, "timestamp")))
+    written = F.coalesce(own, iso_timestamp(J.string_field(j, "ts")))
     lag = (F.unix_micros("recv_ts") - F.unix_micros(written)) / 1e6
     timed = v.select("origin", lag.alias("lag")).filter(F.col("lag").isNotNull())
     return timed.groupBy("origin").agg(
@@ -170,10 +170,8 @@ FROM ({CLASSIFIED_SQL}) GROUP BY ALL
 LATE_LINE_REPORT_SQL = f"""
 WITH v AS ({CLASSIFIED_SQL}),
 t AS (SELECT origin, recv_ts,
-             CASE WHEN src = 'app' THEN
-                    CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN
-                         {{ts_app}} END
-                  ELSE CASE WHEN json_type(j, '$.ts') = 'VARCHAR' THEN {{ts_any}} END END AS written
+             coalesce(CASE WHEN src = 'app' AND json_type(j, '$.timestamp') = 'VARCHAR' THEN {{ts_app}} END,
+                      CASE WHEN json_type(j, '$.ts') = 'VARCHAR' THEN {{ts_any}} END) AS written
       FROM v)
 SELECT origin, count(*) AS timed_lines,
        CAST(count(*) FILTER (WHERE epoch_us(recv_ts) - epoch_us(written) > {LATE_SECONDS} * 1000000) AS BIGINT)

@@ -32,8 +32,8 @@ def fan_out_lanes(spark: SparkSession, folder: str, lanes=("raw", "policy")) ->
     """One copy of every line per lane, each lane delivered to its own folder and read back."""
     root = f"{run_dir(spark, 'fan-out')}/lanes"
     L.write_fan_out(L.fan_out(lines_of(spark, folder), lanes), root)
-    back = spark.read.parquet(root)
-    return back.select("seq", F.col("lane").cast("string").alias("lane"), "raw")
+    # With a schema, lane names come back as written; inferred types would turn 007 into 7.
+    return spark.read.schema("seq bigint, raw string, lane string").parquet(root).select("seq", "lane", "raw")
 
 
 def deliver_lanes(spark: SparkSession, folder: str) -> DataFrame:

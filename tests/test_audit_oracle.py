@@ -36,19 +36,20 @@ def _envelopes(spark, bodies):
 def test_four_actions(spark):
     # Made-up envelopes: one pattern per action.
     bodies = []
-    bodies += [json.dumps({"src": "app", "service": "payments", "level": "info", "queried_class": "rare",
-                           "retain": False, "raw_bytes": 120})] * 50
-    bodies += [json.dumps({"src": "cloudtrail", "level": "info", "queried_class": "never",
-                           "retain": True, "raw_bytes": 400})] * 10
-    bodies += [json.dumps({"src": "web", "level": "info", "queried_class": "never", "raw_bytes": 150})] * 20
-    bodies += [json.dumps({"src": "app", "service": "payments", "level": "error", "queried_class": "regular",
-                           "raw_bytes": 200})] * 5
+    bodies += [json.dumps({"src": "k8s", "service": "k8s", "level": "warn", "queried_class": "rare",
+                           "retain": False, "raw_bytes": 75})] * 8
+    bodies += [json.dumps({"src": "app", "service": "ledger", "level": "debug", "queried_class": "never",
+                           "retain": True, "raw_bytes": 310})] * 3
+    bodies += [json.dumps({"src": "k8s", "service": "k8s", "level": "debug", "queried_class": "never",
+                           "raw_bytes": 90})] * 7
+    bodies += [json.dumps({"src": "web", "service": "web", "level": "error", "queried_class": "regular",
+                           "raw_bytes": 240})] * 2
     records = A.normalize_envelopes(A.read_envelope_bodies(_envelopes(spark, bodies)))
     actions = {r["pattern"]: r["action"] for r in A.audit_actions(A.audit_patterns(records)).collect()}
-    assert actions == {"app/payments/info/rare": "SAMPLE", "cloudtrail/-/info/never": "ROUTE COLD",
-                       "web/-/info/never": "STOP SHIPPING", "app/payments/error/regular": "KEEP HOT"}
+    assert actions == {"k8s/k8s/warn/rare": "SAMPLE", "app/ledger/debug/never": "ROUTE COLD",
+                       "k8s/k8s/debug/never": "STOP SHIPPING", "web/web/error/regular": "KEEP HOT"}
     g = A.garbage_ratio(records).first()
-    assert (g["total_events"], g["total_bytes"], g["garbage_ratio_pct"]) == (85, 14000, 50.0)
+    assert (g["total_events"], g["total_bytes"], g["garbage_ratio_pct"]) == (20, 2640, 59.09)
 
 
 def test_skips_and_byte_fallbacks(spark):
@@ -66,3 +67,5 @@ def test_empty_input_gives_zeros(spark):
     records = A.normalize_envelopes(A.read_envelope_bodies(_envelopes(spark, [])))
     g = A.garbage_ratio(records).first()
     assert (g["total_events"], g["total_bytes"], g["garbage_bytes"], g["garbage_ratio_pct"]) == (0, 0, 0, 0.0)
+    counts = A.envelope_counts(A.read_envelope_bodies(_envelopes(spark, []))).collect()
+    assert [tuple(row) for row in counts] == [(None, 0, 0)]

@@ -16,11 +16,11 @@ T0 = dt.datetime(2026, 6, 10, 12, 0, 0)
 
 # Made-up log lines for the classifier cases.
 CASES = {
-    "app_auth_slow": '{"timestamp":"2026-06-10T12:00:00Z","level":"ERROR","service":"auth","duration_ms":2500,"http":{"method":"POST","path":"/x","status":500}}',
-    "zap_warn": '2026-06-10T12:00:00.1Z stderr F {"level":"warn","ts":"2026-06-10T12:00:00Z","caller":"a.go:1","msg":"retry"}',
-    "klog_w": "2026-06-10T12:00:00.1Z stdout F W0610 12:00:00.000000 1 x.go:1] slow",
+    "app_auth_slow": '{"timestamp":"2026-06-10T12:00:00Z","level":"Error","service":"auth","duration_ms":7100,"http":{"method":"PUT","path":"/v3/tokens","status":503}}',
+    "zap_warn": '2026-06-10T12:00:00.1Z stderr F {"level":"warn","ts":"2026-06-10T11:59:58Z","caller":"queue/drain.go:88","msg":"backlog is growing"}',
+    "klog_w": "2026-06-10T12:00:00.1Z stdout F W0610 11:58:41.250000 17 lease.go:204] lease renewed late",
     "klog_no_time": "2026-06-10T12:00:00.1Z stdout F E0610 boom",
-    "cri_probe": '2026-06-10T12:00:00.1Z stdout F 10.0.0.1 - - [10/Jun/2026:12:00:00 +0000] "GET /healthz HTTP/1.1" 200 5 "-" "kube-probe/1.30"',
+    "cri_probe": '2026-06-10T12:00:00.1Z stdout F 10.0.0.1 - - [10/Jun/2026:12:00:00 +0000] "GET /readyz HTTP/1.1" 200 31 "-" "kube-probe/1.31"',
     "web_502": '10.0.0.1 - - [10/Jun/2026:12:00:00 +0000] "GET /api HTTP/1.1" 502 5 "-" "curl"',
     "web_404": '10.0.0.1 - - [10/Jun/2026:12:00:00 +0000] "GET /api HTTP/1.1" 404 5',
     "web_399": '10.0.0.1 - - [10/Jun/2026:12:00:00 +0000] "GET /api HTTP/1.1" 399 5',
@@ -40,6 +40,8 @@ CASES = {
     "fatal": '{"level":"fatal","service":"x"}',
     "http_string": '{"level":"info","service":"x","http":"n/a"}',
     "dur_string": '{"level":"info","service":"x","duration_ms":"2500"}',
+    "dur_nan": '{"level":"info","service":"x","duration_ms":"NaN"}',
+    "dur_suffix": '{"level":"info","service":"x","duration_ms":"2500d"}',
     "dur_2000": '{"level":"info","service":"x","duration_ms":2000}',
     "dur_2001": '{"level":"info","service":"x","duration_ms":2001}',
     "slow_debug_health": '{"level":"debug","service":"pay","duration_ms":3000,"http":{"path":"/health"}}',
@@ -64,6 +66,10 @@ def verdicts(spark):
     return out
 
 
+def test_durations_that_are_no_numbers(verdicts):
+    assert not verdicts[PIPELINE]["dur_nan"]["slow"] and not verdicts[PIPELINE]["dur_suffix"]["slow"]
+
+
 def test_one_row_per_line(verdicts):
     assert len(verdicts[PIPELINE]) == len(CASES) == len(verdicts[OFFLINE])
 
@@ -72,7 +78,7 @@ def test_one_row_per_line(verdicts):
     ("app_auth_slow", "src", "app"), ("app_auth_slow", "level", "error"),
     ("app_auth_slow", "slow", True), ("app_auth_slow", "retain", True),
     ("app_auth_slow", "queried_class", "regular"),
-    ("zap_warn", "src", "k8s"), ("zap_warn", "level", "warn"), ("zap_warn", "dup_key", "a.go:1|retry"),
+    ("zap_warn", "src", "k8s"), ("zap_warn", "level", "warn"), ("zap_warn", "dup_key", "queue/drain.go:88|backlog is growing"),
     ("klog_w", "level", "warn"), ("klog_w", "dup_key", None),
     ("klog_no_time", "level", "error"),
     ("cri_probe", "is_health", True), ("cri_probe", "queried_class", "never"), ("cri_probe", "src", "k8s"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.config import DEFAULT_PRICES, SLOW_MS
+from logspend.config import DEFAULT_PRICES, SLOW_MS, Prices
 from logspend.functions import json as J
 from logspend.functions.pricing import cold_monthly_cost, hot_cost
 from logspend.functions.timeparse import iso_timestamp
@@ -21,6 +21,14 @@ from logspend.plans.tables import read_table
 SWEEP_THRESHOLDS = (500, 1000, 2000, 5000)
 
 
+def default_prices(spark: SparkSession, folder: str) -> Prices:
+    """Prices of the preset named default; those it leaves out keep their usual value."""
+    fields = ("hot_per_gb_ingest", "hot_per_million_events", "cold_per_gb_month")
+    presets = read_table(spark, folder, "price_presets").where(F.col("preset") == "default")
+    row = presets.agg(*[F.max(name).alias(name) for name in fields]).first()
+    return Prices(**{name: row[name] for name in fields if row[name] is not None})
+
+
 def compare_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, hot and cold volume, reduction and annual cost of every policy over the same lines."""
     laned = C.policy_lanes(verdicts_of(spark, folder))
@@ -74,8 +82,18 @@ def service_hot_cost(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(b).cast("bigint").alias("raw_bytes"),
         F.sum(F.when(F.col("step4"), 1).otherwise(0)).cast("bigint").alias("hot_events"),
         F.sum(F.when(F.col("step4"), b).otherwise(0)).cast("bigint").alias("hot_bytes"))
-    return agg.select("*", hot_cost(F.col("raw_bytes"), F.col("raw_events")).alias("raw_cost_usd"),
-                      hot_cost(F.col("hot_bytes"), F.col("hot_events")).alias("hot_cost_usd"))
+    prices = default_prices(spark, folder)
+    return agg.select("*", hot_cost(F.col("raw_bytes"), F.col("raw_events"), prices).alias("raw_cost_usd"),
+                      hot_cost(F.col("hot_bytes"), F.col("hot_events"), prices).alias("hot_cost_usd"))
+
+
+def service_hour_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot events, bytes and dollars per application service and receive hour under the tiers policy."""
+    hot = verdicts_of(spark, folder, keep_work=True).filter((F.col("src") == "app") & (tier_lane() == "hot"))
+    agg = hot.groupBy("service", F.date_trunc("hour", "recv_ts").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("hot_events"), F.sum("raw_bytes").cast("bigint").alias("hot_bytes"))
+    cost = hot_cost(F.col("hot_bytes"), F.col("hot_events"), default_prices(spark, folder))
+    return agg.select("*", cost.alias("hot_cost_usd"))
 
 
 def dedupe_savings(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,6 +237,14 @@ SELECT service, count(*) AS raw_events, CAST(sum(raw_bytes) AS BIGINT) AS raw_by
          + count(*) FILTER (WHERE s4) / 1e6 * 1.70 AS hot_cost_usd
 FROM ({LADDER_SQL}) WHERE src = 'app' GROUP BY service
 """
+SERVICE_HOUR_COST_SQL = f"""
+WITH p AS (SELECT coalesce(max(hot_per_gb_ingest), 0.10) AS gb, coalesce(max(hot_per_million_events), 1.70) AS million
+           FROM price_presets WHERE preset = 'default')
+SELECT service, date_trunc('hour', recv_ts) AS hour, count(*) AS hot_events, CAST(sum(raw_bytes) AS BIGINT) AS hot_bytes,
+       sum(raw_bytes) / 1e9 * any_value(gb) + count(*) / 1e6 * any_value(million) AS hot_cost_usd
+FROM (SELECT *, {TIER_LANE_SQL} AS lane FROM ({CLASSIFIED_SQL})), p
+WHERE src = 'app' AND lane = 'hot' GROUP BY ALL
+"""
 DEDUPE_SAVINGS_SQL = f"""
 SELECT node, count(*) AS removed_lines, CAST(sum(raw_bytes) AS BIGINT) AS removed_bytes,
        count(DISTINCT dup_key) AS distinct_keys

@@ -12,6 +12,7 @@ CASES = [
     (CO.signal_loss, CO.SIGNAL_LOSS_SQL),
     (CO.node_tier_costs, CO.NODE_TIER_COSTS_SQL),
     (CO.service_hot_cost, CO.SERVICE_HOT_COST_SQL),
+    (CO.service_hour_cost, CO.SERVICE_HOUR_COST_SQL),
     (CO.dedupe_savings, CO.DEDUPE_SAVINGS_SQL),
     (CO.slow_threshold_sweep, CO.SLOW_THRESHOLD_SWEEP_SQL),
     (CO.preset_costs, CO.PRESET_COSTS_SQL),

@@ -69,8 +69,9 @@ def node_tier_costs(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(hot, 1).otherwise(0)).cast("bigint").alias("hot_events"),
         F.sum(F.when(hot, b).otherwise(0)).cast("bigint").alias("hot_bytes"),
         F.sum(F.when(cold, b).otherwise(0)).cast("bigint").alias("cold_bytes"))
-    return agg.select("*", hot_cost(F.col("hot_bytes"), F.col("hot_events")).alias("hot_cost_usd"),
-                      cold_monthly_cost(F.col("cold_bytes")).alias("cold_monthly_usd"))
+    prices = default_prices(spark, folder)
+    return agg.select("*", hot_cost(F.col("hot_bytes"), F.col("hot_events"), prices).alias("hot_cost_usd"),
+                      cold_monthly_cost(F.col("cold_bytes"), prices).alias("cold_monthly_usd"))
 
 
 def service_hot_cost(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,8 +139,12 @@ def metered_costs(meter: DataFrame, prices: Prices = DEFAULT_PRICES) -> DataFram
 
 
 def cold_event_hours(events: DataFrame) -> DataFrame:
-    """Cold events with their archive hour: the event's own ISO ``ts`` string, else the receive hour."""
+    """Cold events as archive lines (``raw``) with their hour: their own ISO ``ts`` string, else the receive hour.
+
+    An event written over several lines becomes one line; in JSON, line ends stand only between tokens.
+    """
     cold = events.filter(F.col("lane") == "cold")
     obj = J.single_value(F.col("event"), J.parse_listed(F.col("event")))
     own = iso_timestamp(J.string_field(obj, "ts"))
-    return cold.withColumn("hour", F.date_trunc("hour", F.coalesce(own, F.col("received_at"))))
+    return (cold.withColumn("raw", F.regexp_replace("event", r"[\r\n]+", " "))
+            .withColumn("hour", F.date_trunc("hour", F.coalesce(own, F.col("received_at")))))

@@ -69,8 +69,7 @@ def meter_ingest(spark: SparkSession, folder: str, root: str | None = None) -> D
     root = root or run_dir(spark, "meter")
     accepted = _accepted(spark, folder)
     events = M.split_payloads(accepted)
-    AR.write_archive(M.cold_event_hours(events).select("hour", F.col("event").alias("raw")),
-                     f"{root}/archive")
+    AR.write_archive(M.cold_event_hours(events), f"{root}/archive")
     M.hot_levels(events).write.mode("errorifexists").json(f"{root}/hot_levels")
     accepted.agg(F.count(F.when(~F.col("accepted"), 1)).alias("rejected")) \
         .write.mode("errorifexists").json(f"{root}/rejected")

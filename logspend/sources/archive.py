@@ -1,10 +1,9 @@
-"""The cold archive: hour-partitioned gzip text of original lines.
+"""The cold archive: gzip text of original lines in hour folders.
 
-Writing appends under ``year=YYYY/month=MM/day=DD/hour=HH`` with Spark's
-partitioned text writer, so a read for a time range prunes whole hour
-folders without opening their files. Archives laid out as bare
-``YYYY/MM/DD/HH/name.jsonl.gz`` trees are read as well: there the hour comes
-from the path, and files in any other layout are always read.
+Files lie at ``YYYY/MM/DD/HH/name.jsonl.gz``, the layout that range requests
+select by. Spark writes them into a staging folder of the archive first and they
+are moved into their hours once the write is complete, so a failed write leaves
+nothing behind that a reader could see.
 
 Lines are written and read with ``\\n`` as the only separator, so a carriage
 return inside a line survives the round trip byte for byte.
@@ -12,6 +11,7 @@ return inside a line survives the round trip byte for byte.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -99,50 +99,67 @@ def not_blank(raw: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Writing and reading an archive folder.
 
-def write_archive(lines: DataFrame, root: str) -> None:
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own file system for a path, the path itself, and the class of further paths."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    home = jvm_path(path)
+    return home.getFileSystem(spark._jsc.hadoopConfiguration()), home, jvm_path
+
+
+def write_archive(lines: DataFrame, root: str, name: str | None = None) -> None:
     """Append ``raw`` lines, gzip-compressed, under the hour of their ``hour`` column.
 
+    Lines without an hour go to the folder ``undated``, which every range reads.
     Lines of one hour are clustered before writing with a rebalance, which
     adaptive execution splits when an hour is large, so a busy hour is
     written by many tasks. Files hold at most MAX_FILE_LINES lines, since
     gzip files cannot be split when read.
-    """
-    parted = lines.select(
-        F.date_format("hour", "yyyy").alias("year"), F.date_format("hour", "MM").alias("month"),
-        F.date_format("hour", "dd").alias("day"), F.date_format("hour", "HH").alias("hour"),
-        F.col("raw").alias("value"))
-    (parted.hint("rebalance", "year", "month", "day", "hour")
-     .write.mode("append").partitionBy("year", "month", "day", "hour")
-     .option("compression", "gzip").option("lineSep", "\n")
-     .option("maxRecordsPerFile", MAX_FILE_LINES)
-     .text(root))
 
-
-def _hive_hour() -> Column:
-    return F.try_make_timestamp(F.col("year").cast("int"), F.col("month").cast("int"),
-                                F.col("day").cast("int"), F.col("hour").cast("int"),
-                                F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))
+    ``name`` identifies the write. Repeating a write of the same name after a
+    failure finishes it and adds nothing twice, which streams rely on.
+    """
+    spark = lines.sparkSession
+    staged = f"{root}/_staged/{name or uuid.uuid4().hex}"
+    files, staging, new_path = _file_system(spark, staged)
+    if not files.exists(new_path(staging, "_SUCCESS")):
+        (lines.select(F.date_format("hour", "yyyy-MM-dd-HH").alias("hour"), F.col("raw").alias("value"))
+         .hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour")
+         .option("compression", "gzip").option("lineSep", "\n")
+         .option("maxRecordsPerFile", MAX_FILE_LINES)
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+         .text(staged))
+    for folder in files.listStatus(staging):
+        hour = folder.getPath().getName().removeprefix("hour=")
+        if not folder.isDirectory():
+            continue
+        target = new_path(f"{root}/{hour.replace('-', '/') if hour[0].isdigit() else 'undated'}")
+        files.mkdirs(target)
+        for file in files.listStatus(folder.getPath()):
+            moved = new_path(target, file.getPath().getName().removesuffix(".txt.gz") + ARCHIVE_SUFFIX)
+            if not files.rename(file.getPath(), moved):
+                raise OSError(f"cannot move {file.getPath()} to {moved}")
 
 
 def read_archive(spark: SparkSession, root: str, start: Column | None = None,
                  end: Column | None = None) -> DataFrame:
-    """Lines of an archive folder written by ``write_archive``: path, line_no, raw, hour.
+    """Lines of an archive folder: path below ``root``, line_no, raw, hour.
 
-    With a range, hour folders that do not overlap it are pruned by their
-    partition values and never opened. ``line_no`` is the 1-based position
-    in the file: gzip files are read whole by one task, in order.
+    With a range, files are chosen as in ``select_listed``. The choice depends on
+    the path alone, so Spark never opens the other files. ``line_no`` is the
+    1-based position in the file: gzip files are read whole by one task, in order.
     """
-    df = (spark.read.option("lineSep", "\n").option("basePath", root)
-          .text(root))
-    hour = _hive_hour()
+    files, home, _ = _file_system(spark, root)
+    files.mkdirs(home)
+    below = F.substring_index(F.col("_metadata.file_path"), home.toUri().getRawPath().rstrip("/") + "/", -1)
+    df = (spark.read.schema("value string").option("lineSep", "\n").option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", f"*{ARCHIVE_SUFFIX}").text(root))
     if start is not None:
-        # Partition columns only, so the filter prunes folders before listing files.
-        lo = F.date_trunc("hour", start)
-        df = df.filter((hour >= lo) & (hour < end))
-    df = df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("raw"),
-                   hour.alias("hour"), F.monotonically_increasing_id().alias("_order"))
+        hour = bare_path_hour(below)
+        df = df.filter(hour.isNull() | hour_overlaps(hour, start, end))
+    df = df.select(below.alias("path"), F.col("value").alias("raw"), F.monotonically_increasing_id().alias("_order"))
     in_file = Window.partitionBy("path").orderBy("_order")
-    return df.select("path", F.row_number().over(in_file).cast("bigint").alias("line_no"), "raw", "hour")
+    return df.select("path", F.row_number().over(in_file).cast("bigint").alias("line_no"), "raw",
+                     bare_path_hour(F.col("path")).alias("hour"))
 
 
 def rehydrate_folder(spark: SparkSession, root: str, start: str, end: str,

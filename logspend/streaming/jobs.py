@@ -12,6 +12,7 @@ replayed after a failure replaces its own output instead of adding copies.
 from __future__ import annotations
 
 import bisect
+import hashlib
 import json
 from typing import Iterator
 
@@ -29,7 +30,7 @@ from logspend.operators import metering as M
 from logspend.operators.classify import classify, non_empty, tier_lane
 from logspend.operators.dedupe import slot_of, ttl_kept_positions
 from logspend.sources import envelopes as E
-from logspend.sources.archive import read_archive
+from logspend.sources.archive import read_archive, write_archive
 
 LINE_SCHEMA = "seq bigint, recv_ts timestamp, node string, origin string, raw string"
 EVENT_SCHEMA = ("event_id bigint, ts string, site string, service string, level string, kind string, "
@@ -71,12 +72,6 @@ def read_intake(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def _archive_columns(df: DataFrame, hour: Column) -> DataFrame:
-    return df.select(F.date_format(hour, "yyyy").alias("year"), F.date_format(hour, "MM").alias("month"),
-                     F.date_format(hour, "dd").alias("day"), F.date_format(hour, "HH").alias("hour"),
-                     F.col("raw").alias("value"))
-
-
 def _line_hour(verdicts: DataFrame) -> Column:
     from logspend.functions import json as J
     own = iso_timestamp(J.string_field(F.col("_json"), "ts"))
@@ -84,15 +79,18 @@ def _line_hour(verdicts: DataFrame) -> Column:
 
 
 def _archive_sink(df: DataFrame, root: str, checkpoint: str):
-    return _file_sink(df, root, checkpoint, fmt="text", partition_by=("year", "month", "day", "hour"),
-                      compression="gzip", lineSep="\n")
+    """Append (hour, raw) rows to the archive; a batch replayed after a failure is completed, not repeated."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    return (df.select("hour", "raw").writeStream
+            .foreachBatch(lambda batch, number: write_archive(batch, root, f"{stream}-{number}"))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def start_tiers(lines: DataFrame, out: str, checkpoint: str):
     """Route arriving lines: every decision to ``out/lanes``, cold lines to the archive ``out/archive``."""
     v = classify(non_empty(lines), keep_work=True).withColumn("lane", tier_lane())
     decided = v.select("seq", "lane", "raw")
-    cold = _archive_columns(v.filter(F.col("lane") == "cold"), _line_hour(v))
+    cold = v.filter(F.col("lane") == "cold").withColumn("hour", _line_hour(v))
     return [_file_sink(decided, f"{out}/lanes", f"{checkpoint}/lanes", partition_by=("lane",)),
             _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive")]
 
@@ -104,8 +102,7 @@ def read_tiers(spark: SparkSession, out: str) -> DataFrame:
 def start_archive(lines: DataFrame, root: str, checkpoint: str):
     """Append cold lines to their hour folders as they arrive; no watermark, so late lines are kept."""
     v = classify(non_empty(lines), keep_work=True).withColumn("lane", tier_lane())
-    return [_archive_sink(_archive_columns(v.filter(F.col("lane") == "cold"), _line_hour(v)),
-                          root, checkpoint)]
+    return [_archive_sink(v.filter(F.col("lane") == "cold").withColumn("hour", _line_hour(v)), root, checkpoint)]
 
 
 def read_archived(spark: SparkSession, root: str) -> DataFrame:
@@ -297,9 +294,7 @@ def start_meter(payloads: DataFrame, out: str, checkpoint: str):
     meter_q = (accepted.writeStream.foreachBatch(write_counts)
                .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())
     events = M.split_payloads(accepted)
-    cold = M.cold_event_hours(events).select("hour", F.col("event").alias("raw"))
-    cold = _archive_columns(cold, F.col("hour"))
-    return [meter_q, _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive")]
+    return [meter_q, _archive_sink(M.cold_event_hours(events), f"{out}/archive", f"{checkpoint}/archive")]
 
 
 def _accept(payloads: DataFrame) -> DataFrame:

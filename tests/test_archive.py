@@ -1,8 +1,13 @@
 """Archive jobs: SQL statements, the written archive, and requests against brute force."""
 
+import datetime as dt
+import json
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from logspend.operators import metering as M
 from logspend.plans import archive as AP
 from logspend.sources import archive as AR
 from tests.conftest import data_dir
@@ -64,8 +69,28 @@ def test_archive_appends_and_prunes(spark, scratch):
     assert counts == {"a\rb": 2, "{\"x\":1}": 2, "c": 2, "late line é": 2}
     got = AR.rehydrate_folder(spark, root, "2026-06-10T14:05:00", "2026-06-10T15:00:00Z")
     assert sorted(r["raw"] for r in got.collect()) == ["{\"x\":1}", "{\"x\":1}"]
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    # A made-up broken file in another hour: the range must not open it.
+    os.makedirs(f"{root}/2026/06/10/20")
+    with open(f"{root}/2026/06/10/20/broken.jsonl.gz", "wb") as file:
+        file.write(b"not gzip")
+    again = AR.rehydrate_folder(spark, root, "2026-06-10T14:05:00", "2026-06-10T15:00:00Z")
+    assert again.count() == 2
+
+
+def test_listing_of_a_written_archive_selects_its_lines(spark, scratch):
+    # Made-up deliveries: an event over several lines, an event without a time, and one from another day.
+    bodies = ['{\n  "ts": "2026-06-10T13:10:00Z",\n  "msg": "a"\n}', '{"msg":"b"}', '{"ts":"2026-06-09T01:00:00Z","msg":"c"}']
+    payloads = spark.createDataFrame([(i, "cold", dt.datetime(2026, 6, 10, 13, 59), b) for i, b in enumerate(bodies)],
+                                     "payload_id long, lane string, received_at timestamp, body string")
+    root = f"{scratch}/archive"
+    events = M.cold_event_hours(M.split_payloads(M.accept_payloads(payloads)))
+    AR.write_archive(events, root, "first")
+    AR.write_archive(events, root, "first")
+    listing = AR.read_archive(spark, root)
+    start, end = AR.TimeRange("2026-06-10T13:00:00Z", "2026-06-10T14:00:00Z").checked(spark)
+    got = [json.loads(row["raw"])["msg"] for row in AR.select_listed(listing, start, end).collect()]
+    assert sorted(got) == ["a", "b"]
+    assert listing.count() == 3
 
 
 def test_requests_batch_on_made_up_archive(spark, scratch):

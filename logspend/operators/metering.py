@@ -21,12 +21,23 @@ EVENT_FIELDS_TEXT = ("ts", "site", "service", "level", "kind", "message", "http_
                      "compliance")
 
 
-def accept_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload id, with ``accepted`` (valid lane, non-blank body) and ``body_trim``."""
-    once = payloads.dropDuplicates(["payload_id"])
+def judge_payloads(payloads: DataFrame) -> DataFrame:
+    """Add ``accepted`` (valid lane, non-blank body) and ``body_trim``."""
     body_trim = trim_ws(F.col("body"))
-    ok = F.coalesce(F.col("lane").isin(*LANES), F.lit(False)) & (body_trim != "")
-    return once.select("*", body_trim.alias("body_trim"), ok.alias("accepted"))
+    ok = F.coalesce(F.col("lane").isin(*LANES) & (body_trim != ""), F.lit(False))
+    return payloads.select("*", body_trim.alias("body_trim"), ok.alias("accepted"))
+
+
+def accept_payloads(payloads: DataFrame) -> DataFrame:
+    """One judged row per payload id."""
+    return judge_payloads(payloads.dropDuplicates(["payload_id"]))
+
+
+def payload_sizes(judged: DataFrame) -> DataFrame:
+    """What the meter needs of each payload: its lane, whether it counts, its bytes and its number of events."""
+    events = F.when(F.col("accepted"), F.size(_events_of(F.col("body"), F.col("body_trim"))))
+    return judged.select("payload_id", "received_at", "lane", "accepted", F.octet_length("body").alias("bytes"),
+                         events.alias("events"))
 
 
 def _events_of(body: Column, body_trim: Column) -> Column:
@@ -81,19 +92,21 @@ def decode_events(events: DataFrame) -> DataFrame:
         F.when(J.kind(queried) == "BOOLEAN", F.try_variant_get(queried, "$", "boolean")).alias("ever_queried"))
 
 
-def lane_meter(accepted: DataFrame, events: DataFrame) -> DataFrame:
-    """Payloads, events and whole-body bytes per lane; raw, hot and cold always present."""
-    spark = accepted.sparkSession
-    ok = accepted.filter("accepted")
-    per_payload = ok.groupBy("lane").agg(
-        F.count(F.lit(1)).alias("payloads"),
-        F.sum(F.octet_length("body")).alias("bytes"))
-    per_event = events.groupBy("lane").agg(F.count(F.lit(1)).alias("events"))
-    lanes = spark.createDataFrame([(lane,) for lane in LANES], "lane string")
-    return (lanes.join(F.broadcast(per_payload), "lane", "left")
-            .join(F.broadcast(per_event), "lane", "left")
-            .select("lane", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                              for c in ("payloads", "events", "bytes")]))
+def lane_meter(payloads: DataFrame) -> DataFrame:
+    """Payloads, events and whole-body bytes per lane; raw, hot and cold always present.
+
+    Each delivery is reduced to its sizes before redeliveries are dropped, so no body is shuffled.
+    """
+    once = payload_sizes(judge_payloads(payloads)).dropDuplicates(["payload_id"]).filter("accepted")
+    return every_lane(once.groupBy("lane").agg(F.count(F.lit(1)).alias("payloads"), F.sum("events").alias("events"),
+                                               F.sum("bytes").alias("bytes")))
+
+
+def every_lane(totals: DataFrame) -> DataFrame:
+    """Totals per lane with zeros for lanes that received nothing."""
+    lanes = totals.sparkSession.createDataFrame([(lane,) for lane in LANES], "lane string")
+    return lanes.join(F.broadcast(totals), "lane", "left").select(
+        "lane", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("payloads", "events", "bytes")])
 
 
 def hot_levels(events: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from logspend.config import run_dir
 from logspend.operators.classify import tier_lane
+from logspend.operators.policy import archive_hour_of
 from logspend.operators.sizing import join_small
 from logspend.plans.classification import CLASSIFIED_SQL, verdicts_of
-from logspend.plans.costs import _archive_hour_sql, archive_hour_of
+from logspend.plans.costs import _archive_hour_sql
 from logspend.plans.filtering import ISO_TS_SQL, TIER_LANE_SQL
 from logspend.plans.tables import read_table
 from logspend.sources import archive as AR

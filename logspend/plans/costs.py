@@ -7,32 +7,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.config import DEFAULT_PRICES, SLOW_MS, Prices
-from logspend.functions import json as J
+from logspend.config import DEFAULT_PRICES, SLOW_MS
 from logspend.functions.pricing import cold_monthly_cost, hot_cost
-from logspend.functions.timeparse import iso_timestamp
 from logspend.operators import cost as C
 from logspend.operators.classify import tier_lane
-from logspend.operators.policy import ladder_flags
+from logspend.operators.policy import archive_hour_of, ladder_flags
 from logspend.plans.classification import CLASSIFIED_SQL, verdicts_of
 from logspend.plans.filtering import LADDER_SQL, TIER_LANE_SQL
-from logspend.plans.tables import read_table
+from logspend.plans.tables import default_prices, read_table
 
 SWEEP_THRESHOLDS = (500, 1000, 2000, 5000)
 
 
-def default_prices(spark: SparkSession, folder: str) -> Prices:
-    """Prices of the preset named default; those it leaves out keep their usual value."""
-    fields = ("hot_per_gb_ingest", "hot_per_million_events", "cold_per_gb_month")
-    presets = read_table(spark, folder, "price_presets").where(F.col("preset") == "default")
-    row = presets.agg(*[F.max(name).alias(name) for name in fields]).first()
-    return Prices(**{name: row[name] for name in fields if row[name] is not None})
-
-
 def compare_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, hot and cold volume, reduction and annual cost of every policy over the same lines."""
     laned = C.policy_lanes(verdicts_of(spark, folder))
-    return C.compare(C.policy_volumes(laned))
+    return C.compare(C.policy_volumes(laned), default_prices(spark, folder))
 
 
 def lane_conservation(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,12 +145,6 @@ def preset_costs(spark: SparkSession, folder: str) -> DataFrame:
         F.when(valid, cold_monthly_cost(cb, per_gb_month=cold)).alias("cold_monthly_usd"))
 
 
-def archive_hour_of(verdicts: DataFrame) -> DataFrame:
-    """Add ``hour``: the UTC hour of a line's own top-level ISO ``ts`` string, else its receive hour."""
-    own = iso_timestamp(J.string_field(F.col("_json"), "ts"))
-    return verdicts.withColumn("hour", F.date_trunc("hour", F.coalesce(own, F.col("recv_ts"))))
-
-
 def archive_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Archive hour of every line."""
     return archive_hour_of(verdicts_of(spark, folder, keep_work=True)).select("seq", "hour")

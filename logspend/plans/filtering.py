@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.config import DEFAULT_PRICES, TTL_SECONDS
+from logspend.config import TTL_SECONDS, run_dir
 from logspend.functions.pricing import hot_cost
 from logspend.functions.timeparse import iso_timestamp
 from logspend.operators import dedupe as D
 from logspend.operators import policy as P
 from logspend.plans.classification import CLASSIFIED_SQL, lines_of, verdicts_of
-from logspend.plans.tables import read_table
+from logspend.plans.tables import default_prices, read_table
+from logspend.sources.archive import write_archive
+from logspend.sources.lanes import deliver, lane_volumes, saved
 
 
 def drop_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,14 +36,35 @@ def sample_routine(spark: SparkSession, folder: str) -> DataFrame:
     return P.sample_routine(verdicts_of(spark, folder)).select("seq", "roll", "raw")
 
 
-def filter_ladder(spark: SparkSession, folder: str) -> DataFrame:
-    """Survivors of filter steps 1 to N, for N = 1..4, shipped hot."""
-    return P.filter_ladder(verdicts_of(spark, folder))
+def filter_ladder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Survivors of filter steps 1 to N, for N = 1..4, shipped hot.
 
+    Under ``root`` (a new folder under the shared folder by default), ``hot/step=N/``
+    holds the text that step N ships, and ``meter/`` the lines and bytes of the raw and hot lane per step.
+    """
+    root = root or run_dir(spark, "ladder")
+    ladder = saved(P.filter_ladder(verdicts_of(spark, folder)), f"{root}/decisions")
+    deliver(ladder, f"{root}/hot", "step")
+    intake = lines_of(spark, folder).select(F.lit(0).alias("step"), F.lit("raw").alias("lane"), "raw")
+    lane_volumes(intake.unionByName(ladder.select("step", "lane", "raw")), "step").write.json(f"{root}/meter")
+    return ladder
 
-def route_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Lane of every line under the tiers policy."""
-    return P.route_tiers(verdicts_of(spark, folder)).select("seq", "lane", "raw")
+
+def route_tiers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Lane of every line under the tiers policy, with hot lines delivered and cold lines archived.
+
+    Under ``root`` (a new folder under the shared folder by default), ``hot/`` holds the
+    delivered text, ``archive/`` the cold lines by hour and ``meter/`` the lines and bytes
+    of the raw, hot and cold lanes. The lines are classified once, for all of them.
+    """
+    root = root or run_dir(spark, "tiers")
+    routed = P.route_tiers(P.archive_hour_of(verdicts_of(spark, folder, keep_work=True)))
+    routed = saved(routed.select("seq", "lane", "raw", "hour"), f"{root}/decisions")
+    deliver(routed.filter("lane = 'hot'"), f"{root}/hot")
+    write_archive(routed.filter("lane = 'cold'"), f"{root}/archive")
+    copies = F.when(F.col("lane") == "dropped", F.array(F.lit("raw"))).otherwise(F.array(F.lit("raw"), "lane"))
+    lane_volumes(routed.select(F.explode(copies).alias("lane"), "raw")).write.json(f"{root}/meter")
+    return routed.select("seq", "lane", "raw")
 
 
 def sample_pool(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +72,10 @@ def sample_pool(spark: SparkSession, folder: str) -> DataFrame:
     return D.sample_pool(verdicts_of(spark, folder))
 
 
-def tax_ship_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Ship every line hot and meter raw and hot lanes with the hot cost."""
+def tax_ship_all(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ship every line hot, as text under ``root``, and meter raw and hot lanes with the hot cost."""
     lines = lines_of(spark, folder)
+    deliver(lines, f"{root or run_dir(spark, 'ship-all')}/hot")
     laned = lines.select(F.explode(F.array(F.lit("raw"), F.lit("hot"))).alias("lane"),
                          F.octet_length("raw").alias("b"))
     meter = laned.groupBy("lane").agg(F.count(F.lit(1)).alias("events"),
@@ -60,7 +84,7 @@ def tax_ship_all(spark: SparkSession, folder: str) -> DataFrame:
     meter = lanes.join(F.broadcast(meter), "lane", "left").select(
         "lane", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
         F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"))
-    cost = F.when(F.col("lane") == "hot", hot_cost(F.col("bytes"), F.col("events"), DEFAULT_PRICES))
+    cost = F.when(F.col("lane") == "hot", hot_cost(F.col("bytes"), F.col("events"), default_prices(spark, folder)))
     return meter.select("lane", "events", "bytes", cost.alias("cost_usd"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logspend.config import run_dir
 from logspend.operators import metering as M
-from logspend.plans.tables import read_table
+from logspend.plans.tables import default_prices, read_table
 from logspend.sources import archive as AR
 
 
@@ -20,8 +20,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _meter(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = _accepted(spark, folder)
-    return M.lane_meter(accepted, M.split_payloads(accepted))
+    return M.lane_meter(read_table(spark, folder, "payloads"))
 
 
 def split_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +45,7 @@ def hot_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def lane_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Hot cost, cold monthly cost and the cost of shipping everything hot."""
-    return M.lane_costs(_meter(spark, folder))
+    return M.lane_costs(_meter(spark, folder), default_prices(spark, folder))
 
 
 def volume_reduction(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +55,7 @@ def volume_reduction(spark: SparkSession, folder: str) -> DataFrame:
 
 def annual_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The metered two-hour window projected to a year."""
-    return M.annual_cost(M.lane_costs(_meter(spark, folder)))
+    return M.annual_cost(lane_costs(spark, folder))
 
 
 def meter_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -73,7 +72,7 @@ def meter_ingest(spark: SparkSession, folder: str, root: str | None = None) -> D
     M.hot_levels(events).write.mode("errorifexists").json(f"{root}/hot_levels")
     accepted.agg(F.count(F.when(~F.col("accepted"), 1)).alias("rejected")) \
         .write.mode("errorifexists").json(f"{root}/rejected")
-    return M.metered_costs(M.lane_meter(accepted, events))
+    return M.metered_costs(_meter(spark, folder), default_prices(spark, folder))
 
 
 # ---------------------------------------------------------------------------

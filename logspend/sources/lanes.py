@@ -39,6 +39,25 @@ def write_lanes(laned: DataFrame, root: str) -> None:
      .option("lineSep", "\n").text(root))
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write a table once and go on with the written copy, so that several outputs share one computation."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def deliver(lines: DataFrame, path: str, *folders: str) -> None:
+    """Append the text of lines, unchanged, in a folder per value of the ``folders`` columns."""
+    out = lines.select(*folders, F.col("raw").alias("value"))
+    out = out.hint("rebalance", *folders) if folders else out
+    out.write.mode("append").partitionBy(*folders).option("lineSep", "\n").text(path)
+
+
+def lane_volumes(laned: DataFrame, *keys: str) -> DataFrame:
+    """Lines and bytes per lane, and per further keys."""
+    return laned.groupBy(*keys, "lane").agg(F.count(F.lit(1)).alias("events"),
+                                            F.sum(F.octet_length("raw")).alias("bytes"))
+
+
 def read_lanes(spark, root: str) -> DataFrame:
     """Delivered lines back as (lane, raw)."""
     return spark.read.option("lineSep", "\n").text(root).select(

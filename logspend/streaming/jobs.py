@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logspend.config import (DEDUPE_MAX_ROWS, DEDUPE_SECONDS, LANES, SAMPLE_PCT, SAMPLE_SEED,
-                             TTL_SECONDS, prepare_session)
+from logspend.config import (DEDUPE_MAX_ROWS, DEDUPE_SECONDS, DEFAULT_PRICES, SAMPLE_PCT, SAMPLE_SEED,
+                             TTL_SECONDS, Prices, prepare_session)
 from logspend.functions.sampling import roll
 from logspend.functions.timeparse import iso_timestamp
 from logspend.operators import metering as M
 from logspend.operators.classify import classify, non_empty, tier_lane
 from logspend.operators.dedupe import slot_of, ttl_kept_positions
+from logspend.operators.policy import archive_hour_of
 from logspend.sources import envelopes as E
 from logspend.sources.archive import read_archive, write_archive
 
@@ -72,12 +73,6 @@ def read_intake(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def _line_hour(verdicts: DataFrame) -> Column:
-    from logspend.functions import json as J
-    own = iso_timestamp(J.string_field(F.col("_json"), "ts"))
-    return F.date_trunc("hour", F.coalesce(own, F.col("recv_ts")))
-
-
 def _archive_sink(df: DataFrame, root: str, checkpoint: str):
     """Append (hour, raw) rows to the archive; a batch replayed after a failure is completed, not repeated."""
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
@@ -90,7 +85,7 @@ def start_tiers(lines: DataFrame, out: str, checkpoint: str):
     """Route arriving lines: every decision to ``out/lanes``, cold lines to the archive ``out/archive``."""
     v = classify(non_empty(lines), keep_work=True).withColumn("lane", tier_lane())
     decided = v.select("seq", "lane", "raw")
-    cold = v.filter(F.col("lane") == "cold").withColumn("hour", _line_hour(v))
+    cold = archive_hour_of(v.filter(F.col("lane") == "cold"))
     return [_file_sink(decided, f"{out}/lanes", f"{checkpoint}/lanes", partition_by=("lane",)),
             _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive")]
 
@@ -102,7 +97,7 @@ def read_tiers(spark: SparkSession, out: str) -> DataFrame:
 def start_archive(lines: DataFrame, root: str, checkpoint: str):
     """Append cold lines to their hour folders as they arrive; no watermark, so late lines are kept."""
     v = classify(non_empty(lines), keep_work=True).withColumn("lane", tier_lane())
-    return [_archive_sink(v.filter(F.col("lane") == "cold").withColumn("hour", _line_hour(v)), root, checkpoint)]
+    return [_archive_sink(archive_hour_of(v.filter(F.col("lane") == "cold")), root, checkpoint)]
 
 
 def read_archived(spark: SparkSession, root: str) -> DataFrame:
@@ -267,50 +262,43 @@ def start_meter(payloads: DataFrame, out: str, checkpoint: str):
     A redelivery (same id and receive time) is dropped whenever it comes, and a
     late delivery counts like any other. Each batch's counts are written to ``out/counts/batch=<id>``,
     replacing that batch's folder if it is replayed; the running meter is
-    their sum. A reset is a new ``out`` and checkpoint; the archive of an
-    earlier run is left as it is.
+    their sum. Refused deliveries are counted under a null lane.
     """
-    once = payloads.dropDuplicates(["payload_id", "received_at"])
-    accepted = _accept(once)
-    counts_root = f"{out}/counts"
-
-    def write_counts(batch: DataFrame, batch_id: int):
-        # The batch feeds three results; it is kept in memory for them and
-        # released after, rather than read and deduplicated three times.
-        batch = batch.persist()
-        try:
-            ok = batch.filter("accepted")
-            events = M.split_payloads(batch)
-            per = ok.groupBy("lane").agg(F.count(F.lit(1)).alias("payloads"),
-                                         F.sum(F.octet_length("body")).alias("bytes"))
-            ev = events.groupBy("lane").agg(F.count(F.lit(1)).alias("events"))
-            rejected = batch.filter(~F.col("accepted")).agg(F.count(F.lit(1)).alias("rejected"))
-            (per.join(ev, "lane", "full_outer")
-             .write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}"))
-            rejected.write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    meter_q = (accepted.writeStream.foreachBatch(write_counts)
-               .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())
-    events = M.split_payloads(accepted)
-    return [meter_q, _archive_sink(M.cold_event_hours(events), f"{out}/archive", f"{checkpoint}/archive")]
-
-
-def _accept(payloads: DataFrame) -> DataFrame:
-    body_trim = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
-    ok = F.coalesce(F.col("lane").isin(*LANES), F.lit(False)) & (body_trim != "")
-    return payloads.select("*", body_trim.alias("body_trim"), ok.alias("accepted"))
-
-
-def read_meter(spark: SparkSession, out: str) -> DataFrame:
-    counts = spark.read.parquet(f"{out}/counts")
-    lanes = spark.createDataFrame([(lane,) for lane in LANES], "lane string")
-    summed = counts.groupBy("lane").agg(F.sum("payloads").alias("payloads"), F.sum("events").alias("events"),
-                                        F.sum("bytes").alias("bytes"))
-    meter = lanes.join(summed, "lane", "left").select(
-        "lane", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("payloads", "events", "bytes")])
-    return M.metered_costs(meter)
+    once = ["payload_id", "received_at"]
+
+    def write_counts(batch: DataFrame, number: int):
+        (batch.groupBy(F.when(F.col("accepted"), F.col("lane")).alias("lane"))
+         .agg(F.count(F.lit(1)).alias("payloads"), F.sum("events").alias("events"), F.sum("bytes").alias("bytes"))
+         .write.mode("overwrite").parquet(f"{out}/counts/batch={number}"))
+
+    spark = payloads.sparkSession
+    spark.createDataFrame([], "last_batch bigint").write.mode("append").parquet(f"{out}/resets")
+    judged = M.judge_payloads(payloads)
+    counts = (M.payload_sizes(judged).dropDuplicates(once).writeStream.foreachBatch(write_counts)
+              .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())
+    cold = M.cold_event_hours(M.split_payloads(judged.filter("lane = 'cold'").dropDuplicates(once)))
+    return [counts, _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive")]
+
+
+def _counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counts of the batches since the last reset."""
+    schema = "lane string, payloads bigint, events bigint, bytes bigint, batch bigint"
+    counts = spark.read.schema(schema).parquet(f"{out}/counts")
+    resets = spark.read.schema("last_batch bigint").parquet(f"{out}/resets")
+    return counts.join(F.broadcast(resets.agg(F.max("last_batch").alias("last_batch"))),
+                       F.col("batch") <= F.col("last_batch"), "left_anti")
+
+
+def reset_meter(spark: SparkSession, out: str) -> None:
+    """Start the counts again from zero. The place in the input and the archive stay as they are."""
+    (spark.read.parquet(f"{out}/counts").agg(F.max("batch").cast("bigint").alias("last_batch"))
+     .write.mode("append").parquet(f"{out}/resets"))
+
+
+def read_meter(spark: SparkSession, out: str, prices: Prices = DEFAULT_PRICES) -> DataFrame:
+    """Payloads, events, bytes and cost per lane since the start or the last reset."""
+    summed = _counts(spark, out).groupBy("lane").agg(*[F.sum(c).alias(c) for c in ("payloads", "events", "bytes")])
+    return M.metered_costs(M.every_lane(summed), prices)
 
 
 def await_all(queries) -> None:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from logspend.plans.delivery import fan_out_lanes
+from logspend.sources.archive import read_archive
 from logspend.streaming import jobs as S
 
 NOON = dt.datetime(2026, 6, 10, 12)
@@ -37,6 +38,20 @@ def test_late_payloads(spark, scratch):
     assert [tuple(row) for row in counts] == [("hot", 3)]
 
 
+def test_reset_keeps_place_and_archive(spark, scratch):
+    folder, out = f"{scratch}/payloads", f"{scratch}/meter"
+    body = '{"level":"INFO"}'
+    for number, resets in ((1, True), (2, False)):
+        landed(spark, folder, S.PAYLOAD_SCHEMA, [(number, "cold", NOON, body), (number + 10, "warm", NOON, body)])
+        S.await_all(S.start_meter(S.read_stream(spark, folder, S.PAYLOAD_SCHEMA), out, f"{out}-checkpoint"))
+        meter = {row["lane"]: row["payloads"] for row in S.read_meter(spark, out).collect()}
+        assert meter == {"raw": 0, "hot": 0, "cold": 1}
+        if resets:
+            S.reset_meter(spark, out)
+            assert S.read_meter(spark, out).agg({"payloads": "sum"}).first()[0] == 0
+    assert read_archive(spark, f"{out}/archive").count() == 2
+
+
 def test_numeric_lane_names(spark, scratch):
     spark.createDataFrame([(1, NOON, "n", "o", "x")], "seq long, recv_ts timestamp, node string, origin string, raw string") \
         .write.parquet(f"{scratch}/log_lines.parquet")

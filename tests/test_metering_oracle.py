@@ -47,7 +47,7 @@ def test_bodies_and_levels(spark):
     assert sorted(by_id[7]) == [(0, '"a"'), (1, '{"b":1,"a":2}')]
     levels = {r["level_key"]: r["events"] for r in M.hot_levels(events).collect()}
     assert levels == {"error": 1, "info": 1, "warn": 1, "RAW": 3}
-    meter = {r["lane"]: r for r in M.lane_meter(accepted, events).collect()}
+    meter = {r["lane"]: r for r in M.lane_meter(payloads).collect()}
     assert meter["hot"]["payloads"] == 3 and meter["hot"]["events"] == 6
     assert meter["raw"]["payloads"] == 1 and meter["cold"]["events"] == 0
     assert accepted.filter(~F.col("accepted")).count() == 2

@@ -107,43 +107,83 @@ def sample_pool(verdicts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Time-to-live dedupe. Whether a row is kept depends on the last *kept* row
-# of its key, which no window function expresses, so each key's rows are
-# walked in time order on the executors. The state per key is two values.
-
-def ttl_kept_positions(times: np.ndarray, ttl: int, last_kept: int | None) -> tuple[list[int], int | None]:
-    """Positions kept by a TTL walk over ascending ``times`` of one key, and the new last kept time.
-
-    A row is kept when nothing was kept yet or it comes at least ``ttl``
-    after the last kept row. Each next kept row is found by binary search,
-    so the loop runs once per kept row, not once per row.
-    """
-    kept = []
-    pos = 0 if last_kept is None else int(np.searchsorted(times, last_kept + ttl, "left"))
-    while pos < len(times):
-        kept.append(pos)
-        last_kept = int(times[pos])
-        pos = int(np.searchsorted(times, last_kept + ttl, "left"))
-    return kept, last_kept
-
-
-def _ttl_walk(ttl_micros: int):
-    """Walk rows sorted by (key, time, id); a key may span batches and its last kept time carries over."""
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        last_kept = None
+# of its key, which no window function expresses. So that a busy key does not
+# become one task, each key is cut into blocks of time. What a block keeps
+# depends on its first kept row alone, and that is a row of its first TTL or
+# the next one. Blocks first report, for each of these candidates, the last row they
+# would keep; these short lists are chained per key; then each block keeps its rows.
+
+BLOCK_MICROS = 3_600_000_000
+
+
+def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Regroup sorted batches so that no block of a key is cut."""
+    held = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        last = (pdf["dup_key"] == pdf["dup_key"].iloc[-1]) & (pdf["_block"] == pdf["_block"].iloc[-1])
+        cut = len(pdf) - int(last.sum())
+        if cut:
+            yield pd.concat([*held, pdf[:cut]], ignore_index=True)
+            held = []
+        held.append(pdf[cut:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _successors(pdf: pd.DataFrame, ttl: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row: whether it starts a block, its time in the block, and the next row kept after it (-1: none)."""
+    keys, blocks = pdf["dup_key"].to_numpy(), pdf["_block"].to_numpy()
+    starts = np.r_[True, (keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1])]
+    number = np.cumsum(starts)
+    offset = pdf["_t"].to_numpy() - blocks
+    # Blocks laid end to end, with room for a TTL between them, make one ascending line of times.
+    line = number * (BLOCK_MICROS + ttl) + offset
+    following = np.searchsorted(line, line + ttl, "left")
+    inside = np.r_[number, 0][following] == number
+    return starts, offset, np.where(inside, following, -1)
+
+
+def _block_exits(ttl: int):
+    def exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _whole_blocks(batches):
+            starts, offset, following = _successors(pdf, ttl)
+            candidates = np.flatnonzero(starts | np.r_[True, offset[:-1] < ttl])
+            last = candidates.copy()
+            while (moving := following[last] >= 0).any():
+                last[moving] = following[last[moving]]
+            yield pdf.loc[candidates, ["dup_key", "_block", "_t"]].assign(_last=pdf["_t"].to_numpy()[last])
+    return exits
+
+
+def _chain_blocks(ttl: int):
+    """First kept row of each block, from the candidates of each key in time order."""
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = block = due = None
         for pdf in batches:
-            keys = pdf["dup_key"].to_numpy()
-            times = pdf["_t"].to_numpy(dtype="int64")
-            keep = np.zeros(len(pdf), dtype=bool)
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(pdf) else np.array([], int)
-            ends = np.r_[starts[1:], len(pdf)]
-            for a, b in zip(starts.tolist(), ends.tolist()):
-                if keys[a] != last_key:
-                    last_key, last_kept = keys[a], None
-                kept, last_kept = ttl_kept_positions(times[a:b], ttl_micros, last_kept)
-                keep[[a + k for k in kept]] = True
-            yield pd.DataFrame({"event_id": pdf["event_id"], "keep": keep})
-    return walk
+            entries = []
+            for row in zip(pdf["dup_key"], pdf["_block"], pdf["_t"], pdf["_last"]):
+                if row[0] != key:
+                    key, block, due = row[0], None, None
+                if row[1] != block and (due is None or row[2] >= due):
+                    entries.append(row[:3])
+                    block, due = row[1], row[3] + ttl
+            yield pd.DataFrame(entries, columns=["dup_key", "_block", "_t"])
+    return chain
+
+
+def _keep_in_blocks(ttl: int):
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _whole_blocks(batches):
+            _, _, following = _successors(pdf, ttl)
+            kept, rows = [np.array([], "int64")], np.flatnonzero(pdf["_entry"])
+            while len(rows):
+                kept.append(rows)
+                rows = following[rows]
+                rows = rows[rows >= 0]
+            yield pdf.loc[np.concatenate(kept), ["event_id"]]
+    return keep
 
 
 def ttl_keep(events: DataFrame, ts: Column, ttl_seconds: int = TTL_SECONDS,
@@ -154,14 +194,24 @@ def ttl_keep(events: DataFrame, ts: Column, ttl_seconds: int = TTL_SECONDS,
     has been kept yet, or when its time is at least the TTL after the last
     kept row. Rows with a null key or time are always kept and never shuffled.
 
-    Keyed rows are hash-partitioned by key and sorted by (key, time, id);
-    each task streams through its keys holding only the current key and
-    its last kept time.
+    A task holds the distinct times of one key in one hour. Only the candidates
+    of each hour, those of its first TTL, meet in one task per key.
     """
+    ttl = ttl_seconds * 1_000_000
     df = events.select(F.col(id_col).alias("event_id"), "dup_key", F.unix_micros(ts).alias("_t"))
-    keyed = df.filter(F.col("dup_key").isNotNull() & F.col("_t").isNotNull())
     free = df.filter(F.col("dup_key").isNull() | F.col("_t").isNull()).select("event_id")
-    walked = (keyed.repartition("dup_key")
-              .sortWithinPartitions("dup_key", "_t", "event_id")
-              .mapInPandas(_ttl_walk(ttl_seconds * 1_000_000), schema="event_id bigint, keep boolean"))
-    return walked.filter("keep").select("event_id").unionByName(free)
+    # Of rows with equal times only the first can be kept.
+    rows = (df.filter(F.col("dup_key").isNotNull() & F.col("_t").isNotNull())
+            .withColumn("_block", F.col("_t") - F.pmod("_t", F.lit(BLOCK_MICROS)))
+            .repartition("dup_key", "_block").groupBy("dup_key", "_block", "_t").agg(F.min("event_id").alias("event_id")))
+    order = ("dup_key", "_block", "_t")
+    exits = rows.sortWithinPartitions(*order).mapInPandas(
+        _block_exits(ttl), "dup_key string, _block bigint, _t bigint, _last bigint")
+    entries = exits.repartition("dup_key").sortWithinPartitions("dup_key", "_t").mapInPandas(
+        _chain_blocks(ttl), "dup_key string, _block bigint, _t bigint")
+    marked = (rows.withColumn("_entry", F.lit(False))
+              .unionByName(entries.withColumn("_entry", F.lit(True)), allowMissingColumns=True)
+              .repartition("dup_key", "_block").groupBy(*order)
+              .agg(F.min("event_id").alias("event_id"), F.max("_entry").alias("_entry")))
+    kept = marked.sortWithinPartitions(*order).mapInPandas(_keep_in_blocks(ttl), "event_id bigint")
+    return kept.unionByName(free)

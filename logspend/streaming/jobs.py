@@ -11,12 +11,10 @@ replayed after a failure replaces its own output instead of adding copies.
 
 from __future__ import annotations
 
-import bisect
 import hashlib
 import json
 from typing import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +26,7 @@ from logspend.functions.sampling import roll
 from logspend.functions.timeparse import iso_timestamp
 from logspend.operators import metering as M
 from logspend.operators.classify import classify, non_empty, tier_lane
-from logspend.operators.dedupe import slot_of, ttl_kept_positions
+from logspend.operators.dedupe import slot_of, ttl_keep
 from logspend.operators.policy import archive_hour_of
 from logspend.sources import envelopes as E
 from logspend.sources.archive import read_archive, write_archive
@@ -38,8 +36,6 @@ EVENT_SCHEMA = ("event_id bigint, ts string, site string, service string, level
                 "message string, http_target string, dup_key string, compliance string, "
                 "duration_ms bigint, ever_queried boolean")
 PAYLOAD_SCHEMA = "payload_id bigint, lane string, received_at timestamp, body string"
-# Event times may run this far behind the newest one before the keyed walk in time order goes on.
-LATENESS = "3 hours"
 
 
 def read_stream(spark: SparkSession, landing: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
@@ -199,58 +195,64 @@ def read_filter(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Keyed time-to-live on structured events.
 
-_TTL_OUT = "event_id long"
-_TTL_STATE = "last_kept long, pending string"
+_EVENT_LOG = "event_id bigint, dup_key string, at timestamp, change int, batch bigint, hour string"
 
 
-def _ttl_release(ttl_micros: int):
-    def step(key, batches: Iterator[pd.DataFrame], state):
-        last, pending = (state.get[0], json.loads(state.get[1])) if state.exists else (None, [])
-        for pdf in batches:
-            pending += [[int(t), int(i)] for t, i in zip(pdf["_t"], pdf["event_id"])]
-        pending.sort()
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        cut = bisect.bisect_right(pending, [watermark_us, float("inf")])
-        done, rest = pending[:cut], pending[cut:]
-        positions, last = ttl_kept_positions(np.array([t for t, _ in done], dtype="int64"), ttl_micros, last)
-        kept = [done[p][1] for p in positions]
-        if rest:
-            state.update((last, json.dumps(rest)))
-            state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
-        elif last is not None and watermark_us - last < ttl_micros:
-            state.update((last, "[]"))
-            state.setTimeoutTimestamp((last + ttl_micros) // 1000 + 1)
-        else:
-            state.remove()
-        if kept:
-            yield pd.DataFrame({"event_id": kept})
-    return step
+def _by_hour(df: DataFrame, path: str) -> None:
+    """Write one batch's rows in hour folders, replacing what an interrupted try of the batch left."""
+    (df.withColumn("hour", F.date_format("at", "yyyy-MM-dd-HH")).hint("rebalance", "hour")
+     .write.mode("overwrite").partitionBy("hour").parquet(path))
 
 
 def start_dedupe_ttl(events: DataFrame, out: str, checkpoint: str, ttl_seconds: int = TTL_SECONDS):
     """Suppress repeats of a key for the TTL after each kept event, independent of batch boundaries.
 
-    Events of a key are held until the watermark passes them and are then
-    walked in time order, so events arriving out of order still give the
-    batch answer. A key's state ends once no held event remains and its
-    last kept event is older than the TTL. Events without a key or a
-    parseable time pass at once.
+    Events may arrive in any order and however late. Every batch takes up each of its
+    keys at the earliest new event: from the kept event before it, the key's events are
+    decided again, and ``out/changes`` gets what that changes: 1 for an event that is
+    kept now, -1 for one that no longer is. ``out/seen`` holds the keyed events by
+    hour; hours before the earliest new event are not read, so idle keys cost nothing.
     """
-    df = events.select("event_id", "dup_key", iso_timestamp(F.col("ts")).alias("t"))
-    df = df.withColumn("_t", F.unix_micros("t")) \
-        .withColumn("_wm", F.coalesce(F.col("t"), F.lit("1970-01-01").cast("timestamp"))) \
-        .withWatermark("_wm", LATENESS)
-    keyed = df.filter(F.col("dup_key").isNotNull() & F.col("_t").isNotNull()) \
-        .select("dup_key", "_t", "event_id", "_wm")
-    released = keyed.groupBy("dup_key").applyInPandasWithState(
-        _ttl_release(ttl_seconds * 1_000_000), _TTL_OUT, _TTL_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    free = df.filter(F.col("dup_key").isNull() | F.col("_t").isNull()).select("event_id")
-    return [_file_sink(released.unionByName(free), out, checkpoint)]
+    ttl = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+
+    def decide(batch: DataFrame, number: int):
+        spark = batch.sparkSession
+        _by_hour(batch, f"{out}/seen/batch={number}")
+        seen = spark.read.schema(_EVENT_LOG).parquet(f"{out}/seen")
+        new = seen.filter(F.col("batch") == number)
+        keyed = new.filter(F.col("dup_key").isNotNull() & F.col("at").isNotNull())
+        touched = keyed.groupBy("dup_key").agg(F.min("at").alias("since"))
+        oldest = touched.select(F.date_format(F.min("since") - ttl, "yyyy-MM-dd-HH")).first()[0]
+        changes = new.filter(F.col("dup_key").isNull() | F.col("at").isNull()) \
+            .select("event_id", "dup_key", "at", F.lit(1).alias("change"))
+        if oldest is not None:
+            recent = (F.col("hour") >= oldest) & (F.col("batch") <= number)
+            before = spark.createDataFrame([], _EVENT_LOG)
+            if number:
+                before = spark.read.schema(_EVENT_LOG).parquet(f"{out}/changes").filter(recent & (F.col("batch") < number))
+            kept = (before.join(touched, "dup_key").filter(F.col("at") >= F.col("since") - ttl)
+                    .groupBy("event_id", "dup_key", "at", "since").agg(F.sum("change").alias("kept")).filter("kept > 0"))
+            open_again = seen.filter(recent).join(touched, "dup_key").filter("at >= since")
+            columns = ["event_id", "dup_key", "at"]
+            decided = open_again.select(columns).unionByName(kept.filter("at < since").select(columns)).distinct()
+            now = ttl_keep(decided, F.col("at"), ttl_seconds).join(decided, "event_id")
+            both = (now.select(*columns, F.lit(1).alias("change"))
+                    .unionByName(kept.select(*columns, F.lit(-1).alias("change"))))
+            changes = changes.unionByName(both.groupBy(columns).agg(F.sum("change").cast("int").alias("change"))
+                                          .filter("change <> 0"))
+        _by_hour(changes, f"{out}/changes/batch={number}")
+
+    timed = events.select("event_id", "dup_key", iso_timestamp(F.col("ts")).alias("at"))
+    return [timed.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start()]
 
 
 def read_dedupe_ttl(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("event_id")
+    """Ids of the events kept so far."""
+    changes = spark.read.schema(_EVENT_LOG).parquet(f"{out}/changes")
+    free = F.col("dup_key").isNull() | F.col("at").isNull()
+    keyed = changes.filter(~free).groupBy("event_id").agg(F.sum("change").alias("kept")).filter("kept > 0")
+    return changes.filter(free).select("event_id").unionByName(keyed.select("event_id"))
 
 
 # ---------------------------------------------------------------------------

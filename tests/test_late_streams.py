@@ -1,7 +1,11 @@
 """Streams keep lines and deliveries that arrive many hours late. All rows are made up."""
 
 import datetime as dt
+import random
 
+from pyspark.sql import functions as F
+
+from logspend.operators.dedupe import ttl_keep
 from logspend.plans.delivery import fan_out_lanes
 from logspend.sources.archive import read_archive
 from logspend.streaming import jobs as S
@@ -38,6 +42,27 @@ def test_late_payloads(spark, scratch):
     assert [tuple(row) for row in counts] == [("hot", 3)]
 
 
+def test_late_events_of_a_busy_key(spark, scratch):
+    # Made-up events: most of one key, spread over half a day, and delivered latest hours first.
+    rng = random.Random(5)
+    events = [(i, rng.choice(["busy"] * 9 + ["rare", None]), NOON + dt.timedelta(seconds=rng.randrange(40_000)))
+              for i in range(3000)]
+    want, last = set(), {}
+    for number, key, at in sorted(events, key=lambda event: (event[2], event[0])):
+        if key is None or key not in last or at - last[key] >= dt.timedelta(seconds=60):
+            want.add(number)
+            last[key] = at
+    columns = "event_id long, ts string, dup_key string"
+    rows = [(number, at.isoformat() + "Z", key) for number, key, at in sorted(events, key=lambda event: event[2])]
+    frame = spark.createDataFrame(rows, columns)
+    assert {row[0] for row in ttl_keep(frame, F.to_timestamp("ts"), 60).collect()} == want
+    folder, out = f"{scratch}/events", f"{scratch}/kept"
+    for part in (rows[2000:] + rows[:500:7], [row for i, row in enumerate(rows[:2000]) if i >= 500 or i % 7]):
+        landed(spark, folder, columns, part)
+        S.await_all(S.start_dedupe_ttl(S.read_stream(spark, folder, S.EVENT_SCHEMA), out, f"{out}-checkpoint"))
+    assert {row[0] for row in S.read_dedupe_ttl(spark, out).collect()} == want
+
+
 def test_reset_keeps_place_and_archive(spark, scratch):
     folder, out = f"{scratch}/payloads", f"{scratch}/meter"
     body = '{"level":"INFO"}'

@@ -75,9 +75,10 @@ def first_in_window(df: DataFrame, eligible: Column | None = None,
     Only rows where ``eligible`` holds compete; chunks count every row.
     Every (node, slot, chunk) holds at most ``max_rows`` rows, so one window
     over (node, slot, chunk, dup_key) has bounded groups, unkeyed lines
-    included, and the lines are classified once.
+    included. Lines that have a ``chunk`` already keep it: cut the windows with
+    ``with_chunks`` before classifying, and counting them costs no classification.
     """
-    chunked = with_chunks(df, seconds, max_rows, bucket_rows)
+    chunked = df if "chunk" in df.columns else with_chunks(df, seconds, max_rows, bucket_rows)
     ok = F.lit(True) if eligible is None else eligible
     keyed = F.col("dup_key").isNotNull()
     group = Window.partitionBy("node", "slot", "chunk", "dup_key")

@@ -19,9 +19,16 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return A.normalize_envelopes(_read(spark, folder))
 
 
-def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Records and skipped (malformed or non-object) lines per envelope file, plus totals."""
-    return A.envelope_counts(_read(spark, folder))
+def read_envelopes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Records and skipped (malformed or non-object) lines per envelope file, plus totals.
+
+    Skipped lines are set aside, unchanged, in ``rejects/`` under ``root``, by default a
+    new folder under the shared folder.
+    """
+    read = _read(spark, folder)
+    (read.filter("status = 'skipped'").select("env_id", "file", "body")
+     .write.mode("errorifexists").parquet(f"{root or run_dir(spark, 'envelopes')}/rejects"))
+    return A.envelope_counts(read)
 
 
 def normalize_envelopes(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from logspend.config import OFFLINE, PIPELINE
 from logspend.functions import json as J
 from logspend.operators.classify import (app_duration, app_path, app_service, app_status,
                                          classify, json_level, klog_level, non_empty)
+from logspend.operators.dedupe import with_chunks
 from logspend.plans.tables import read_table
 
 VERDICT_OUTPUT = ("seq", "recv_ts", "node", "raw", "src", "level", "is_health", "is_debug",
@@ -32,6 +33,11 @@ def verdicts_of(spark: SparkSession, folder: str, profile: str = PIPELINE,
     return classify(lines_of(spark, folder), profile, keep_work=keep_work)
 
 
+def windowed_verdicts_of(spark: SparkSession, folder: str, keep_work: bool = False) -> DataFrame:
+    """Verdicts of lines already cut into the windows of the repeat suppression."""
+    return classify(with_chunks(lines_of(spark, folder)), keep_work=keep_work)
+
+
 def line_source(spark: SparkSession, folder: str) -> DataFrame:
     """Source format of every line: cloudtrail, app, k8s, web or unknown."""
     return verdicts_of(spark, folder).select("seq", "src")

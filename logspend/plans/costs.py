@@ -12,7 +12,7 @@ from logspend.functions.pricing import cold_monthly_cost, hot_cost
 from logspend.operators import cost as C
 from logspend.operators.classify import tier_lane
 from logspend.operators.policy import archive_hour_of, ladder_flags
-from logspend.plans.classification import CLASSIFIED_SQL, verdicts_of
+from logspend.plans.classification import CLASSIFIED_SQL, verdicts_of, windowed_verdicts_of
 from logspend.plans.filtering import LADDER_SQL, TIER_LANE_SQL
 from logspend.plans.tables import default_prices, read_table
 
@@ -21,13 +21,13 @@ SWEEP_THRESHOLDS = (500, 1000, 2000, 5000)
 
 def compare_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, hot and cold volume, reduction and annual cost of every policy over the same lines."""
-    laned = C.policy_lanes(verdicts_of(spark, folder))
+    laned = C.policy_lanes(windowed_verdicts_of(spark, folder))
     return C.compare(C.policy_volumes(laned), default_prices(spark, folder))
 
 
 def lane_conservation(spark: SparkSession, folder: str) -> DataFrame:
     """Per policy, whether every line lands in exactly one of hot, cold or dropped."""
-    laned = C.policy_lanes(verdicts_of(spark, folder))
+    laned = C.policy_lanes(windowed_verdicts_of(spark, folder))
     vol = C.policy_volumes(laned, ("tax", "step1", "step2", "step3", "step4", "tiers"))
     total = F.col("hot_events") + F.col("cold_events") + F.col("dropped_events")
     return vol.select("policy", F.col("raw_events").alias("input_lines"),
@@ -38,7 +38,7 @@ def lane_conservation(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Signal lines removed by filter steps 1-3, per step and level (slow for other levels)."""
-    flags = ladder_flags(verdicts_of(spark, folder)).filter(F.col("signal"))
+    flags = ladder_flags(windowed_verdicts_of(spark, folder)).filter(F.col("signal"))
     lost_at = (F.when(~F.col("step1"), 1).when(~F.col("step2"), 2).when(~F.col("step3"), 3))
     kind = F.when(F.col("level").isin("error", "warn"), F.col("level")).otherwise(F.lit("slow"))
     return (flags.select(lost_at.alias("step"), kind.alias("level"), "raw_bytes")
@@ -66,7 +66,7 @@ def node_tier_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_hot_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Hot cost per application service before and after filter step 4."""
-    flags = ladder_flags(verdicts_of(spark, folder, keep_work=True)).filter(F.col("src") == "app")
+    flags = ladder_flags(windowed_verdicts_of(spark, folder, keep_work=True)).filter(F.col("src") == "app")
     b = F.col("raw_bytes")
     agg = flags.groupBy("service").agg(
         F.count(F.lit(1)).cast("bigint").alias("raw_events"),
@@ -89,7 +89,7 @@ def service_hour_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_savings(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and bytes the 10 s repeat suppression removes after probes and debug, per node."""
-    flags = ladder_flags(verdicts_of(spark, folder))
+    flags = ladder_flags(windowed_verdicts_of(spark, folder))
     removed = flags.filter(F.col("step2") & ~F.col("step3"))
     return removed.groupBy("node").agg(
         F.count(F.lit(1)).cast("bigint").alias("removed_lines"),

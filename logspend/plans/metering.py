@@ -23,8 +23,20 @@ def _meter(spark: SparkSession, folder: str) -> DataFrame:
     return M.lane_meter(read_table(spark, folder, "payloads"))
 
 
-def split_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Individual events of every accepted delivery, numbered from 0 within it."""
+def _count_rejected(spark: SparkSession, folder: str, path: str) -> None:
+    """Write how many deliveries were refused, for a blank body or an unknown lane."""
+    judged = M.payload_sizes(M.judge_payloads(read_table(spark, folder, "payloads"))).select("payload_id", "accepted")
+    (judged.dropDuplicates(["payload_id"]).agg(F.count_if(~F.col("accepted")).alias("rejected"))
+     .write.mode("errorifexists").json(path))
+
+
+def split_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Individual events of every accepted delivery, numbered from 0 within it.
+
+    The number of refused deliveries goes to ``rejected/`` under ``root``, by default a
+    new folder under the shared folder.
+    """
+    _count_rejected(spark, folder, f"{root or run_dir(spark, 'split')}/rejected")
     return _events(spark, folder).select("payload_id", "lane", "pos", "event")
 
 
@@ -70,8 +82,7 @@ def meter_ingest(spark: SparkSession, folder: str, root: str | None = None) -> D
     events = M.split_payloads(accepted)
     AR.write_archive(M.cold_event_hours(events), f"{root}/archive")
     M.hot_levels(events).write.mode("errorifexists").json(f"{root}/hot_levels")
-    accepted.agg(F.count(F.when(~F.col("accepted"), 1)).alias("rejected")) \
-        .write.mode("errorifexists").json(f"{root}/rejected")
+    _count_rejected(spark, folder, f"{root}/rejected")
     return M.metered_costs(_meter(spark, folder), default_prices(spark, folder))
 
 

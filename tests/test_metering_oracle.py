@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logspend.operators import metering as M
 from logspend.plans import metering as ME
+from logspend.plans.audit import read_envelopes
 from tests.conftest import data_dir
 from tests.helpers import assert_same, duck
 
@@ -51,3 +52,16 @@ def test_bodies_and_levels(spark):
     assert meter["hot"]["payloads"] == 3 and meter["hot"]["events"] == 6
     assert meter["raw"]["payloads"] == 1 and meter["cold"]["events"] == 0
     assert accepted.filter(~F.col("accepted")).count() == 2
+
+
+def test_rejects_are_written(spark, scratch):
+    # Made-up deliveries and envelope lines; the third delivery repeats the second.
+    rows = [(1, "hot", "x"), (2, "warm", "x"), (2, "warm", "x"), (3, "hot", " "), (4, None, "x")]
+    spark.createDataFrame(rows, "payload_id long, lane string, body string").withColumn("received_at", F.current_timestamp()) \
+        .write.parquet(f"{scratch}/payloads.parquet")
+    spark.createDataFrame([(1, "a", "{}"), (2, "a", "[1]"), (3, "a", " "), (4, "b", '{"x')], "env_id long, file string, body string") \
+        .write.parquet(f"{scratch}/envelope_lines.parquet")
+    assert ME.split_payloads(spark, scratch, f"{scratch}/split").count() == 1
+    assert spark.read.json(f"{scratch}/split/rejected").first()["rejected"] == 3
+    assert read_envelopes(spark, scratch, f"{scratch}/read").filter("file is null").first()["skipped"] == 2
+    assert {row["env_id"] for row in spark.read.parquet(f"{scratch}/read/rejects").collect()} == {2, 4}

@@ -17,6 +17,9 @@ ACCESS = r'^\S+ \S+ \S+ \[[^\]]+\] "\S+ \S+[^"]*" \d{3} \S+'
 # Groups: 1 ip, 2 method, 3 path, 4 status, 5 the optional quoted pair, 6 user agent.
 ACCESS_FIELDS = r'^(\S+) \S+ \S+ \[[^\]]+\] "(\S+) (\S+)[^"]*" (\d{3}) \S+( "[^"]*" "([^"]*)")?'
 
+# Time of an access line, whatever its request holds, as in 10/Oct/2000:13:55:36 -0700.
+ACCESS_TIME = r'^\S+ \S+ \S+ \[([^\]]+)\] "[^"]*" \d{3} \S+'
+
 # Older rule set: any quoted request, even "-". Groups: 1 ip, 2 request,
 # 3 status, 4 the optional quoted pair, 5 user agent.
 ACCESS_LOOSE = r'^\S+ \S+ \S+ \[[^\]]+\] "[^"]*" \d{3} \S+'

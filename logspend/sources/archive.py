@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logspend.functions import grammar as G
+from logspend.functions import json as J
 from logspend.functions.timeparse import iso_timestamp
 
 # Bare layout: exactly five parts, YYYY/MM/DD/HH/name.
@@ -92,6 +94,19 @@ def select_listed(lines: DataFrame, start: Column, end: Column) -> DataFrame:
     return lines.filter(chosen)
 
 
+def written_hour(raw: Column) -> Column:
+    """UTC hour of the time a stored line carries, or null.
+
+    That is the ``ts``, else the ``eventTime`` of a JSON object, the leading time of a
+    container line, or the bracketed time of an access line.
+    """
+    obj = J.single_value(raw, J.parse_listed(raw))
+    container = F.when(raw.rlike(G.CRI_LINE), F.regexp_extract(raw, G.CRI_PARTS, 1))
+    access = F.when(raw.rlike(G.ACCESS_TIME), F.regexp_extract(raw, G.ACCESS_TIME, 1))
+    times = [iso_timestamp(text) for text in (J.string_field(obj, "ts"), J.string_field(obj, "eventTime"), container)]
+    return F.date_trunc("hour", F.coalesce(*times, F.try_to_timestamp(access, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))))
+
+
 def not_blank(raw: Column) -> Column:
     return ~raw.rlike(r"^\s*$")
 

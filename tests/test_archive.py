@@ -122,3 +122,27 @@ def test_requests_batch_on_made_up_archive(spark, scratch):
     assert got[4] == (True, 1, size[5], 1)
     assert got[5] == (False, None, None, None)
     assert got[6] == (False, None, None, None)
+
+
+def test_refile_moves_dated_lines_of_stray_files(spark, scratch):
+    # Made-up archive lines; the last one lies in the hour layout already.
+    raws = ['{"ts":"2026-06-10T13:10:00+02:00"}', '{"ts":"soon","eventTime":"2026-06-10T09:59:59Z"}',
+            "2026-06-10T12:00:00.123456789Z stdout F hello", '10.1.1.1 - - [10/Jun/2026:12:30:00 -0100] "-" 400 0',
+            "no time", "no time", "", '{"ts":5}', '{"ts":"2026-06-10T01:00:00Z"}']
+    hours = [11, 9, 12, 13, None, None, None, None]
+    rows = [(i, "old.jsonl.gz" if i < 8 else "2026/06/10/12/a.jsonl.gz", i, raw) for i, raw in enumerate(raws)]
+    spark.createDataFrame([*rows, (99, "notes.txt", 1, "x")], "line_id long, path string, line_no long, raw string") \
+        .write.parquet(f"{scratch}/archive_lines.parquet")
+    for times in (1, 2):
+        got = AP.refile_archive(spark, scratch, f"{scratch}/archive").orderBy("line_id").collect()
+        assert [row["hour"] and row["hour"].hour for row in got] == hours
+        assert [row["raw"] for row in got] == raws[:8]
+        assert AR.read_archive(spark, f"{scratch}/archive").filter("path like '2026/06/10/%'").count() == 4 * times
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refile_takes_every_line_of_stray_files(spark, scale):
+    folder = data_dir(scale)
+    stray = duck(folder).execute(r"SELECT count(*) FROM archive_lines WHERE path LIKE '%.jsonl.gz' "
+                                 r"AND NOT regexp_matches(path, '^\d+/\d+/\d+/\d+/[^/]+$')").fetchone()[0]
+    assert AP.refile_archive(spark, folder).count() >= stray

@@ -73,18 +73,19 @@ def first_in_window(df: DataFrame, eligible: Column | None = None,
     """Add ``dedupe_keep``: dup_key is null, or lowest seq of its node, slot, chunk and dup_key.
 
     Only rows where ``eligible`` holds compete; chunks count every row.
-    Every (node, slot, chunk) holds at most ``max_rows`` rows, so one window
-    over (node, slot, chunk, dup_key) has bounded groups, unkeyed lines
-    included. Lines that have a ``chunk`` already keep it: cut the windows with
+    Rows without a key, and those that do not compete, are not shuffled. The
+    groups of the others are bounded, since a chunk holds at most ``max_rows`` rows.
+    The input is read twice, so save it first where it is costly to compute.
+    Lines that have a ``chunk`` already keep it: cut the windows with
     ``with_chunks`` before classifying, and counting them costs no classification.
     """
     chunked = df if "chunk" in df.columns else with_chunks(df, seconds, max_rows, bucket_rows)
     ok = F.lit(True) if eligible is None else eligible
     keyed = F.col("dup_key").isNotNull()
-    group = Window.partitionBy("node", "slot", "chunk", "dup_key")
-    first = F.min(F.when(ok & keyed, F.col("seq"))).over(group)
-    keep = ~keyed | F.coalesce(ok & (F.col("seq") == first), F.lit(False))
-    return chunked.withColumn("dedupe_keep", keep)
+    competes = keyed & F.coalesce(ok, F.lit(False))
+    first = F.min("seq").over(Window.partitionBy("node", "slot", "chunk", "dup_key"))
+    return (chunked.filter(competes).withColumn("dedupe_keep", F.coalesce(F.col("seq") == first, F.lit(False)))
+            .unionByName(chunked.filter(~competes).withColumn("dedupe_keep", ~keyed)))
 
 
 def dedupe_window(verdicts: DataFrame, seconds: int = DEDUPE_SECONDS,
@@ -97,13 +98,13 @@ def sample_pool(verdicts: DataFrame) -> DataFrame:
     """Lines sampling draws from: not health, debug or signal; first per dup_key overall.
 
     The first row of each key comes from a grouped minimum, which combines
-    map-side, so a key holding a third of all rows costs no hot task.
+    map-side, so a key holding a third of all rows costs no hot task. Each row
+    without a key is a group of its own, so that one pass serves both.
     """
-    cand = verdicts.filter(~F.col("is_health") & ~F.col("is_debug") & ~F.col("signal"))
-    keyed = cand.filter(F.col("dup_key").isNotNull()).groupBy("dup_key") \
-        .agg(F.min("seq").alias("seq"))
-    unkeyed = cand.filter(F.col("dup_key").isNull()).select("seq", "dup_key")
-    return keyed.select("seq", "dup_key").unionByName(unkeyed)
+    cand = verdicts.filter(~F.col("is_health") & ~F.col("is_debug") & ~F.col("signal")).select("seq", "dup_key")
+    own = F.when(F.col("dup_key").isNull(), F.col("_row"))
+    return (cand.withColumn("_row", F.monotonically_increasing_id()).withColumn("_own", own)
+            .groupBy("dup_key", "_own").agg(F.min("seq").alias("seq")).select("seq", "dup_key"))
 
 
 # ---------------------------------------------------------------------------

@@ -1,16 +1,15 @@
 """Which structured events will anyone query? A model learned from the ``ever_queried`` label.
 
 Events with a label are split by a hash of their id into a training part
-and a held-out part; a logistic regression over one-hot event fields is
+and a held-out part; a logistic regression over hashed event fields is
 fitted with Spark ML (distributed tree aggregation), then every event gets a
-score. Events scored below the threshold are candidates for the cold lane.
+score. Hashing needs no list of the values, however many paths there are. Events scored below the threshold are candidates for the cold lane.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 CATEGORICAL = ("level", "kind", "service", "site", "compliance", "target_root", "has_key", "duration_band")
 HELD_OUT_BUCKETS = 5  # one in five labelled events is held out
 COLD_BELOW = 0.5
+HASHED_FEATURES = 1 << 14
 
 
 def split_of(event_id: Column) -> Column:
@@ -48,13 +48,9 @@ def fit_and_score(events: DataFrame, threshold: float = COLD_BELOW) -> DataFrame
     df = features(events)
     df = df.withColumn("split", F.when(F.col("label_bool").isNull(), "unlabelled").otherwise(F.col("split"))) \
         .withColumn("label", F.col("label_bool").cast("double"))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
-                            outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL], outputCol="features")
+    df = FeatureHasher(inputCols=CATEGORICAL, outputCol="features", numFeatures=HASHED_FEATURES).transform(df)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(df.filter(F.col("split") == "train"))
-    scored = fitted.transform(df)
+    scored = model.fit(df.filter(F.col("split") == "train")).transform(df)
     score = vector_to_array(F.col("probability"))[1]
     return scored.select("event_id", "split", F.col("label_bool").alias("label"), score.alias("score"),
                          (score >= threshold).alias("predicted"),

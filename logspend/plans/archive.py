@@ -23,6 +23,8 @@ DEFAULT_END = "2026-06-11T00:00:00Z"
 # real hour: every request lists it, since every range selects those files.
 UNKNOWN_LAYOUT_HOUR = -(1 << 62)
 HOUR_MICROS = 3_600_000_000
+# Parts in which the lines of one hour meet the patterns asked of it.
+HOUR_BUCKETS = 16
 
 
 def scan_archive_range(spark: SparkSession, folder: str, start: str = DEFAULT_START,
@@ -64,8 +66,9 @@ def rehydrate_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
     overlaps, clamped to the hours the archive holds, and meets the archived
     lines by an equi-join on the hour; files in an unknown layout carry one
     fixed key that every request lists, since every range selects them.
-    Files are counted from a per-file aggregate, so only requests with a
-    pattern join against single lines, where the pattern comes from a column.
+    Files are counted from a per-file aggregate. Single lines meet only the
+    distinct patterns asked of their hour, in buckets, so that no hour and not
+    the unknown layout becomes one task; requests then share the counts.
     """
     req = read_table(spark, folder, "rehydrate_requests")
     checked = req.select(
@@ -101,10 +104,16 @@ def rehydrate_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("_l"), F.sum(F.octet_length("raw")).alias("_b")))
     plain_hits = join_small(plain, req_hours.filter(F.col("grep").isNull()).select("request_id", "hour_key"),
                             "hour_key").groupBy("request_id").agg(F.sum("_l").alias("_l"), F.sum("_b").alias("_b"))
-    grep_hits = (join_small(keyed.filter(blank_free), req_hours.filter(F.col("grep").isNotNull()), "hour_key")
-                 .filter(F.regexp_like(F.col("raw"), F.col("grep")))
-                 .groupBy("request_id").agg(F.count(F.lit(1)).alias("_l"),
-                                            F.sum(F.octet_length("raw")).alias("_b")))
+    asked = req_hours.filter(F.col("grep").isNotNull())
+    patterns = asked.select("hour_key", "grep").distinct() \
+        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(HOUR_BUCKETS - 1))))
+    bucketed = keyed.filter(blank_free).select(
+        "hour_key", "raw", F.pmod(F.hash("path", "raw"), F.lit(HOUR_BUCKETS)).alias("bucket"))
+    matched = (join_small(bucketed, patterns, ["hour_key", "bucket"])
+               .filter(F.regexp_like(F.col("raw"), F.col("grep")))
+               .groupBy("hour_key", "grep").agg(F.count(F.lit(1)).alias("_l"), F.sum(F.octet_length("raw")).alias("_b")))
+    grep_hits = (asked.join(matched, ["hour_key", "grep"])
+                 .groupBy("request_id").agg(F.sum("_l").alias("_l"), F.sum("_b").alias("_b")))
     hits = plain_hits.unionByName(grep_hits)
 
     out = checked.join(files, "request_id", "left").join(hits, "request_id", "left")
@@ -163,8 +172,9 @@ def archive_cold_lines(spark: SparkSession, folder: str, root: str | None = None
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the cold lines into an empty archive, rehydrate every hour, compare as multisets."""
-    root = f"{run_dir(spark, 'round-trip')}/cold"
-    cold = _cold_lines(spark, folder)
+    work = run_dir(spark, "round-trip")
+    root = f"{work}/cold"
+    cold = saved(_cold_lines(spark, folder), f"{work}/lines")
     AR.write_archive(cold, root)
     back = AR.read_archive(spark, root).filter(AR.not_blank(F.col("raw")))
     want = cold.filter(AR.not_blank(F.col("raw"))).groupBy("raw").agg(F.count(F.lit(1)).alias("n_cold"))

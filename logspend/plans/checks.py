@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logspend.operators import checks as K
 from logspend.plans.archive import archive_round_trip
-from logspend.plans.classification import lines_of, verdicts_of
+from logspend.plans.classification import lines_of, windowed_verdicts_of
 from logspend.plans.tables import read_table
 from logspend.sources.archive import ARCHIVE_SUFFIX, bare_path_hour
 
@@ -22,7 +22,7 @@ def policy_checks(spark: SparkSession, folder: str) -> DataFrame:
     # One scalar subquery carries both counts, so the archive is read back once.
     both = trip.select(F.struct("cold_lines", "rehydrated_lines")).scalar()
     counts = (both["cold_lines"], both["rehydrated_lines"])
-    checks = K.policy_checks(verdicts_of(spark, folder, keep_work=True), counts)
+    checks = K.policy_checks(windowed_verdicts_of(spark, folder), counts)
     listed = read_table(spark, folder, "archive_lines")
     in_hours = F.col("path").endswith(ARCHIVE_SUFFIX) & bare_path_hour(F.col("path")).isNotNull()
     layout = listed.agg(F.count(F.lit(1)).cast("double").alias("expected"),

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.config import OFFLINE, PIPELINE
+from logspend.config import OFFLINE, PIPELINE, run_dir
 from logspend.functions import json as J
-from logspend.operators.classify import (app_duration, app_path, app_service, app_status,
+from logspend.operators.classify import (VERDICT_COLUMNS, app_duration, app_path, app_service, app_status,
                                          classify, json_level, klog_level, non_empty)
 from logspend.operators.dedupe import with_chunks
 from logspend.plans.tables import read_table
+from logspend.sources.lanes import saved
 
 VERDICT_OUTPUT = ("seq", "recv_ts", "node", "raw", "src", "level", "is_health", "is_debug",
                   "slow", "retain", "signal", "is_static", "dup_key", "queried_class",
@@ -33,9 +34,14 @@ def verdicts_of(spark: SparkSession, folder: str, profile: str = PIPELINE,
     return classify(lines_of(spark, folder), profile, keep_work=keep_work)
 
 
-def windowed_verdicts_of(spark: SparkSession, folder: str, keep_work: bool = False) -> DataFrame:
-    """Verdicts of lines already cut into the windows of the repeat suppression."""
-    return classify(with_chunks(lines_of(spark, folder)), keep_work=keep_work)
+def windowed_verdicts_of(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """Verdicts, and ``more`` columns, of lines already cut into the windows of the repeat suppression.
+
+    The suppression reads lines with and without a key apart, so they are classified once and saved.
+    """
+    verdicts = classify(with_chunks(lines_of(spark, folder)), keep_work=True)
+    return saved(verdicts.select("seq", "node", "slot", "chunk", *VERDICT_COLUMNS, *more),
+                 f"{run_dir(spark, 'verdicts')}/lines")
 
 
 def line_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ def node_tier_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_hot_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Hot cost per application service before and after filter step 4."""
-    flags = ladder_flags(windowed_verdicts_of(spark, folder, keep_work=True)).filter(F.col("src") == "app")
+    flags = ladder_flags(windowed_verdicts_of(spark, folder, "service")).filter(F.col("src") == "app")
     b = F.col("raw_bytes")
     agg = flags.groupBy("service").agg(
         F.count(F.lit(1)).cast("bigint").alias("raw_events"),

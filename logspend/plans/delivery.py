@@ -38,9 +38,10 @@ def fan_out_lanes(spark: SparkSession, folder: str, lanes=("raw", "policy")) ->
 
 def deliver_lanes(spark: SparkSession, folder: str) -> DataFrame:
     """The tiers policy's hot and cold lines written to one text folder per lane, read back."""
-    root = f"{run_dir(spark, 'deliver')}/lanes"
+    work = run_dir(spark, "deliver")
+    root = f"{work}/lanes"
     laned = verdicts_of(spark, folder).withColumn("lane", tier_lane()).filter(F.col("lane") != "dropped")
-    L.write_lanes(laned.select("lane", "raw"), root)
+    L.write_lanes(L.saved(laned.select("lane", "raw"), f"{work}/decisions"), root)
     return L.read_lanes(spark, root).groupBy("lane", "raw").agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
 

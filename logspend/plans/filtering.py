@@ -28,7 +28,7 @@ def drop_debug(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_window(spark: SparkSession, folder: str) -> DataFrame:
     """Filter step 3 alone: first line per signature per node per 10 s window of at most 5,000 lines."""
-    return D.dedupe_window(windowed_verdicts_of(spark, folder)).select("seq", "node", "slot", "raw")
+    return D.dedupe_window(windowed_verdicts_of(spark, folder, "raw")).select("seq", "node", "slot", "raw")
 
 
 def sample_routine(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def filter_ladder(spark: SparkSession, folder: str, root: str | None = None) ->
     holds the text that step N ships, and ``meter/`` the lines and bytes of the raw and hot lane per step.
     """
     root = root or run_dir(spark, "ladder")
-    ladder = saved(P.filter_ladder(windowed_verdicts_of(spark, folder)), f"{root}/decisions")
+    ladder = saved(P.filter_ladder(windowed_verdicts_of(spark, folder, "raw")), f"{root}/decisions")
     deliver(ladder, f"{root}/hot", "step")
     intake = lines_of(spark, folder).select(F.lit(0).alias("step"), F.lit("raw").alias("lane"), "raw")
     lane_volumes(intake.unionByName(ladder.select("step", "lane", "raw")), "step").write.json(f"{root}/meter")

@@ -9,6 +9,7 @@ from logspend.config import Prices, prepare_session
 
 TABLES = ("log_lines", "payloads", "tagged_events", "envelope_lines", "archive_lines",
           "price_presets", "rehydrate_requests")
+SMALL_SPLITS = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,14 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a read over all cores when its files give fewer splits than cores.
+    """Spread a table of few splits over more cores.
 
-    Large inputs come in many splits and pass unchanged; a small table in one
-    unsplittable file would otherwise be parsed by a single task.
+    A small table in one unsplittable file would otherwise be parsed by a single
+    task. Tables of more than SMALL_SPLITS splits, a few GB, are never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SPLITS):
+        return df.repartition(min(cores, SMALL_SPLITS))
     return df
 
 

@@ -26,7 +26,7 @@ def write_lanes(laned: DataFrame, root: str) -> None:
     """Deliver (lane, raw) rows as text, one folder per lane; any lane but raw, hot or cold fails.
 
     The lanes are checked before anything is written, so a bad lane leaves
-    no partial delivery.
+    no partial delivery. This reads the lanes twice: save them first where they are costly to compute.
     """
     bad = laned.filter(~F.coalesce(F.col("lane").isin(*LANES), F.lit(False))).select("lane").limit(1).collect()
     if bad:

@@ -7,6 +7,9 @@ The same column expressions as the batch jobs decide every row.
 Sinks are Spark file sinks (exactly once through their metadata logs) or
 ``foreachBatch`` writers that overwrite one folder per batch id, so a batch
 replayed after a failure replaces its own output instead of adding copies.
+
+By default a job stops when it has taken all input there is. With a ``trigger``
+such as ``{"processingTime": "10 seconds"}`` it keeps running.
 """
 
 from __future__ import annotations
@@ -36,64 +39,66 @@ EVENT_SCHEMA = ("event_id bigint, ts string, site string, service string, level
                 "message string, http_target string, dup_key string, compliance string, "
                 "duration_ms bigint, ever_queried boolean")
 PAYLOAD_SCHEMA = "payload_id bigint, lane string, received_at timestamp, body string"
+# Take all input there is, then stop.
+ALL_THERE_IS = {"availableNow": True}
 
 
-def read_stream(spark: SparkSession, landing: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of Parquet files dropped into a landing folder, oldest first."""
+def read_stream(spark: SparkSession, landing: str, schema: str, files_per_trigger: int = 1000) -> DataFrame:
+    """A stream of Parquet files dropped into a landing folder, oldest first, so many at a time."""
     prepare_session(spark)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(landing))
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", partition_by=(),
-               **options):
+def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
+               partition_by=(), **options):
     w = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
     for k, v in options.items():
         w = w.option(k, v)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.trigger(availableNow=True).start()
+    return w.trigger(**trigger).start()
 
 
 # ---------------------------------------------------------------------------
 # Intake, tiers, audit export, archive.
 
-def start_intake(lines: DataFrame, table: str, checkpoint: str):
+def start_intake(lines: DataFrame, table: str, checkpoint: str, trigger: dict = ALL_THERE_IS):
     """Append every non-empty line, verbatim, with its size, to a line table."""
     out = non_empty(lines).select("seq", "recv_ts", "node", "raw",
                                   F.octet_length("raw").cast("bigint").alias("raw_bytes"))
-    return [_file_sink(out, table, checkpoint)]
+    return [_file_sink(out, table, checkpoint, trigger)]
 
 
 def read_intake(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def _archive_sink(df: DataFrame, root: str, checkpoint: str):
+def _archive_sink(df: DataFrame, root: str, checkpoint: str, trigger: dict):
     """Append (hour, raw) rows to the archive; a batch replayed after a failure is completed, not repeated."""
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     return (df.select("hour", "raw").writeStream
             .foreachBatch(lambda batch, number: write_archive(batch, root, f"{stream}-{number}"))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def start_tiers(lines: DataFrame, out: str, checkpoint: str):
+def start_tiers(lines: DataFrame, out: str, checkpoint: str, trigger: dict = ALL_THERE_IS):
     """Route arriving lines: every decision to ``out/lanes``, cold lines to the archive ``out/archive``."""
     v = classify(non_empty(lines), keep_work=True).withColumn("lane", tier_lane())
     decided = v.select("seq", "lane", "raw")
     cold = archive_hour_of(v.filter(F.col("lane") == "cold"))
-    return [_file_sink(decided, f"{out}/lanes", f"{checkpoint}/lanes", partition_by=("lane",)),
-            _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive")]
+    return [_file_sink(decided, f"{out}/lanes", f"{checkpoint}/lanes", trigger, partition_by=("lane",)),
+            _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive", trigger)]
 
 
 def read_tiers(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/lanes").select("seq", F.col("lane").cast("string"), "raw")
 
 
-def start_archive(lines: DataFrame, root: str, checkpoint: str):
+def start_archive(lines: DataFrame, root: str, checkpoint: str, trigger: dict = ALL_THERE_IS):
     """Append cold lines to their hour folders as they arrive; no watermark, so late lines are kept."""
     v = classify(non_empty(lines), keep_work=True).withColumn("lane", tier_lane())
-    return [_archive_sink(archive_hour_of(v.filter(F.col("lane") == "cold")), root, checkpoint)]
+    return [_archive_sink(archive_hour_of(v.filter(F.col("lane") == "cold")), root, checkpoint, trigger)]
 
 
 def read_archived(spark: SparkSession, root: str) -> DataFrame:
@@ -101,14 +106,14 @@ def read_archived(spark: SparkSession, root: str) -> DataFrame:
     return back.groupBy("hour", "raw").agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
 
-def start_audit_export(lines: DataFrame, out: str, checkpoint: str):
+def start_audit_export(lines: DataFrame, out: str, checkpoint: str, trigger: dict = ALL_THERE_IS):
     """Ship every line hot and write its envelope, as lines arrive."""
     ok = non_empty(lines)
     env = E.envelopes(classify(ok, keep_work=True))
     hot = ok.select("seq", F.lit("hot").alias("lane"), "raw")
-    return [_file_sink(env, f"{out}/envelopes", f"{checkpoint}/envelopes", fmt="json",
+    return [_file_sink(env, f"{out}/envelopes", f"{checkpoint}/envelopes", trigger, fmt="json",
                        ignoreNullFields="false"),
-            _file_sink(hot, f"{out}/hot", f"{checkpoint}/hot")]
+            _file_sink(hot, f"{out}/hot", f"{checkpoint}/hot", trigger)]
 
 
 def read_audit_export(spark: SparkSession, out: str) -> DataFrame:
@@ -118,7 +123,8 @@ def read_audit_export(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Ten-second repeat suppression, without a row cap.
 
-def start_dedupe_window(lines: DataFrame, out: str, checkpoint: str, seconds: int = DEDUPE_SECONDS):
+def start_dedupe_window(lines: DataFrame, out: str, checkpoint: str, seconds: int = DEDUPE_SECONDS,
+                        trigger: dict = ALL_THERE_IS):
     """Keep one line per (node, slot, dup_key) and every unkeyed line.
 
     There is no watermark, since it would drop the lines of a node that
@@ -131,7 +137,7 @@ def start_dedupe_window(lines: DataFrame, out: str, checkpoint: str, seconds: in
         .dropDuplicates(["node", "slot_ts", "dup_key"])
     unkeyed = v.filter(F.col("dup_key").isNull())
     kept = keyed.unionByName(unkeyed).select("seq", "node", "slot", "dup_key")
-    return [_file_sink(kept, out, checkpoint)]
+    return [_file_sink(kept, out, checkpoint, trigger)]
 
 
 def read_dedupe_window(spark: SparkSession, out: str) -> DataFrame:
@@ -170,7 +176,7 @@ def _window_walk(max_rows: int, pct: int):
 
 
 def start_filter(lines: DataFrame, out: str, checkpoint: str, pct: int = SAMPLE_PCT,
-                 seed: int = SAMPLE_SEED, max_rows: int = DEDUPE_MAX_ROWS):
+                 seed: int = SAMPLE_SEED, max_rows: int = DEDUPE_MAX_ROWS, trigger: dict = ALL_THERE_IS):
     """Steps 1-4 on arriving lines; survivors shipped hot.
 
     The state per (node, slot) is the number of lines seen and the
@@ -185,7 +191,7 @@ def start_filter(lines: DataFrame, out: str, checkpoint: str, pct: int = SAMPLE_
                     "roll")
     survivors = cols.groupBy("node", "slot").applyInPandasWithState(
         _window_walk(max_rows, pct), _FILTER_OUT, _FILTER_STATE, "append", GroupStateTimeout.NoTimeout)
-    return [_file_sink(survivors, out, checkpoint)]
+    return [_file_sink(survivors, out, checkpoint, trigger)]
 
 
 def read_filter(spark: SparkSession, out: str) -> DataFrame:
@@ -204,7 +210,8 @@ def _by_hour(df: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("hour").parquet(path))
 
 
-def start_dedupe_ttl(events: DataFrame, out: str, checkpoint: str, ttl_seconds: int = TTL_SECONDS):
+def start_dedupe_ttl(events: DataFrame, out: str, checkpoint: str, ttl_seconds: int = TTL_SECONDS,
+                     trigger: dict = ALL_THERE_IS):
     """Suppress repeats of a key for the TTL after each kept event, independent of batch boundaries.
 
     Events may arrive in any order and however late. Every batch takes up each of its
@@ -244,7 +251,7 @@ def start_dedupe_ttl(events: DataFrame, out: str, checkpoint: str, ttl_seconds:
 
     timed = events.select("event_id", "dup_key", iso_timestamp(F.col("ts")).alias("at"))
     return [timed.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start()]
+            .trigger(**trigger).start()]
 
 
 def read_dedupe_ttl(spark: SparkSession, out: str) -> DataFrame:
@@ -258,7 +265,7 @@ def read_dedupe_ttl(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The meter on a stream of deliveries.
 
-def start_meter(payloads: DataFrame, out: str, checkpoint: str):
+def start_meter(payloads: DataFrame, out: str, checkpoint: str, trigger: dict = ALL_THERE_IS):
     """Running per-lane counts of accepted deliveries, and cold events appended to ``out/archive``.
 
     A redelivery (same id and receive time) is dropped whenever it comes, and a
@@ -277,9 +284,9 @@ def start_meter(payloads: DataFrame, out: str, checkpoint: str):
     spark.createDataFrame([], "last_batch bigint").write.mode("append").parquet(f"{out}/resets")
     judged = M.judge_payloads(payloads)
     counts = (M.payload_sizes(judged).dropDuplicates(once).writeStream.foreachBatch(write_counts)
-              .option("checkpointLocation", f"{checkpoint}/counts").trigger(availableNow=True).start())
+              .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
     cold = M.cold_event_hours(M.split_payloads(judged.filter("lane = 'cold'").dropDuplicates(once)))
-    return [counts, _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive")]
+    return [counts, _archive_sink(cold, f"{out}/archive", f"{checkpoint}/archive", trigger)]
 
 
 def _counts(spark: SparkSession, out: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_late_lines(spark, scratch):
     folder = landed(spark, f"{scratch}/lines", S.LINE_SCHEMA, on_time, on_time[:0] + [(5, NOON, "n1", "a", ERROR)], behind)
     for start, read, seqs in ((S.start_filter, S.read_filter, {0, 1, 2, 5, 10}), (S.start_dedupe_window, None, {0, 1, 2, 5, 10})):
         out = f"{scratch}/{start.__name__}"
-        S.await_all(start(S.read_stream(spark, folder, S.LINE_SCHEMA), out, f"{out}-checkpoint"))
+        S.await_all(start(S.read_stream(spark, folder, S.LINE_SCHEMA, 1), out, f"{out}-checkpoint"))
         kept = {row["seq"] for row in (read or (lambda s, p: s.read.parquet(p)))(spark, out).collect()}
         assert kept - {11, 12} == seqs and len(kept & {11, 12}) == 1
 
@@ -37,7 +37,7 @@ def test_late_payloads(spark, scratch):
     body = '{"level":"INFO"}'
     rows = [(1, "hot", NOON, body)], [(2, "hot", NOON, body)], [(3, "hot", NOON - dt.timedelta(hours=9), body), (1, "hot", NOON, body)]
     folder = landed(spark, f"{scratch}/payloads", S.PAYLOAD_SCHEMA, *rows)
-    S.await_all(S.start_meter(S.read_stream(spark, folder, S.PAYLOAD_SCHEMA), f"{scratch}/meter", f"{scratch}/meter-checkpoint"))
+    S.await_all(S.start_meter(S.read_stream(spark, folder, S.PAYLOAD_SCHEMA, 1), f"{scratch}/meter", f"{scratch}/meter-checkpoint"))
     counts = spark.read.parquet(f"{scratch}/meter/counts").groupBy("lane").sum("payloads").collect()
     assert [tuple(row) for row in counts] == [("hot", 3)]
 
@@ -59,7 +59,7 @@ def test_late_events_of_a_busy_key(spark, scratch):
     folder, out = f"{scratch}/events", f"{scratch}/kept"
     for part in (rows[2000:] + rows[:500:7], [row for i, row in enumerate(rows[:2000]) if i >= 500 or i % 7]):
         landed(spark, folder, columns, part)
-        S.await_all(S.start_dedupe_ttl(S.read_stream(spark, folder, S.EVENT_SCHEMA), out, f"{out}-checkpoint"))
+        S.await_all(S.start_dedupe_ttl(S.read_stream(spark, folder, S.EVENT_SCHEMA, 1), out, f"{out}-checkpoint"))
     assert {row[0] for row in S.read_dedupe_ttl(spark, out).collect()} == want
 
 
@@ -68,7 +68,7 @@ def test_reset_keeps_place_and_archive(spark, scratch):
     body = '{"level":"INFO"}'
     for number, resets in ((1, True), (2, False)):
         landed(spark, folder, S.PAYLOAD_SCHEMA, [(number, "cold", NOON, body), (number + 10, "warm", NOON, body)])
-        S.await_all(S.start_meter(S.read_stream(spark, folder, S.PAYLOAD_SCHEMA), out, f"{out}-checkpoint"))
+        S.await_all(S.start_meter(S.read_stream(spark, folder, S.PAYLOAD_SCHEMA, 1), out, f"{out}-checkpoint"))
         meter = {row["lane"]: row["payloads"] for row in S.read_meter(spark, out).collect()}
         assert meter == {"raw": 0, "hot": 0, "cold": 1}
         if resets:

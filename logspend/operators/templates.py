@@ -10,8 +10,9 @@ masked, and the words are grouped:
 2. Refine, repeatedly: a group is split on wildcard positions that take only
    a few values, and positions are measured again inside the new groups.
 
-Per-position variability is a grouped distinct count, which combines
-map-side; it is joined back through a size-checked broadcast, so a family
+Per-position variability is a distinct-count sketch, which is exact for the few
+values that matter here. Sketches combine map-side, so words are not shuffled;
+they are joined back through a size-checked broadcast, so a family
 holding a third of all lines costs no hot task.
 """
 
@@ -28,6 +29,8 @@ WILDCARD = "<*>"
 # A wildcard position with at most this many values splits its group when refining.
 SPLIT_VALUES = 4
 REFINE_ROUNDS = 2
+# 2^8 registers: a sketch of at most 256 bytes that lists its values while there are up to seven.
+SKETCH_BITS = 8
 
 # Variable tokens, masked before grouping: times, IPs, hex ids, numbers, quoted text.
 _MASKS = (
@@ -54,9 +57,9 @@ def mask(text: Column) -> Column:
 
 
 def _variability(df: DataFrame, group: str) -> DataFrame:
-    """Per group, a map position -> number of distinct words there."""
+    """Per group, a map position -> number of distinct words there, estimated above seven."""
     per_pos = df.select(group, F.posexplode("words").alias("pos", "word")) \
-        .groupBy(group, "pos").agg(F.countDistinct("word").alias("n"))
+        .groupBy(group, "pos").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", F.lit(SKETCH_BITS))).alias("n"))
     return per_pos.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("pos", "n"))).alias("_var"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logspend.config import OFFLINE, PIPELINE, run_dir
 from logspend.functions import json as J
 from logspend.operators.classify import (VERDICT_COLUMNS, app_duration, app_path, app_service, app_status,
-                                         classify, json_level, klog_level, non_empty)
+                                         classify, extract, json_level, klog_level, non_empty)
 from logspend.operators.dedupe import with_chunks
 from logspend.plans.tables import read_table
 from logspend.sources.lanes import saved
@@ -46,7 +46,7 @@ def windowed_verdicts_of(spark: SparkSession, folder: str, *more: str) -> DataFr
 
 def line_source(spark: SparkSession, folder: str) -> DataFrame:
     """Source format of every line: cloudtrail, app, k8s, web or unknown."""
-    return verdicts_of(spark, folder).select("seq", "src")
+    return extract(lines_of(spark, folder), PIPELINE).select("seq", "src")
 
 
 def app_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logspend.config import prepare_session
+from logspend.operators.sizing import join_small
 
 _WHITE_ONLY = r"^[ \t\r]*$"
 
@@ -21,8 +22,8 @@ def scan_text_files(spark: SparkSession, paths, skip_blank: bool = False) -> Dat
 
     ``\\n`` is the only separator, so a CR inside or at the end of a line is
     kept and counted. ``line_no`` is the 1-based position in the file;
-    compressed files are read whole by one task, plain files in splits that
-    are numbered by their start offset.
+    compressed files are read whole by one task, plain files in splits. Lines are
+    numbered within their split, after the lines counted in the splits before it.
     """
     prepare_session(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -30,8 +31,12 @@ def scan_text_files(spark: SparkSession, paths, skip_blank: bool = False) -> Dat
     df = df.select(F.col("_metadata.file_path").alias("origin"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_order"), F.col("value").alias("raw"))
-    in_file = Window.partitionBy("origin").orderBy("_block", "_order")
-    numbered = df.select("origin", F.row_number().over(in_file).cast("bigint").alias("line_no"), "raw")
+    earlier = Window.partitionBy("origin").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = df.groupBy("origin", "_block").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("origin", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    in_split = F.row_number().over(Window.partitionBy("origin", "_block").orderBy("_order"))
+    numbered = join_small(df, splits, ["origin", "_block"]) \
+        .select("origin", (F.col("_before") + in_split).cast("bigint").alias("line_no"), "raw")
     return numbered.filter(keep_lines(F.col("raw"), skip_blank)) \
         .withColumn("raw_bytes", F.octet_length("raw").cast("bigint"))
 

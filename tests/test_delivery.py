@@ -41,6 +41,19 @@ def test_text_files_verbatim(spark, scratch):
     assert sorted(r["raw"] for r in blank_free.collect()) == ["café ünïcode", "first", "with cr\r"]
 
 
+def test_line_numbers_run_on_across_splits(spark, scratch):
+    # Made-up log file, read in splits of about a hundred bytes.
+    with open(os.path.join(scratch, "long.log"), "w") as fh:
+        fh.writelines(f"line {n}\n" for n in range(1, 201))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        rows = scan_text_files(spark, os.path.join(scratch, "long.log")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r["line_no"], r["raw"]) for r in rows) == [(n, f"line {n}") for n in range(1, 201)]
+
+
 def test_unknown_lane_writes_nothing(spark, scratch):
     df = spark.createDataFrame([("hot", "a"), ("Hot", "b")], "lane string, raw string")
     root = os.path.join(scratch, "lanes")

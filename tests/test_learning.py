@@ -59,6 +59,17 @@ def test_template_costs_add_up(spark):
 
 
 def test_predictor_beats_guessing(spark):
+    # Made-up events: errors are mostly queried, the rest mostly not; every path is another one.
+    rows = [(n, "ERROR" if n % 3 == 0 else "INFO", "app", "pay", "site-a", "none", f"/p{n}/x", None, 10,
+             None if n % 50 == 7 else (n % 3 == 0) != (n % 11 == 0)) for n in range(3000)]
+    events = spark.createDataFrame(rows, "event_id long, level string, kind string, service string, site string, "
+                                         "compliance string, http_target string, dup_key string, duration_ms long, "
+                                         "ever_queried boolean")
+    q = PR.held_out_quality(PR.fit_and_score(events)).first()
+    assert q["accuracy"] > 0.85 > q["baseline_accuracy"] + 0.1
+
+
+def test_predictor_scores_every_event(spark):
     scored = LE.queried_predictor(spark, data_dir("sf0.1"))
     q = PR.held_out_quality(scored).first()
     assert q["events"] > 100

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from logspend.operators.policy import ladder_flags
 from logspend.plans import filtering as FL
+from logspend.plans.classification import windowed_verdicts_of
 from logspend.sources.archive import read_archive
 from tests.conftest import data_dir
 from tests.helpers import assert_same, duck
@@ -54,3 +56,10 @@ def test_policies_deliver_archive_and_meter(spark, scratch):
     assert text(f"{scratch}/ladder/hot/step=1") == sorted([error, audit])
     shipped = {row["lane"]: row for row in FL.tax_ship_all(spark, scratch, f"{scratch}/all").collect()}
     assert text(f"{scratch}/all/hot") == sorted([error, audit, probe]) and shipped["hot"]["cost_usd"] == 3.0
+
+
+def test_lines_without_a_key_are_not_shuffled(spark):
+    ladder = ladder_flags(windowed_verdicts_of(spark, data_dir("sf0.001"), "raw"))
+    plan = ladder._jdf.queryExecution().optimizedPlan().toString()
+    keyed, free = plan.split("Window [")[1].split("Filter ")[1:3]
+    assert plan.count("Window [") == 1 and "isnotnull(dup_key" in keyed and "Window" not in free

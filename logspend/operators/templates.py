@@ -58,8 +58,9 @@ def mask(text: Column) -> Column:
 
 def _variability(df: DataFrame, group: str) -> DataFrame:
     """Per group, a map position -> number of distinct words there, estimated above seven."""
+    marked = F.concat(F.lit("="), "word")  # sketches pass over empty strings
     per_pos = df.select(group, F.posexplode("words").alias("pos", "word")) \
-        .groupBy(group, "pos").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", F.lit(SKETCH_BITS))).alias("n"))
+        .groupBy(group, "pos").agg(F.hll_sketch_estimate(F.hll_sketch_agg(marked, F.lit(SKETCH_BITS))).alias("n"))
     return per_pos.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("pos", "n"))).alias("_var"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logspend.operators import predictor as PR
 from logspend.operators import templates as T
+from logspend.operators.classify import classify
 from logspend.plans import learning as LE
 from logspend.plans.classification import verdicts_of
 from tests.conftest import data_dir
@@ -48,6 +49,13 @@ def test_templates_match_brute_force(spark):
     assert got == want
 
 
+def test_missing_word_counts_as_a_value(spark):
+    # Made-up lines: the last word takes five values, one of them empty behind a tab.
+    rows = [(n, f"job done\t{word}") for n, word in enumerate(["", "red", "blue", "green", "black"])]
+    mined = T.mine_templates(classify(spark.createDataFrame(rows, "seq long, raw string"), keep_work=True))
+    assert {row["template"] for row in mined.collect()} == {"job done <*>"}
+
+
 def test_template_costs_add_up(spark):
     folder = data_dir("sf0.01")
     costs = LE.template_mining(spark, folder)

@@ -34,8 +34,9 @@ BLOCK_BYTES = 1 << 18
 # Stands between passages; no byte of UTF-8 text has this value.
 BREAK = b"\xff"
 _NO_ID = -(1 << 63)
-# A passage: its anchor, digest and place, the strings in it, and the anchor's offset.
-PASSAGE = np.dtype([("anchor", "<u8"), ("digest", "<u4"), ("doc", "<i8"), ("start", "<i4"),
+# A passage: its anchor, 128-bit digest and place, the strings in it, and the anchor's offset.
+# Passages count as equal by digest alone, and a common line gives as many different ones as it has surroundings.
+PASSAGE = np.dtype([("anchor", "<u8"), ("low", "<u8"), ("high", "<u8"), ("doc", "<i8"), ("start", "<i4"),
                     ("strings", "u1"), ("lead", "u1")])
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 
@@ -48,8 +49,9 @@ def passages(doc: int, raw: bytes, length: int, gram: int) -> np.ndarray:
         ends = np.append(firsts[1:], len(raw) - length + 1)
         out["anchor"], out["doc"], out["start"] = hashes, doc, firsts
         out["strings"], out["lead"] = ends - firsts, places - firsts
-        digest = xxhash.xxh3_64_intdigest
-        out["digest"] = [digest(raw[a:b]) & 0xFFFFFFFF for a, b in zip(firsts.tolist(), (ends + length - 1).tolist())]
+        digest = xxhash.xxh3_128_digest
+        digests = np.frombuffer(b"".join(digest(raw[a:b]) for a, b in zip(firsts.tolist(), (ends + length - 1).tolist())), "<u8")
+        out["low"], out["high"] = digests[::2], digests[1::2]
     return out
 
 
@@ -59,9 +61,9 @@ def first_of_equal(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     0 for the first of its text, 1 for a repeat of it further on, 2 for one at
     the very place of the first, which only rows that share an id can give.
     """
-    found = found[np.lexsort((found["start"], found["doc"], found["digest"], found["anchor"]))]
+    found = found[np.lexsort((found["start"], found["doc"], found["high"], found["low"], found["anchor"]))]
     first = np.ones(len(found), bool)
-    first[1:] = (found["anchor"][1:] != found["anchor"][:-1]) | (found["digest"][1:] != found["digest"][:-1])
+    first[1:] = np.logical_or.reduce([found[name][1:] != found[name][:-1] for name in ("anchor", "low", "high")])
     leader = found[np.maximum.accumulate(np.where(first, np.arange(len(found)), 0))] if len(found) else found
     later = (found["doc"] != leader["doc"]) | (found["start"] != leader["start"])
     return found, np.where(first, 0, np.where(later, 1, 2))

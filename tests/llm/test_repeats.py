@@ -71,3 +71,10 @@ def test_rows_that_share_an_id(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     rows = {(row["doc_id"], row["n_removed"] > 0) for row in repeats.remove_repeats(docs).collect()}
     assert (2, True) in rows and len(rows) == 2
+
+
+def test_different_lines_around_one_anchor_stay(spark):
+    """Two made-up lines that differ in their number only, and whose digests agree in their last 32 bits."""
+    rest = " is the number of this made-up line, and all of the words behind it are the same in each of them"[:92]
+    docs = spark.createDataFrame([(n, f"{n:08d}{rest}") for n in (47242, 148242)], "doc_id long, text string")
+    assert [row["n_removed"] for row in repeats.remove_repeats(docs).collect()] == [0, 0]

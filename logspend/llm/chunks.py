@@ -1,6 +1,11 @@
 """Substring deduplication with content-defined chunks.
 
-A gear hash rolls over the bytes of each text and cuts it where the hash of the
+Repeated passages are found with chunks that overlap: a text is cut where the
+anchor of its strings changes, and each chunk holds all strings of its anchor
+whole, so that no passage is lost at a cut. Equal chunks are merged by digest,
+and different ones around one anchor are compared byte by byte.
+
+The table of chunks has chunks without overlap. A gear hash rolls over the bytes of each text and cuts it where the hash of the
 last bytes matches a mask. An insertion shifts the bytes behind it but not the
 places where they are cut, so a repeated passage gives the same chunks in any
 document. Chunks are compared by digest.
@@ -11,9 +16,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logspend.llm import repeats
 from logspend.llm.rolling import CODES, SLAB
 
 LEAST = 24
@@ -75,26 +81,51 @@ def chunk_table(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, start long, length long, low long, high long"))
 
 
+def anchor_length(least: int) -> int:
+    """Bytes of the piece that brings equal strings of ``least`` bytes together."""
+    return max(1, min(repeats.GRAM, least // 2), least - 200)
+
+
 def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
-    """Passages of at least ``least`` bytes, in whole chunks, that stand earlier in the table.
+    """Passages of at least ``least`` bytes that stand earlier in the table, to their exact ends.
 
-    Earlier means a smaller doc_id, or the same document further ahead. Returns
-    one row per passage: doc_id, start, length, and first_doc_id and first_start
-    of an earlier copy of its first chunk. Null and empty texts have none.
+    Earlier means a smaller doc_id, or the same document further ahead. A
+    shorter text counts if it equals an earlier one as a whole. Returns one row
+    per passage: doc_id, start, length, first_doc_id and first_start of an
+    earlier copy of its beginning, and n_kept and n_removed, the bytes of its
+    document outside and inside of all its passages. Passages that touch or overlap are one, even
+    if their copies stand in different documents. Null and empty texts have none.
     Rows that share a doc_id and a text count as one document.
     """
-    chunks = chunk_table(docs)
-    firsts = (chunks.groupBy("low", "high")
-              .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("low", "high", "first"))
-    later = F.struct("doc_id", "start") > F.col("first")
-    repeats = chunks.join(firsts, ["low", "high"]).where(later).select("doc_id", "start", "length", "first").distinct()
-    order = Window.partitionBy("doc_id").orderBy("start")
-    joined = F.coalesce(F.lag(F.col("start") + F.col("length")).over(order) == F.col("start"), F.lit(False))
-    return (repeats.withColumn("_run", F.sum((~joined).cast("int")).over(order))
-            .groupBy("doc_id", "_run")
-            .agg(F.min("start").alias("start"), F.sum("length").alias("length"),
-                 F.min_by("first", "start").alias("_first"))
-            .where(F.col("length") >= least)
-            .select("doc_id", "start", "length", F.col("_first.doc_id").alias("first_doc_id"),
-                    F.col("_first.start").alias("first_start")))
+    texts = repeats.texts_of(docs)
+
+    def run(batches):
+        names = ["doc_id", "start", "length", "first_doc_id", "first_start", "n_kept", "n_removed"]
+        for batch in batches:
+            for doc, size, lists in zip(*(column.to_pylist() for column in batch.columns)):
+                found = np.sort(np.frombuffer(b"".join(lists), repeats.TRACED), order="start")
+                found = found[found["start"] < size]
+                found = repeats.merged(found["start"], np.minimum(found["end"], size), found["first_doc"], found["first_start"])
+                length = found["end"] - found["start"]
+                removed = int(length.sum())
+                columns = [np.full(len(found), doc), found["start"], length, found["first_doc"], found["first_start"],
+                           np.full(len(found), size - removed), np.full(len(found), removed)]
+                yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in columns], names=names)
+
+    spans = repeats.repeat_spans(texts, least, anchor_length(least), short=True, traced=True)
+    sizes = texts.select("doc", F.octet_length("text").alias("size")).distinct()
+    found = (sizes.join(spans, "doc").select("doc", "size", "spans")
+             .mapInArrow(run, "doc_id long, start long, length long, first_doc_id long, first_start long, "
+                              "n_kept long, n_removed long"))
+    return found.withColumns({name: F.nullif(F.col(name), F.lit(repeats.NO_ID)) for name in ("doc_id", "first_doc_id")})
+
+
+def remove_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
+    """The documents without the passages that ``repeated_passages`` finds.
+
+    Returns doc_id, text, n_kept and n_removed for every document; n_kept and
+    n_removed are bytes. Characters that lost some of their bytes go whole. A
+    null text becomes empty.
+    """
+    cut = repeats.remove_repeats(docs, least, anchor_length(least), with_text=True, short=True)
+    return cut.select("doc_id", "text", (F.col("n_bytes") - F.col("n_removed")).alias("n_kept"), "n_removed")

@@ -16,7 +16,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages that stand in an earlier document too, found by content-defined chunks."""
+    """Passages of 160 bytes or more, and whole texts, that stand earlier in the corpus too."""
     return chunks.repeated_passages(table(spark, folder, "documents"))
 
 

@@ -33,12 +33,16 @@ GRAM = 32
 BLOCK_BYTES = 1 << 18
 # Stands between passages; no byte of UTF-8 text has this value.
 BREAK = b"\xff"
-_NO_ID = -(1 << 63)
+NO_ID = -(1 << 63)
 # A passage: its anchor, 128-bit digest and place, the strings in it, and the anchor's offset.
 # Passages count as equal by digest alone, and a common line gives as many different ones as it has surroundings.
 PASSAGE = np.dtype([("anchor", "<u8"), ("low", "<u8"), ("high", "<u8"), ("doc", "<i8"), ("start", "<i4"),
                     ("strings", "u1"), ("lead", "u1")])
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
+# A span that also says where an earlier copy of its first string stands.
+TRACED = np.dtype([*SPAN.descr, ("first_doc", "<i8"), ("first_start", "<i4")])
+# End of a span that covers a whole text; spans are cut to the length of their text.
+TEXT_END = (1 << 31) - 1
 
 
 def passages(doc: int, raw: bytes, length: int, gram: int) -> np.ndarray:
@@ -55,10 +59,20 @@ def passages(doc: int, raw: bytes, length: int, gram: int) -> np.ndarray:
     return out
 
 
-def first_of_equal(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort passages and say what each is.
+def short_text(doc: int, raw: bytes) -> np.ndarray:
+    """A text too short to hold a string, as a passage without strings, which only equals copies of the whole text."""
+    low, high = np.frombuffer(xxhash.xxh3_128_digest(raw), "<u8")
+    return np.array([(low, low, high, doc, 0, 0, 0)], PASSAGE)
 
-    0 for the first of its text, 1 for a repeat of it further on, 2 for one at
+
+def ends_of(found: np.ndarray, length: int) -> np.ndarray:
+    return np.where(found["strings"] > 0, found["start"] + found["strings"] + length - 1, TEXT_END)
+
+
+def first_of_equal(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort passages, say what each is, and give the first of its text.
+
+    It is 0 for the first of its text, 1 for a repeat of it further on, 2 for one at
     the very place of the first, which only rows that share an id can give.
     """
     found = found[np.lexsort((found["start"], found["doc"], found["high"], found["low"], found["anchor"]))]
@@ -66,30 +80,35 @@ def first_of_equal(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first[1:] = np.logical_or.reduce([found[name][1:] != found[name][:-1] for name in ("anchor", "low", "high")])
     leader = found[np.maximum.accumulate(np.where(first, np.arange(len(found)), 0))] if len(found) else found
     later = (found["doc"] != leader["doc"]) | (found["start"] != leader["start"])
-    return found, np.where(first, 0, np.where(later, 1, 2))
+    return found, np.where(first, 0, np.where(later, 1, 2)), leader
+
 
+def spans_by_doc(doc: np.ndarray, start: np.ndarray, end: np.ndarray, *first: np.ndarray):
+    """Merge overlapping spans; yields each document with its spans as bytes.
 
-def spans_by_doc(doc: np.ndarray, start: np.ndarray, end: np.ndarray):
-    """Merge overlapping spans; yields each document with its spans as bytes."""
+    ``first`` may give the document and the start of an earlier copy of each.
+    """
     order = np.lexsort((start, doc))
-    doc, start, end = doc[order], start[order], end[order]
+    doc, start, end, first = doc[order], start[order], end[order], [values[order] for values in first]
     cuts = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else []
     for a, b in zip(cuts, [*cuts[1:], len(doc)]):
-        yield int(doc[a]), merged(start[a:b], end[a:b]).tobytes()
+        yield int(doc[a]), merged(start[a:b], end[a:b], *[values[a:b] for values in first]).tobytes()
 
 
-def merged(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def merged(start: np.ndarray, end: np.ndarray, *copy: np.ndarray) -> np.ndarray:
     """Maximal spans covered by spans that are sorted by start."""
     reach = np.maximum.accumulate(end)
     first = np.concatenate(([True], start[1:] > reach[:-1]))[:len(start)]
-    out = np.empty(int(first.sum()), SPAN)
+    out = np.empty(int(first.sum()), TRACED if copy else SPAN)
     out["start"] = start[first]
+    for name, values in zip(("first_doc", "first_start"), copy):
+        out[name] = values[first]
     out["end"] = reach[np.append(np.flatnonzero(first)[1:] - 1, len(end) - 1)] if len(end) else 0
     return out
 
 
 def repeated_strings(found: np.ndarray, texts: list[bytes], length: int, gram: int):
-    """Strings of the given passages that also start earlier: (doc, start) arrays.
+    """Strings of the given passages that also start earlier: arrays of their doc and start, and those of the first.
 
     Passages share strings only under the same anchor, and only if they agree on
     what is common to a quarter of the strings around it. Quarters without such
@@ -112,7 +131,7 @@ def repeated_strings(found: np.ndarray, texts: list[bytes], length: int, gram: i
         low[rows], high[rows] = np.minimum(low[rows], a[rows]), np.maximum(high[rows], b[rows])
     rows = np.flatnonzero(high >= 0)
     if not len(rows):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     parts = [texts[row][a:b + length] for row, a, b in zip(rows.tolist(), low[rows].tolist(), high[rows].tolist())]
     joined = BREAK.join(parts) + BREAK
     many = high[rows] - low[rows] + 1
@@ -137,7 +156,7 @@ def repeated_strings(found: np.ndarray, texts: list[bytes], length: int, gram: i
     at, kind = at[sort], kind[sort]
     first = at[np.searchsorted(kind, kind)]
     later = (doc[at] != doc[first]) | (start[at] != start[first])
-    return doc[at[later]], start[at[later]]
+    return doc[at[later]], start[at[later]], doc[first[later]], start[first[later]]
 
 
 def batch_of(rows: list[tuple], names: list[str], types: list) -> pa.RecordBatch:
@@ -149,35 +168,36 @@ def _kept(raw: bytes, spans: np.ndarray) -> bytes:
     return b"".join(raw[a:b] for a, b in zip(ends, [*spans["start"].tolist(), len(raw)]))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with_text: bool = False,
-                   carried: list[str] | None = None) -> DataFrame:
-    """Remove all bytes covered by a string of ``length`` bytes that also starts earlier.
+def texts_of(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """doc, text and the carried columns, without nulls in the first two."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                       F.struct(*[F.col(name) for name in carried or []] or [F.lit(0).alias("_")]).alias("rest"))
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept_sha256 of the remaining bytes; ``with_text`` adds the remaining text,
-    without characters that lost some of their bytes, and ``carried`` names other
-    columns to pass along. Null texts are empty, a
-    null id sorts first. Rows that share an id should not occur: they do not
-    remove each other's strings at equal places, and each loses what the id
-    loses.
+
+def repeat_spans(texts: DataFrame, length: int, gram: int, short: bool = False, traced: bool = False) -> DataFrame:
+    """Where strings of ``length`` bytes stand that also start earlier: doc and a list of packed spans.
+
+    ``short`` adds shorter texts that equal an earlier one as a whole, and
+    ``traced`` says for each span where an earlier copy of its beginning stands.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                        F.struct(*[F.col(name) for name in carried or []] or [F.lit(0).alias("_")]).alias("rest"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def repeated(found, kind, leader):
+        again, first = found[kind == 1], leader[kind == 1]
+        return spans_by_doc(again["doc"], again["start"], ends_of(again, length), *[first["doc"], first["start"]] * traced)
 
     def anchor(batches):
         """Deal passages out by anchor; those that repeat within the batch are settled here."""
         names, types = ["part", "doc", "passages", "spans"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
         for batch in batches:
-            found = [passages(doc, text.encode("utf-8", "surrogatepass"), length, gram)
-                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            raws = [text.encode("utf-8", "surrogatepass") for text in batch.column(1).to_pylist()]
+            found = [short_text(doc, raw) if short and 0 < len(raw) < length else passages(doc, raw, length, gram)
+                     for doc, raw in zip(batch.column(0).to_pylist(), raws)]
             if not sum(map(len, found)):
                 continue
-            found, kind = first_of_equal(np.concatenate(found))
-            again = found[kind == 1]
-            rows = [(doc % parts, doc, None, spans) for doc, spans in spans_by_doc(
-                again["doc"], again["start"], again["start"] + again["strings"] + length - 1)]
+            found, kind, leader = first_of_equal(np.concatenate(found))
+            rows = [(doc % parts, doc, None, spans) for doc, spans in repeated(found, kind, leader)]
             found = found[kind == 0]
             part = (found["anchor"] % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
@@ -197,11 +217,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
             held += [np.frombuffer(x, PASSAGE) for x in batch.column(2).to_pylist() if x is not None]
         if not held:
             return
-        found, kind = first_of_equal(np.concatenate(held))
-        again = found[kind == 1]
-        rows = [(doc, None, spans) for doc, spans in spans_by_doc(
-            again["doc"], again["start"], again["start"] + again["strings"] + length - 1)]
-        found = found[kind == 0]
+        found, kind, leader = first_of_equal(np.concatenate(held))
+        rows = [(doc, None, spans) for doc, spans in repeated(found, kind, leader)]
+        found = found[(kind == 0) & (found["strings"] > 0)]
         same = found["anchor"][1:] == found["anchor"][:-1]
         mixed = found[np.concatenate((same, [False])) | np.concatenate(([False], same))]
         mixed = mixed[np.argsort(mixed["doc"], kind="stable")]
@@ -224,8 +242,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
         names, types = ["doc", "spans"], [pa.int64(), pa.binary()]
 
         def solve(heads, raws):
-            doc, start = repeated_strings(np.frombuffer(b"".join(heads), PASSAGE), raws, length, gram)
-            return batch_of(list(spans_by_doc(doc, start, start + length)), names, types) if len(doc) else None
+            doc, start, *first = repeated_strings(np.frombuffer(b"".join(heads), PASSAGE), raws, length, gram)
+            return batch_of(list(spans_by_doc(doc, start, start + length, *first * traced)), names, types) if len(doc) else None
 
         heads, raws, held, last = [], [], 0, None
         for batch in batches:
@@ -240,6 +258,33 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
         if heads and (out := solve(heads, raws)):
             yield out
 
+    dealt = texts.select("doc", "text").mapInArrow(anchor, "part int, doc long, passages binary, spans binary").repartitionById(parts, F.col("part"))
+    found = cut_lineage(dealt.mapInArrow(settle, "doc long, passages binary, spans binary"))
+    asked = found.where("passages is not null").groupBy("doc").agg(F.collect_list("passages").alias("passages"))
+    fetched = (texts.join(asked, "doc").select("text", "passages", "rest")
+               .mapInArrow(fetch, "anchor long, passage binary, raw binary"))
+    sorted_out = (fetched.repartition(parts, "anchor").sortWithinPartitions("anchor")
+                  .mapInArrow(sort, "doc long, spans binary"))
+    return (found.where("spans is not null").select("doc", "spans").unionByName(sorted_out)
+            .groupBy("doc").agg(F.collect_list("spans").alias("spans")))
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with_text: bool = False,
+                   carried: list[str] | None = None, short: bool = False) -> DataFrame:
+    """Remove all bytes covered by a string of ``length`` bytes that also starts earlier.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
+    kept_sha256 of the remaining bytes; ``with_text`` adds the remaining text,
+    without characters that lost some of their bytes, and ``carried`` names other
+    columns to pass along. With ``short``, a shorter text goes as well if an
+    earlier one equals it as a whole. Null texts are empty, a
+    null id sorts first. Rows that share an id should not occur: they do not
+    remove each other's strings at equal places, and each loses what the id
+    loses.
+    """
+    texts = texts_of(docs, carried)
+    spans = repeat_spans(texts, length, gram, short)
+
     def finish(batches):
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "rest"]
         types = [pa.int64()] * 4 + [pa.string()] * 2
@@ -250,21 +295,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
                 spans = np.sort(np.frombuffer(b"".join(lists or []), SPAN), order="start")
                 spans = merged(spans["start"], np.minimum(spans["end"], len(raw)))
                 kept = _kept(raw, spans)
-                rows.append((None if doc == _NO_ID else doc, len(raw), len(raw) - len(kept), len(spans),
+                rows.append((None if doc == NO_ID else doc, len(raw), len(raw) - len(kept), len(spans),
                              hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if with_text else None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] + [batch.column(3)],
                                                  names=names)
 
-    dealt = texts.select("doc", "text").mapInArrow(anchor, "part int, doc long, passages binary, spans binary").repartitionById(parts, F.col("part"))
-    found = cut_lineage(dealt.mapInArrow(settle, "doc long, passages binary, spans binary"))
-    asked = found.where("passages is not null").groupBy("doc").agg(F.collect_list("passages").alias("passages"))
-    fetched = (texts.join(asked, "doc").select("text", "passages", "rest")
-               .mapInArrow(fetch, "anchor long, passage binary, raw binary"))
-    sorted_out = (fetched.repartition(parts, "anchor").sortWithinPartitions("anchor")
-                  .mapInArrow(sort, "doc long, spans binary"))
-    spans = (found.where("spans is not null").select("doc", "spans").unionByName(sorted_out)
-             .groupBy("doc").agg(F.collect_list("spans").alias("spans")))
     out = (texts.join(spans, "doc", "left").select("doc", "text", "spans", "rest")
            .mapInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                f"text string, rest {texts.schema['rest'].dataType.simpleString()}"))

@@ -293,8 +293,9 @@ def test_repeated_passages(docs, empty):
     found = chunks.repeated_passages(docs).collect()
     texts = texts_of(docs)
     by_doc = {row["doc_id"]: row for row in found if row["first_doc_id"] != row["doc_id"]}
-    assert set(by_doc) == {24}
+    assert set(by_doc) == {24, 36, 39}
+    assert all((by_doc[key]["first_doc_id"], by_doc[key]["length"]) == (33, len("same again")) for key in (36, 39))
     row, raw = by_doc[24], texts[24].encode()
     assert row["first_doc_id"] == 21 and raw[row["start"]:row["start"] + row["length"]] in texts[21].encode()
-    assert {row["doc_id"] for row in found} <= {24, 30}
+    assert {row["doc_id"] for row in found} <= {24, 30, 36, 39}
     assert chunks.repeated_passages(empty).count() == 0

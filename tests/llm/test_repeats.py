@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from logspend.llm import repeats
+from logspend.llm import chunks, repeats
 from logspend.llm.suffix_array import suffix_order
 
 
@@ -78,3 +78,45 @@ def test_different_lines_around_one_anchor_stay(spark):
     rest = " is the number of this made-up line, and all of the words behind it are the same in each of them"[:92]
     docs = spark.createDataFrame([(n, f"{n:08d}{rest}") for n in (47242, 148242)], "doc_id long, text string")
     assert [row["n_removed"] for row in repeats.remove_repeats(docs).collect()] == [0, 0]
+
+
+def passages_by_hand(raws, least):
+    """Maximal runs of bytes that strings seen earlier cover, and short texts seen earlier as a whole."""
+    seen, out = set(), set()
+    for key, raw in raws.items():
+        gone = np.zeros(len(raw) + 2, np.int8)
+        size = least if len(raw) >= least else max(len(raw), 1)
+        for at in range(len(raw) - size + 1):
+            string = (raw[at:at + size], size < least)
+            if string in seen:
+                gone[at + 1:at + size + 1] = 1
+            seen.add(string)
+        edges = np.flatnonzero(np.diff(gone)).tolist()
+        out |= {(key, a, b - a) for a, b in zip(edges[::2], edges[1::2])}
+    return out
+
+
+@pytest.mark.parametrize("least", [160, 60, 300])
+def test_passages_reach_to_their_ends(spark, texts, least):
+    raws = {key: (texts[key] or "").encode() for key in sorted(texts, key=lambda k: (k is not None, k))}
+    place = {key: at for at, key in enumerate(raws)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(6)
+    found = chunks.repeated_passages(docs, least).collect()
+    assert {(row["doc_id"], row["start"], row["length"]) for row in found} == passages_by_hand(raws, least)
+    for row in found:
+        size = min(row["length"], least)
+        first = raws[row["first_doc_id"]][row["first_start"]:][:size]
+        assert first == raws[row["doc_id"]][row["start"]:][:size]
+        assert (place[row["first_doc_id"]], row["first_start"]) < (place[row["doc_id"]], row["start"])
+
+
+def test_texts_without_their_passages(spark, texts):
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(6)
+    left = {row["doc_id"]: row for row in chunks.remove_passages(docs).collect()}
+    cut = {key: bytearray((text or "").encode()) for key, text in texts.items()}
+    found = chunks.repeated_passages(docs).collect()
+    for row in sorted(found, key=lambda row: -row["start"]):
+        del cut[row["doc_id"]][row["start"]:row["start"] + row["length"]]
+    assert {key: row["text"] for key, row in left.items()} == {key: raw.decode("utf-8", "ignore") for key, raw in cut.items()}
+    assert {key: row["n_kept"] for key, row in left.items()} == {key: len(raw) for key, raw in cut.items()}
+    assert found and all((row["n_kept"], row["n_removed"]) == left[row["doc_id"]][2:] for row in found)

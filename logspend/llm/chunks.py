@@ -5,10 +5,10 @@ anchor of its strings changes, and each chunk holds all strings of its anchor
 whole, so that no passage is lost at a cut. Equal chunks are merged by digest,
 and different ones around one anchor are compared byte by byte.
 
-The table of chunks has chunks without overlap. A gear hash rolls over the bytes of each text and cuts it where the hash of the
-last bytes matches a mask. An insertion shifts the bytes behind it but not the
-places where they are cut, so a repeated passage gives the same chunks in any
-document. Chunks are compared by digest.
+The table of chunks has chunks without overlap. A gear hash rolls over the bytes
+of each text and cuts it where the hash of the last bytes matches a mask. An
+insertion shifts the bytes behind it but not the places where they are cut, so a
+repeated passage gives the same chunks in any document.
 """
 
 from __future__ import annotations
@@ -93,8 +93,9 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     shorter text counts if it equals an earlier one as a whole. Returns one row
     per passage: doc_id, start, length, first_doc_id and first_start of an
     earlier copy of its beginning, and n_kept and n_removed, the bytes of its
-    document outside and inside of all its passages. Passages that touch or overlap are one, even
-    if their copies stand in different documents. Null and empty texts have none.
+    document outside and inside of all its passages. Passages that touch or
+    overlap are one, even if their copies stand in different documents. Null and
+    empty texts have none.
     Rows that share a doc_id and a text count as one document.
     """
     texts = repeats.texts_of(docs)

@@ -277,10 +277,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
     kept_sha256 of the remaining bytes; ``with_text`` adds the remaining text,
     without characters that lost some of their bytes, and ``carried`` names other
     columns to pass along. With ``short``, a shorter text goes as well if an
-    earlier one equals it as a whole. Null texts are empty, a
-    null id sorts first. Rows that share an id should not occur: they do not
-    remove each other's strings at equal places, and each loses what the id
-    loses.
+    earlier one equals it as a whole. Null texts are empty, a null id sorts first.
+    Rows that share an id should not occur: they do not remove each other's
+    strings at equal places, and each loses what the id loses.
     """
     texts = texts_of(docs, carried)
     spans = repeat_spans(texts, length, gram, short)

@@ -86,11 +86,12 @@ def prefix(counts: np.ndarray, need: int) -> tuple[int, int]:
     return len(counts) - need + best, best
 
 
-def linked(keys: np.ndarray, sizes: np.ndarray, shingles: list[np.ndarray], counts: list[np.ndarray],
-           percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that connect all sets which are alike, directly or through others.
+def linked(keys: np.ndarray, sizes: np.ndarray, copies: np.ndarray, block: np.ndarray, side: np.ndarray,
+           shingles: list[np.ndarray], counts: list[np.ndarray], percent: int = PERCENT) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all sets which are alike, and how many documents each set is alike to.
 
-    Pairs that earlier links connect already are not compared again.
+    ``copies`` says how many documents have each set. Sets are compared within
+    their block, and there only with the other side, unless their side is 0.
     """
     held = np.array([len(x) for x in shingles])
     begin = np.concatenate(([0], np.cumsum(held)))
@@ -110,29 +111,33 @@ def linked(keys: np.ndarray, sizes: np.ndarray, shingles: list[np.ndarray], coun
         owners, cut = index
         return np.bincount(np.concatenate([owners[cut[t]:cut[t + 1]] for t in tokens]), minlength=len(keys))
 
-    group = np.arange(len(keys))
+    group, partners = np.arange(len(keys)), np.zeros(len(keys), np.int64)
     out = []
     for at in range(len(keys)):
         own = token[begin[at]:begin[at + 1]]
         found = shared(prefixes, own[:chosen[at][0]])
-        maybe = (found >= np.minimum(matches, matches[at])) & (group != group[at])
+        maybe = (found >= np.minimum(matches, matches[at])) & (block == block[at]) & ((side == 0) | (side != side[at]))
+        maybe[:at + 1] = False
         if not maybe.any():
             continue
         common = shared(every, own)
         alike = np.flatnonzero(maybe & (100 * common >= percent * (sizes + sizes[at] - common)))
-        for other in alike.tolist():
+        partners[at] += copies[alike].sum()
+        partners[alike] += copies[at]
+        for other in alike[group[alike] != group[at]].tolist():
             if group[other] != group[at]:
                 out.append((int(keys[at]), int(keys[other])))
                 group[group == group[other]] = group[at]
-    return out
+    return out, partners
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns doc_id, n_shingles and component_id: the smallest doc_id that can be
-    reached over such pairs. Documents without words are alone, repeated rows
-    are in one group, and a null id is larger than any other.
+    Returns doc_id, n_shingles, component_id (the smallest doc_id that can be
+    reached over such pairs) and n_links, the number of other documents that
+    form such a pair with this one. Documents without words are alone, repeated
+    rows are in one group and linked, and a null id is larger than any other.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names, types = ["part", "docs", "shingles"], [pa.int32(), pa.binary(), pa.binary()]
@@ -221,41 +226,44 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             return
         rows = np.concatenate(rows)
         none = lambda n, kind: pa.nulls(n, kind)
-        fields = ["kind", "size", "doc_id", "shingles", "counts"]
+        fields = ["kind", "size", "doc_id", "copies", "shingles", "counts"]
         yield pa.RecordBatch.from_arrays(
             [pa.array(rows["kind"]), pa.array(rows["size"]), pa.array(rows["doc"], mask=~rows["known"]),
-             none(len(rows), pa.binary()), none(len(rows), pa.binary())], names=fields)
+             none(len(rows), pa.int64()), none(len(rows), pa.binary()), none(len(rows), pa.binary())], names=fields)
         hashes, owner, times = unpacked(held, "<u8", "<i8", "<u4")
         order = np.lexsort((hashes, times, owner))
         hashes, owner, times = hashes[order], owner[order], times[order]
-        kinds, first = np.unique(rows["kind"], return_index=True)
+        kinds, first, copies = np.unique(rows["kind"], return_index=True, return_counts=True)
         size = rows["size"][first]
         cuts = np.searchsorted(owner, kinds), np.searchsorted(owner, kinds, side="right")
         able = np.flatnonzero((cuts[1] - cuts[0] >= needed(size, percent)) & (size > 0))
         for some in np.array_split(able, len(able) // 1000 + 1):
             spans = [slice(a, b) for a, b in zip(cuts[0][some], cuts[1][some])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds[some]), pa.array(size[some]), none(len(some), pa.int64()),
+                [pa.array(kinds[some]), pa.array(size[some]), none(len(some), pa.int64()), pa.array(copies[some]),
                  pa.array([hashes[x].tobytes() for x in spans], pa.binary()),
                  pa.array([times[x].tobytes() for x in spans], pa.binary())], names=fields)
 
     def compare(batches):
         """Compare the sets of whole blocks; small blocks share a call."""
         def solve(rows):
-            keys, sizes, shingles, counts = zip(*rows)
-            found = linked(np.array(keys), np.array(sizes, np.int64), [np.frombuffer(x, "<u8") for x in shingles],
-                           [np.frombuffer(x, "<u4") for x in counts], percent)
-            columns = list(zip(*found)) or [(), ()]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+            *numbers, shingles, counts = zip(*rows)
+            block, side, keys, sizes, copies = (np.array(column, np.int64) for column in numbers)
+            found, partners = linked(keys, sizes, copies, block, side, [np.frombuffer(x, "<u8") for x in shingles],
+                                     [np.frombuffer(x, "<u4") for x in counts], percent)
+            some = np.flatnonzero(partners)
+            rows = [(a, b, 0) for a, b in found] + [(key, key, n) for key, n in zip(keys[some].tolist(), partners[some].tolist())]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 3],
+                                              names=["a", "b", "partners"])
 
         rows, last = [], None
         for batch in batches:
-            for block, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                if len(rows) >= 256 and block != last:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if len(rows) >= 256 and row[0] != last:
                     yield solve(rows)
                     rows = []
                 rows.append(row)
-                last = block
+                last = row[0]
         if rows:
             yield solve(rows)
 
@@ -270,7 +278,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     counted = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(shingle, schema)
                .repartitionById(parts, F.col("part")).mapInArrow(count, schema))
     found = cut_lineage(counted.repartitionById(parts, F.col("part")).mapInArrow(
-        gather, "kind long, size int, doc_id long, shingles binary, counts binary"))
+        gather, "kind long, size int, doc_id long, copies long, shingles binary, counts binary"))
     rows = found.where("shingles is null").select("kind", "size", "doc_id")
     sets = found.where("shingles is not null").drop("doc_id")
 
@@ -284,19 +292,25 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     mine = F.pmod(F.xxhash64("kind"), F.col("blocks"))
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                                  lambda i: F.struct(F.least(i, mine).alias("low"), F.greatest(i, mine).alias("high"))))
+    # Sets of one block meet in the task of its pair with itself; elsewhere only the two sides are compared.
+    side = F.when(F.col("pair.low") == F.col("pair.high"), 0).when(F.col("mine") == F.col("pair.low"), 1).otherwise(2)
     placed = (sets.join(families.join(blocks, "component"), F.col("kind") == F.col("node"))
-              .select("kind", "size", "shingles", "counts", "component", pair.alias("pair"))
-              .withColumn("block", F.xxhash64("component", "pair.low", "pair.high")))
-    links = (placed.repartition(parts, "block").sortWithinPartitions("block", "kind")
-             .select("block", "kind", "size", "shingles", "counts").mapInArrow(compare, "a long, b long"))
-    joined = components(links)
+              .select("kind", "size", "copies", "shingles", "counts", "component", mine.alias("mine"), pair.alias("pair"))
+              .withColumn("block", F.xxhash64("component", "pair.low", "pair.high")).withColumn("side", side))
+    compared = cut_lineage(placed.repartition(parts, "block").sortWithinPartitions("block", "kind")
+                           .select("block", "side", "kind", "size", "copies", "shingles", "counts")
+                           .mapInArrow(compare, "a long, b long, partners long"))
+    joined = components(compared.where("a != b").select("a", "b"))
+    partners = compared.where("a = b").groupBy(F.col("a").alias("kind")).agg(F.sum("partners").alias("partners"))
 
     last = F.lit((1 << 63) - 1)
-    kinds = rows.groupBy("kind").agg(F.min(F.coalesce("doc_id", last)).alias("least"))
-    kinds = (kinds.join(joined, F.col("kind") == F.col("node"), "left")
-             .select("kind", "least", F.coalesce("component", "kind").alias("component")))
+    kinds = rows.groupBy("kind").agg(F.min(F.coalesce("doc_id", last)).alias("least"), F.count(F.lit(1)).alias("copies"))
+    kinds = (kinds.join(joined, F.col("kind") == F.col("node"), "left").join(partners, "kind", "left")
+             .select("kind", "least", F.coalesce("component", "kind").alias("component"),
+                     (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("links")))
     tops = kinds.groupBy("component").agg(F.min("least").alias("top"))
-    kinds = kinds.join(tops, "component").select("kind", "top")
+    kinds = kinds.join(tops, "component").select("kind", "top", "links")
     grouped = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.nullif("top", last))
     return (rows.join(kinds, "kind")
-            .select("doc_id", F.col("size").cast("long").alias("n_shingles"), grouped.alias("component_id")))
+            .select("doc_id", F.col("size").cast("long").alias("n_shingles"), grouped.alias("component_id"),
+                    F.when(F.col("size") == 0, 0).otherwise(F.col("links")).cast("long").alias("n_links")))

@@ -16,15 +16,17 @@ def shingles(text, words=5):
 
 def brute_force(texts):
     sets = {key: shingles(text) for key, text in texts.items()}
-    group = {key: key for key in texts}
+    group, links = {key: key for key in texts}, dict.fromkeys(texts, 0)
     for a in texts:
         for b in texts:
             common = len(sets[a] & sets[b])
             if a < b and common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                links[a] += 1
+                links[b] += 1
                 old, new = group[a], group[b]
                 group |= {key: new for key, own in group.items() if own == old}
     least = {own: min(key for key in group if group[key] == own) for own in set(group.values())}
-    return {key: (len(sets[key]), least[group[key]]) for key in texts}
+    return {key: (len(sets[key]), least[group[key]], links[key]) for key in texts}
 
 
 @pytest.fixture(scope="module")
@@ -59,14 +61,14 @@ def test_slabs_do_not_change_shingles(texts, monkeypatch):
 def test_near_duplicates(spark, texts, monkeypatch, block):
     monkeypatch.setattr(neardup, "BLOCK_DOCS", block)
     docs = spark.createDataFrame([(k, t, 0) for k, t in texts.items()], "doc_id long, text string, size int").repartition(4)
-    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in neardup.near_duplicates(docs).collect()}
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"], row["n_links"]) for row in neardup.near_duplicates(docs).collect()}
     assert found == brute_force(texts)
 
 
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, None), (None, "alone")], "doc_id long, text string")
     found = sorted(map(tuple, neardup.near_duplicates(docs).collect()), key=str)
-    assert found == sorted([(1, 1, 1), (1, 1, 1), (None, 1, 1), (None, 0, None), (None, 1, None)], key=str)
+    assert found == sorted([(1, 1, 1, 2), (1, 1, 1, 2), (None, 1, 1, 2), (None, 0, None, 0), (None, 1, None, 0)], key=str)
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 

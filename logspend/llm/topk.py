@@ -90,6 +90,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     rows are candidates like any. Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id.
 
+    Repeated query rows count once. If one id has different query vectors, it
+    gets the ``top`` best matches of all of them together, and a vector that
+    several of them match may stand there once for each.
+
     Every pair of a query block and a candidate block is one group, and each
     returns at most ``top`` rows per query, so no task holds more than one
     block of either side.
@@ -97,7 +101,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     finite = (F.col("embedding").isNotNull() & F.col("vec_id").isNotNull()
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))))
     whole = lambda df: df.where(finite).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    asked, offered = whole(queries), whole(vectors)
+    asked, offered = whole(queries).dropDuplicates(["vec_id", "embedding"]), whole(vectors)
     blocks = lambda df, rows: max(1, -(-df.count() // rows))
     ask_blocks, offer_blocks = blocks(asked, QUERY_ROWS), blocks(offered, CANDIDATE_ROWS)
     block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")

@@ -212,6 +212,14 @@ def test_search(spark):
     assert topk.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_queries_count_once(spark):
+    rng = np.random.default_rng(12)
+    table = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(60)], "vec_id long, embedding array<double>")
+    asked = table.where("vec_id < 3")
+    once, twice = (sorted(map(tuple, topk.top_k(table, queries).collect())) for queries in (asked, asked.unionByName(asked)))
+    assert once == twice and len({row[2] for row in once if row[0] == 0}) == topk.TOP
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 

@@ -5,10 +5,14 @@ Each takes (spark, folder) and works on the whole of its table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspend.llm import chunks, fingerprints, language, mixing, neardup, packing, repeats, sharding, topk, warc
+from logspend.llm import (chunks, filter_audit, fingerprints, language, mixing, neardup, packing, repeats, sharding,
+                          topk, toxicity, warc)
+
+# Score from which a document is called toxic.
+TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,12 +53,16 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(table(spark, folder, "documents"))
 
 
+def held_out() -> Column:
+    """A quarter of all documents, chosen by doc_id, that no model learns from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document; a quarter of them is never learned from."""
     docs = table(spark, folder, "documents")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
-    found = language.identify(docs, language.fit(docs, ~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+    found = language.identify(docs, language.fit(docs, ~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +78,16 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 75% of their five-word shingles."""
     return neardup.near_duplicates(table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of every document; a quarter of them is never learned from."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.score(docs, toxicity.fit(docs, table(spark, folder, "labels"), ~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -31,8 +31,8 @@ SYMBOLS = re.compile(rb"[#$%&*|]")
 CAPITALS = bytes(range(65, 91))
 # Characters of a text that decide where it is compared, as long as few texts share them.
 PREFIXES = (16, 256, 4096)
-# Text bytes that a task holds in tries before it passes the survivors on.
-SLAB_BYTES = 64 << 20
+# Characters that a task holds in tries before it passes the survivors on.
+SLAB_CHARACTERS = 64 << 20
 
 
 def failures(text: str) -> int:
@@ -137,7 +137,7 @@ def in_batches(rows):
         yield batch_of(held)
 
 
-def find_local_copies(batches):
+def find_local_copies(batches, slab: int):
     """First pass: masks of A to D, and copies within a slab of the task's texts.
 
     Rows whose text is null in the result are settled. A document without an id
@@ -153,7 +153,7 @@ def find_local_copies(batches):
                     continue
                 for key, source, mask, n in trie.add(text, document):
                     yield key, source, mask | COPY, n, None
-                if trie.size > SLAB_BYTES:
+                if trie.size > slab:
                     for kept, survivor in trie.survivors():
                         yield *survivor, kept
                     trie = Trie()
@@ -207,13 +207,13 @@ def add_prefix(texts: DataFrame) -> DataFrame:
     return texts.withColumn("prefix", key).drop(*[f"_{n}" for n in PREFIXES])
 
 
-def masks(docs: DataFrame) -> DataFrame:
+def masks(docs: DataFrame, slab: int = SLAB_CHARACTERS) -> DataFrame:
     """The failed filters of every document: doc_id, part (its source), mask and n, the number of such rows."""
     spark = docs.sparkSession
     path = f"{run_dir(spark, 'filters')}/survivors"
     (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")),
                  F.coalesce(F.col("text").cast("string"), F.lit("")))
-     .mapInArrow(find_local_copies, SCHEMA).write.option("compression", "zstd").parquet(path))
+     .mapInArrow(lambda batches: find_local_copies(batches, slab), SCHEMA).write.option("compression", "zstd").parquet(path))
     local = spark.read.schema(SCHEMA).parquet(path)
     dealt = (add_prefix(local.where("text is not null")).withColumn("start", F.left("text", F.lit(PREFIXES[0])))
              .repartitionByRange("start", "prefix").sortWithinPartitions("start", "prefix").drop("start"))
@@ -221,7 +221,7 @@ def masks(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id", "part", "mask").agg(F.sum("n").alias("n")))
 
 
-def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def audit(docs: DataFrame, labels: DataFrame, slab: int = SLAB_CHARACTERS) -> DataFrame:
     """Report every filter at every step of all 120 orders, for each source.
 
     ``docs`` holds doc_id, source and text; null texts and sources count as
@@ -236,7 +236,7 @@ def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = (labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.max((F.col("quality") == 1).cast("int")).alias("good"),
                   F.max((F.col("toxic") == 1).cast("int")).alias("toxic")))
-    marked = join_small(masks(docs), known, "doc_id", "left")
+    marked = join_small(masks(docs, slab), known, "doc_id", "left")
     counts = (marked.groupBy("part", "mask")
               .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.coalesce("good", F.lit(0))).alias("good"),
                    F.sum(F.col("n") * F.coalesce("toxic", F.lit(0))).alias("toxic"))

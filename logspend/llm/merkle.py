@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from logspend.config import cut_lineage
 
 FANOUT = 3
+# Levels of the tree that one task builds at a time, from 3^7 nodes to one.
 BLOCK_LEVELS = 7
-BLOCK = FANOUT ** BLOCK_LEVELS
 
 
 def leaf_digest(*columns: Column) -> Column:
@@ -39,10 +39,13 @@ def join_digests(digests) -> str:
     return sha256("".join(digests).encode()).hexdigest()
 
 
-def grow(nodes: list[str], total: int) -> list[list[str]]:
-    """All levels of a block, leaves first. ``total`` counts the nodes of the whole group on the lowest level."""
+def grow(nodes: list[str], total: int, depth: int) -> list[list[str]]:
+    """Up to ``depth`` levels above the nodes of a block, lowest first.
+
+    ``total`` counts the nodes of the whole group on the lowest level; the tree ends where one is left.
+    """
     levels = [nodes]
-    while total > 1 and len(levels) <= BLOCK_LEVELS:
+    while total > 1 and len(levels) <= depth:
         below = levels[-1]
         levels.append([join_digests(below[i:i + FANOUT]) for i in range(0, len(below), FANOUT)])
         total = -(-total // FANOUT)
@@ -85,9 +88,12 @@ def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
             .drop("_at", "_split", "_shift"))
 
 
+def with_block(nodes: DataFrame, depth: int) -> DataFrame:
+    return nodes.withColumn("block", F.floor(F.col("place") / FANOUT ** depth))
+
+
 def in_blocks(nodes: DataFrame, run, schema: str) -> DataFrame:
     """Call ``run`` with the rows of each aligned block, ordered by place, and return what it yields."""
-    names = nodes.columns
     target = [field.split(" ")[0] for field in schema.split(", ")]
 
     def walk(batches):
@@ -111,55 +117,52 @@ def in_blocks(nodes: DataFrame, run, schema: str) -> DataFrame:
 
     whole, text = pa.int64(), pa.string()
     types = {name: text for name in target} | {"place": whole, "total": whole, "doc_id": whole, "path": pa.list_(text)}
-    if "block" not in names:
-        nodes = nodes.withColumn("block", F.floor(F.col("place") / BLOCK))
     return (nodes.repartition("part", "block").sortWithinPartitions("part", "block", "place")
             .mapInArrow(walk, schema))
 
 
-def layers(nodes: DataFrame) -> list[DataFrame]:
+def layers(nodes: DataFrame, depth: int) -> list[DataFrame]:
     """The given nodes, the tops of their blocks, the tops of the blocks of those, and so on.
 
     The last layer has one node per part: its root.
     """
     def top(rows):
         total = rows[0]["total"]
-        return [(rows[0]["part"], rows[0]["block"], grow([row["digest"] for row in rows], total)[-1][0],
-                 -(-total // BLOCK))]
+        return [(rows[0]["part"], rows[0]["block"], grow([row["digest"] for row in rows], total, depth)[-1][0],
+                 -(-total // FANOUT ** depth))]
 
     found, largest = [nodes], None
     while largest != 1:
         lower = found[-1].select("part", "place", "digest", "total")
-        found.append(cut_lineage(in_blocks(lower, top, "part string, place long, digest string, total long")))
+        found.append(cut_lineage(in_blocks(with_block(lower, depth), top, "part string, place long, digest string, total long")))
         largest = found[-1].agg(F.max("total")).first()[0] or 1
     return found
 
 
-def with_headers(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def with_headers(nodes: DataFrame, above: DataFrame, depth: int) -> DataFrame:
     """Put what the layer above knows of a block in front of the block's rows."""
-    nodes = nodes.withColumn("block", F.floor(F.col("place") / BLOCK))
     header = above.select("part", F.col("place").alias("block"), F.lit(-1).cast("long").alias("place"), "path", "subroot")
-    return nodes.unionByName(header, allowMissingColumns=True)
+    return with_block(nodes, depth).unionByName(header, allowMissingColumns=True)
 
 
-def paths(found: list[DataFrame], tops: DataFrame, lowest: int) -> DataFrame:
+def paths(found: list[DataFrame], tops: DataFrame, lowest: int, depth: int) -> DataFrame:
     """The way from every node of a layer to the root: part, place, path and subroot.
 
     ``tops`` gives the same for the last layer.
     """
     def extend(rows):
         header, rows = rows[0], rows[1:]
-        levels = grow([row["digest"] for row in rows], rows[0]["total"])
+        levels = grow([row["digest"] for row in rows], rows[0]["total"], depth)
         return [(row["part"], row["place"], siblings(levels, i) + header["path"], header["subroot"])
                 for i, row in enumerate(rows)]
 
     for layer in reversed(found[lowest:-1]):
-        tops = in_blocks(with_headers(layer.select("part", "place", "digest", "total"), tops), extend,
+        tops = in_blocks(with_headers(layer.select("part", "place", "digest", "total"), tops, depth), extend,
                          "part string, place long, path array<string>, subroot string")
     return tops
 
 
-def verify(rows: DataFrame) -> DataFrame:
+def verify(rows: DataFrame, depth: int = BLOCK_LEVELS) -> DataFrame:
     """Build the manifest of ``rows`` and check each row's present content against its root.
 
     ``rows`` holds doc_id, source (the group), leaf (the digest that the manifest
@@ -174,20 +177,20 @@ def verify(rows: DataFrame) -> DataFrame:
     leaves = rows.select(F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("part"),
                          F.col("doc_id").cast("long").alias("doc_id"), F.col("leaf").alias("digest"), "present")
     leaves = cut_lineage(numbered(leaves, ["doc_id", "digest", "present"]))
-    found = layers(leaves)
+    found = layers(leaves, depth)
     groups = numbered(found[-1].select(F.lit("").alias("part"), F.col("part").alias("name"), "digest"), ["name"])
     groups = cut_lineage(groups)
-    upper = layers(groups)
+    upper = layers(groups, depth)
     first = upper[-1].first()
     root = first["digest"] if first else None
     no_path = F.array().cast("array<string>")
-    way = paths(upper, upper[-1].select("part", "place", no_path.alias("path"), F.lit("").alias("subroot")), 0)
+    way = paths(upper, upper[-1].select("part", "place", no_path.alias("path"), F.lit("").alias("subroot")), 0, depth)
     tops = (groups.join(way.select("place", "path"), "place")
             .select(F.col("name").alias("part"), F.lit(0).cast("long").alias("place"), "path", F.col("digest").alias("subroot")))
 
     def check(block):
         header, block = block[0], block[1:]
-        levels = grow([row["digest"] for row in block], block[0]["total"])
+        levels = grow([row["digest"] for row in block], block[0]["total"], depth)
         done = []
         for i, row in enumerate(block):
             path = siblings(levels, i) + header["path"]
@@ -195,7 +198,7 @@ def verify(rows: DataFrame) -> DataFrame:
                          copied_path(row["present"], path)[-1]))
         return done
 
-    checked = in_blocks(with_headers(leaves, paths(found, tops, 1)), check,
+    checked = in_blocks(with_headers(leaves, paths(found, tops, 1, depth), depth), check,
                         "doc_id long, leaf string, subroot string, proof_sha256 string, folded_root string")
     return checked.select("doc_id", "leaf", "subroot", F.lit(root).cast("string").alias("root"), "proof_sha256",
                           "folded_root", (F.col("folded_root") == F.lit(root).cast("string")).alias("verified"))

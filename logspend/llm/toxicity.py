@@ -28,12 +28,15 @@ SAMPLE_CHARACTERS = 20_000
 CALIBRATION_SHARE = 0.3
 ORDINARY_BYTES = 32 << 10
 TOXIC_BYTES = 6 << 10
+# Times that the ordinary dictionary is extended by what it lacks, and by how much.
+CORRECTIONS = 4
+CORRECTION_BYTES = 8 << 10
 # A word belongs to toxic text if this many toxic documents hold it, this many times as often as ordinary ones.
 MIN_DOCUMENTS = 3
 MIN_LIFT = 8
 # Windows added to every text, so that one odd window does not decide about a short one.
 PRIOR_WINDOWS = 3
-FLOORS = range(5)
+FLOORS = range(7)
 
 WINDOW = re.compile(rb".{1,64}[^ \t-\r]{0,64}", re.DOTALL)
 WORD = re.compile(rb"[a-z\x80-\xff]+")
@@ -66,12 +69,14 @@ class Gains:
     def __init__(self, ordinary: bytes, toxic: bytes):
         self.ordinary, self.both = compressor(ordinary), compressor(toxic + ordinary)
 
+    def of(self, window: bytes) -> int:
+        return len(self.ordinary.compress(window)) - len(self.both.compress(window))
+
     def __call__(self, text: str | None) -> np.ndarray:
         """For every floor of FLOORS, the gain above it, per window."""
         found, windows = Counter(), PRIOR_WINDOWS
         for window in WINDOW.finditer(folded(text)):
-            part = window.group()
-            found[len(self.ordinary.compress(part)) - len(self.both.compress(part))] += 1
+            found[self.of(window.group())] += 1
             windows += 1
         return np.array([sum(n * max(gain - floor, 0) for gain, n in found.items()) / windows for floor in FLOORS])
 
@@ -140,6 +145,11 @@ def train(rows: list[tuple[int, str, float]]) -> ToxicityModel:
     marked = [b" " + b" ".join(word for word in WORD.findall(text) if word in marks) for text in fitted[1]]
     ordinary = dictionary(ORDINARY_BYTES, [part for text in fitted[0] for part in WINDOW.findall(text)], 256)
     toxic = dictionary(TOXIC_BYTES, [text for text in marked if len(text) > 8], 32)
+    for _ in range(CORRECTIONS):
+        # Ordinary windows that the toxic dictionary shortens show what the ordinary one still lacks.
+        gain = Gains(ordinary, toxic)
+        missed = [part for text in fitted[0] for part in WINDOW.findall(text) if gain.of(part) > 1]
+        ordinary = dictionary(CORRECTION_BYTES, missed, 64) + ordinary
     gains, checked = Gains(ordinary, toxic), kept_back or rows
     measured = np.array([gains(text) for _, text, _ in checked])
     truth = np.array([label for label, _, _ in checked], float)

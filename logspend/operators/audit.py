@@ -205,9 +205,9 @@ def garbage_ratio(records: DataFrame) -> DataFrame:
     return agg.select("*", pct.alias("garbage_ratio_pct"))
 
 
-def raw_line_records(verdicts: DataFrame) -> DataFrame:
-    """Audit records straight from classified lines: svc is the app service, else the source."""
+def raw_line_records(verdicts: DataFrame, *more: str) -> DataFrame:
+    """Audit records, and ``more`` columns, of classified lines: svc is the app service, else the source."""
     svc = F.when(F.col("src") == "app",
                  F.coalesce(F.nullif(F.col("service"), F.lit("")), F.lit("-"))).otherwise(F.col("src"))
     return verdicts.select("src", svc.alias("svc"), "level", "queried_class", "retain",
-                           F.col("raw_bytes").alias("bytes"))
+                           F.col("raw_bytes").alias("bytes"), *more)

@@ -123,32 +123,6 @@ def rehydrate_requests_batch(spark: SparkSession, folder: str) -> DataFrame:
                         for c, name in (("_l", "lines"), ("_b", "bytes"), ("files", "files"))])
 
 
-def refile_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Move lines of stray archive files to the hour they carry, so that range requests stop reading them.
-
-    A file is stray when its path does not name its hour. Its lines are appended to the
-    archive ``root`` (a new one under the shared folder by default): dated ones to their
-    hours, the rest to ``undated``. Fails if the archive did not gain exactly these lines.
-    """
-    work = run_dir(spark, "refile")
-    root = root or f"{work}/archive"
-    path = F.col("path")
-    stray = read_table(spark, folder, "archive_lines").filter(
-        path.endswith(AR.ARCHIVE_SUFFIX) & AR.bare_path_hour(path).isNull())
-    lines = saved(stray.select("line_id", AR.written_hour(F.col("raw")).alias("hour"), "raw"), f"{work}/lines")
-
-    def content(rows: DataFrame) -> tuple:
-        mark = F.xxhash64("hour", F.coalesce("raw", F.lit(""))).cast("decimal(38,0)")
-        return tuple(rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(mark), F.lit(0))).first())
-
-    before = content(AR.read_archive(spark, root))
-    AR.write_archive(lines, root)
-    after, moved = content(AR.read_archive(spark, root)), content(lines)
-    if after != tuple(a + b for a, b in zip(before, moved)):
-        raise RuntimeError(f"{root} holds {after[0]} lines after adding {moved[0]} to {before[0]}, or other text")
-    return lines
-
-
 def _utc_hour(micros):
     """Epoch seconds of the UTC hour holding an instant given in epoch microseconds."""
     return ((micros - F.pmod(micros, F.lit(HOUR_MICROS))) / F.lit(1_000_000)).cast("bigint")

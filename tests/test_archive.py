@@ -1,6 +1,7 @@
 """Archive jobs: SQL statements, the written archive, and requests against brute force."""
 
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -124,25 +125,55 @@ def test_requests_batch_on_made_up_archive(spark, scratch):
     assert got[6] == (False, None, None, None)
 
 
-def test_refile_moves_dated_lines_of_stray_files(spark, scratch):
-    # Made-up archive lines; the last one lies in the hour layout already.
+def made_up_files(spark, root, files):
+    """Write made-up archive files, given as {path without suffix: lines}."""
+    rows = [(*name.rpartition("/")[::2], raw, i) for name, lines in files.items() for i, raw in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "folder string, name string, raw string, place int").coalesce(1)
+    AR.write_files(lines.sortWithinPartitions("folder", "name", "place"), root, "made-up")
+
+
+def contents(spark, root):
+    """Lines by hour and text."""
+    rows = AR.read_archive(spark, root).collect()
+    return sorted(((row["hour"] and row["hour"].hour) or -1, row["raw"]) for row in rows)
+
+
+def test_refile_moves_dated_lines_and_leaves_the_rest(spark, scratch):
     raws = ['{"ts":"2026-06-10T13:10:00+02:00"}', '{"ts":"soon","eventTime":"2026-06-10T09:59:59Z"}',
             "2026-06-10T12:00:00.123456789Z stdout F hello", '10.1.1.1 - - [10/Jun/2026:12:30:00 -0100] "-" 400 0',
-            "no time", "no time", "", '{"ts":5}', '{"ts":"2026-06-10T01:00:00Z"}']
+            "no time", "no time", "", '{"ts":5}']
     hours = [11, 9, 12, 13, None, None, None, None]
-    rows = [(i, "old.jsonl.gz" if i < 8 else "2026/06/10/12/a.jsonl.gz", i, raw) for i, raw in enumerate(raws)]
-    spark.createDataFrame([*rows, (99, "notes.txt", 1, "x")], "line_id long, path string, line_no long, raw string") \
-        .write.parquet(f"{scratch}/archive_lines.parquet")
-    for times in (1, 2):
-        got = AP.refile_archive(spark, scratch, f"{scratch}/archive").orderBy("line_id").collect()
-        assert [row["hour"] and row["hour"].hour for row in got] == hours
-        assert [row["raw"] for row in got] == raws[:8]
-        assert AR.read_archive(spark, f"{scratch}/archive").filter("path like '2026/06/10/%'").count() == 4 * times
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_refile_takes_every_line_of_stray_files(spark, scale):
-    folder = data_dir(scale)
-    stray = duck(folder).execute(r"SELECT count(*) FROM archive_lines WHERE path LIKE '%.jsonl.gz' "
-                                 r"AND NOT regexp_matches(path, '^\d+/\d+/\d+/\d+/[^/]+$')").fetchone()[0]
-    assert AP.refile_archive(spark, folder).count() >= stray
+    root = f"{scratch}/archive"
+    made_up_files(spark, root, {"old": raws, "other/kept": ["no time either"],
+                                "2026/06/10/12/a": ['{"ts":"2026-06-10T01:00:00Z"}']})
+    found = AR.refile(spark, root).where("path = 'old.jsonl.gz'").orderBy("line_no").collect()
+    assert [(row["hour"] and row["hour"].hour, row["raw"]) for row in found] == list(zip(hours, raws))
+    want = sorted([(hour or -1, raw) for hour, raw in zip(hours, raws)]
+                  + [(-1, "no time either"), (12, '{"ts":"2026-06-10T01:00:00Z"}')])
+    assert contents(spark, root) == want
+    files = {row["path"] for row in AR.catalogue(spark, root).collect()}
+    assert AR.refile(spark, root).count() == 5
+    assert {row["path"] for row in AR.catalogue(spark, root).collect()} == files and "other/kept.jsonl.gz" in files
+    assert contents(spark, root) == want
+
+
+def test_compaction_keeps_lines_and_order(spark, scratch):
+    root = f"{scratch}/archive"
+    made_up_files(spark, root, {"2026/06/10/12/b": ["3", "", "5"], "2026/06/10/12/a": ["1", "2"], "2026/06/10/13/a": ["x"], "stray": ["s"]})
+    before = contents(spark, root)
+    lines = lambda: [(row["hour"].hour, row["position"], row["raw"])
+                     for row in AR.compact(spark, root).orderBy("hour", "position").collect()]
+    want = [(12, 1, "1"), (12, 2, "2"), (12, 3, "3"), (12, 4, ""), (12, 5, "5"), (13, 1, "x")]
+    assert lines() == want and contents(spark, root) == before
+    files = sorted(map(tuple, AR.catalogue(spark, root).collect()))
+    assert lines() == want and sorted(map(tuple, AR.catalogue(spark, root).collect())) == files
+    AR.write_archive(spark.createDataFrame([("late",)], "raw string").withColumn("hour", F.lit(dt.datetime(2026, 6, 10, 13))), root)
+    assert sorted(lines()[5:]) == [(13, 1, "late"), (13, 2, "x")]
+    assert AR.catalogue(spark, root).where("path like '2026/06/10/13/%'").count() == 1
+
+
+def test_an_archive_of_other_tools_is_listed(spark, scratch):
+    os.makedirs(f"{scratch}/2026/06/10/12")
+    with gzip.open(f"{scratch}/2026/06/10/12/x.jsonl.gz", "wb") as file:
+        file.write(b"one\r\ntwo\nlast without an end")
+    assert [row["raw"] for row in AR.read_archive(spark, scratch).orderBy("line_no").collect()] == ["one\r", "two", "last without an end"]

@@ -268,12 +268,11 @@ def read_dedupe_ttl(spark: SparkSession, out: str) -> DataFrame:
 def start_meter(payloads: DataFrame, out: str, checkpoint: str, trigger: dict = ALL_THERE_IS):
     """Running per-lane counts of accepted deliveries, and cold events appended to ``out/archive``.
 
-    A redelivery (same id and receive time) is dropped whenever it comes, and a
-    late delivery counts like any other. Each batch's counts are written to ``out/counts/batch=<id>``,
-    replacing that batch's folder if it is replayed; the running meter is
-    their sum. Refused deliveries are counted under a null lane.
+    A redelivery (same id, whenever it is received) is dropped, and a late delivery
+    counts like any other. Each batch's counts are written to ``out/counts/batch=<id>``,
+    replacing that batch's folder if it is replayed; the running meter is their sum. Refused deliveries are counted under a null lane.
     """
-    once = ["payload_id", "received_at"]
+    once = ["payload_id"]
 
     def write_counts(batch: DataFrame, number: int):
         (batch.groupBy(F.when(F.col("accepted"), F.col("lane")).alias("lane"))

@@ -35,7 +35,8 @@ def test_late_lines(spark, scratch):
 
 def test_late_payloads(spark, scratch):
     body = '{"level":"INFO"}'
-    rows = [(1, "hot", NOON, body)], [(2, "hot", NOON, body)], [(3, "hot", NOON - dt.timedelta(hours=9), body), (1, "hot", NOON, body)]
+    rows = [(1, "hot", NOON, body)], [(2, "hot", NOON, body)], [(3, "hot", NOON - dt.timedelta(hours=9), body),
+                                                               (1, "hot", NOON + dt.timedelta(minutes=5), body)]
     folder = landed(spark, f"{scratch}/payloads", S.PAYLOAD_SCHEMA, *rows)
     S.await_all(S.start_meter(S.read_stream(spark, folder, S.PAYLOAD_SCHEMA, 1), f"{scratch}/meter", f"{scratch}/meter-checkpoint"))
     counts = spark.read.parquet(f"{scratch}/meter/counts").groupBy("lane").sum("payloads").collect()

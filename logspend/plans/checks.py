@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspend.operators import checks as K
+from logspend.operators.rules import moved_lines
 from logspend.plans.archive import archive_round_trip
 from logspend.plans.classification import lines_of, windowed_verdicts_of
 from logspend.plans.tables import read_table
@@ -36,3 +37,8 @@ def policy_checks(spark: SparkSession, folder: str) -> DataFrame:
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Lane counts and garbage share under the default and the offline rule sets."""
     return K.profile_drift(lines_of(spark, folder))
+
+
+def rule_set_diff_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that would take another lane under the offline rules, with the rule that decides it."""
+    return moved_lines(lines_of(spark, folder))

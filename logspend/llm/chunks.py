@@ -1,14 +1,12 @@
 """Substring deduplication with content-defined chunks.
 
-Repeated passages are found with chunks that overlap: a text is cut where the
-anchor of its strings changes, and each chunk holds all strings of its anchor
-whole, so that no passage is lost at a cut. Equal chunks are merged by digest,
-and different ones around one anchor are compared byte by byte.
-
-The table of chunks has chunks without overlap. A gear hash rolls over the bytes
-of each text and cuts it where the hash of the last bytes matches a mask. An
-insertion shifts the bytes behind it but not the places where they are cut, so a
-repeated passage gives the same chunks in any document.
+A gear hash rolls over the bytes of each text and cuts it where the hash of the
+last bytes matches a mask. An insertion shifts the bytes behind it but not the
+places where they are cut, so a repeated passage gives the same chunks in any
+document. Chunks are dealt out and matched by digest. Matched chunks in a row,
+with copies in a row, form one run. A passage rarely begins and ends at a cut, so
+each run is then extended byte by byte, against the text around its copy, to
+where the two part.
 """
 
 from __future__ import annotations
@@ -19,22 +17,30 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logspend.config import cut_lineage
 from logspend.llm import repeats
 from logspend.llm.rolling import CODES, SLAB
 
-LEAST = 24
+LEAST = 20
 MOST = 128
-# One place in 32 is a cut; the hash covers the last 32 bytes.
-MASK = np.uint32(0xF8000000)
+# One place in 16 is a cut; the hash covers the last 32 bytes.
+MASK = np.uint32(0xF0000000)
 REACH = 32
 # Shorter repeats are idioms, headings and common lines rather than passages.
 LEAST_REPEAT = 160
+# Text before and after a run that is held against its copy.
+AROUND = 320
+CHUNK = np.dtype([("low", "<u8"), ("high", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
 def cut_points(data: np.ndarray) -> list[int]:
-    """End of every chunk; the last one is the end of the text."""
+    """End of every chunk; the last one is the end of the text.
+
+    Where no hash matches the mask for MOST bytes, as in text that repeats one
+    word, the largest hash makes the cut, so that such text is cut alike too.
+    """
     gear = CODES.astype(np.uint32)
-    marks = []
+    slabs = []
     for start in range(0, len(data), SLAB):
         before = min(start, REACH - 1)
         rolled = gear[data[start - before:start + SLAB]]
@@ -44,46 +50,162 @@ def cut_points(data: np.ndarray) -> list[int]:
             earlier = rolled[:-step] << np.uint32(step)
             rolled = np.concatenate((rolled[:step], rolled[step:] + earlier))
             step *= 2
-        marks.append(np.flatnonzero((rolled[before:] & MASK) == 0) + start + 1)
-    ends, last = [], 0
-    for mark in np.concatenate(marks).tolist() if marks else []:
+        slabs.append(rolled[before:])
+    if not slabs:
+        return []
+    hashes, ends, last = np.concatenate(slabs), [], 0
+    for mark in [*(np.flatnonzero((hashes & MASK) == 0) + 1).tolist(), len(data)]:
         while mark - last > MOST:
-            last += MOST
+            last += MOST - int(hashes[last + LEAST - 1:last + MOST][::-1].argmax())
             ends.append(last)
-        if mark - last >= LEAST:
+        if mark - last >= LEAST or last < mark == len(data):
             last = mark
             ends.append(last)
-    while len(data) - last > MOST:
-        last += MOST
-        ends.append(last)
-    if last < len(data):
-        ends.append(len(data))
     return ends
 
 
-def chunk_table(docs: DataFrame) -> DataFrame:
-    """One row per chunk: doc_id, start, length and a 128-bit digest in two numbers."""
-    def run(batches):
+def chunks_of(doc: int, raw: bytes, least: int) -> np.ndarray:
+    """The chunks of a text. One shorter than ``least`` is a single chunk, which equals only copies of the whole."""
+    ends = cut_points(np.frombuffer(raw, np.uint8)) if len(raw) >= least else [len(raw)] if raw else []
+    starts = [0, *ends[:-1]] if ends else []
+    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(starts, ends)), "<u8")
+    out = np.empty(len(ends), CHUNK)
+    out["low"], out["high"], out["doc"], out["start"] = digests[::2], digests[1::2], doc, starts
+    out["length"] = np.array(ends, np.int64) - out["start"]
+    if len(raw) < least:
+        out["high"] ^= np.uint64(1)
+    return out
+
+
+def match_equal(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each group of equal chunks, and the later ones as (doc, traced span) records."""
+    found = found[np.lexsort((found["start"], found["doc"], found["high"], found["low"]))]
+    first = np.ones(len(found), bool)
+    first[1:] = (found["low"][1:] != found["low"][:-1]) | (found["high"][1:] != found["high"][:-1])
+    leader = found[np.maximum.accumulate(np.where(first, np.arange(len(found)), 0))] if len(found) else found
+    # Rows that share an id and a text give the same chunk at the same place.
+    later = (found["doc"] != leader["doc"]) | (found["start"] != leader["start"])
+    spans = np.empty(int(later.sum()), [("doc", "<i8"), *repeats.TRACED.descr])
+    again, leader = found[later], leader[later]
+    spans["doc"], spans["start"], spans["end"] = again["doc"], again["start"], again["start"] + again["length"]
+    spans["first_doc"], spans["first_start"] = leader["doc"], leader["start"]
+    return found[first], spans
+
+
+def by_doc(spans: np.ndarray):
+    """Each document with its spans as bytes."""
+    spans = spans[np.argsort(spans["doc"], kind="stable")]
+    cuts = np.flatnonzero(np.concatenate(([True], spans["doc"][1:] != spans["doc"][:-1]))) if len(spans) else []
+    for a, b in zip(cuts, [*cuts[1:], len(spans)]):
+        yield int(spans["doc"][a]), np.ascontiguousarray(spans[a:b]).tobytes()
+
+
+def matched_runs(texts: DataFrame, least: int) -> DataFrame:
+    """Runs of chunks that stand earlier: doc, start, end, first_doc, first_start and first_end of the copy."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spanned = np.dtype([("doc", "<i8"), *repeats.TRACED.descr])
+
+    def cut(batches):
+        names, types = ["part", "doc", "chunks", "spans"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                raw = (text or "").encode("utf-8", "surrogatepass")
-                ends = cut_points(np.frombuffer(raw, np.uint8))
-                if not ends:
-                    continue
-                starts = [0, *ends[:-1]]
-                digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(starts, ends)), "<i8")
-                first = np.array(starts, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(ends), pa.int64()), pa.array(first), pa.array(np.array(ends) - first),
-                     pa.array(digests[::2]), pa.array(digests[1::2])], names=["doc_id", "start", "length", "low", "high"])
+            found = [chunks_of(doc, text.encode("utf-8", "surrogatepass"), least)
+                     for doc, text in zip(*(column.to_pylist() for column in batch.columns))]
+            if not sum(map(len, found)):
+                continue
+            # Copies within a batch are settled here, so that a common chunk travels once a batch.
+            found, spans = match_equal(np.concatenate(found))
+            part = (found["low"] % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(parts + 1))
+            rows = [(doc % parts, doc, None, packed) for doc, packed in by_doc(spans)]
+            rows += [(i, None, found[order[a:b]].tobytes(), None) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            yield repeats.batch_of(rows, names, types)
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, start long, length long, low long, high long"))
+    def settle(batches):
+        names, types = ["doc", "spans"], [pa.int64(), pa.binary()]
+        held = []
+        for batch in batches:
+            known = [(doc, spans) for doc, spans in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()) if spans]
+            if known:
+                yield repeats.batch_of(known, names, types)
+            held += [np.frombuffer(x, CHUNK) for x in batch.column(2).to_pylist() if x is not None]
+        rows = list(by_doc(match_equal(np.concatenate(held))[1])) if held else []
+        for at in range(0, len(rows), 20_000):
+            yield repeats.batch_of(rows[at:at + 20_000], names, types)
+
+    def link(batches):
+        names = ["doc", "start", "end", "first_doc", "first_start", "first_end"]
+        for batch in batches:
+            for lists in batch.column(1).to_pylist():
+                found = np.unique(np.frombuffer(b"".join(lists), spanned))
+                found = found[np.argsort(found["start"], kind="stable")]
+                size = found["end"] - found["start"]
+                fresh = np.ones(len(found), bool)
+                fresh[1:] = ((found["start"][1:] != found["end"][:-1]) | (found["first_doc"][1:] != found["first_doc"][:-1])
+                             | (found["first_start"][1:] != (found["first_start"] + size)[:-1]))
+                first, last = np.flatnonzero(fresh), np.append(np.flatnonzero(fresh)[1:], len(found)) - 1
+                columns = [found["doc"][first], found["start"][first], found["end"][last], found["first_doc"][first],
+                           found["first_start"][first], (found["first_start"] + size)[last]]
+                yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in columns], names=names)
 
+    dealt = (texts.select("doc", "text").mapInArrow(cut, "part int, doc long, chunks binary, spans binary")
+             .repartitionById(parts, F.col("part")))
+    matches = dealt.mapInArrow(settle, "doc long, spans binary").groupBy("doc").agg(F.collect_list("spans").alias("spans"))
+    return cut_lineage(matches.mapInArrow(link, "doc long, start long, end long, first_doc long, first_start long, first_end long"))
 
-def anchor_length(least: int) -> int:
-    """Bytes of the piece that brings equal strings of ``least`` bytes together."""
-    return max(1, min(repeats.GRAM, least // 2), least - 200)
+
+def common_end(left: bytes, right: bytes) -> int:
+    """How many bytes two strings share at their ends."""
+    size = min(len(left), len(right))
+    differs = int.from_bytes(left[len(left) - size:]) ^ int.from_bytes(right[len(right) - size:])
+    return ((differs & -differs).bit_length() - 1) // 8 if differs else size
+
+
+def common_start(left: bytes, right: bytes) -> int:
+    size = min(len(left), len(right))
+    return (8 * size - (int.from_bytes(left[:size]) ^ int.from_bytes(right[:size])).bit_length()) // 8
+
+
+def extended(texts: DataFrame, runs: DataFrame, least: int) -> DataFrame:
+    """Runs to their true ends: doc, start, end, first_doc and first_start. Those shorter than ``least`` go.
+
+    Past a run lies less than one chunk of common text, or text that another run
+    covers. So only that much is fetched, once for each place, however many copies ask for it.
+    """
+    def around(batches):
+        for batch in batches:
+            rows = []
+            for doc, text, places in zip(*(column.to_pylist() for column in batch.columns)):
+                raw = text.encode("utf-8", "surrogatepass")
+                rows += [(doc, place["start"], place["end"], raw[max(place["start"] - AROUND, 0):place["start"]],
+                          raw[place["end"]:place["end"] + AROUND]) for place in places]
+            if rows:
+                yield repeats.batch_of(rows, ["doc", "start", "end", "before", "after"],
+                                       [pa.int64()] * 3 + [pa.binary()] * 2)
+
+    def extend(batches):
+        names = ["doc", "start", "end", "first_doc", "first_start"]
+        for batch in batches:
+            rows = []
+            for doc, start, end, first_doc, first_start, before, after, first_before, first_after in zip(
+                    *(column.to_pylist() for column in batch.columns)):
+                left, right = common_end(before, first_before), common_start(after, first_after)
+                whole = not (before or after or first_before or first_after)
+                if whole or end - start + left + right >= least:
+                    rows.append((doc, start - left, end + right, first_doc, first_start - left))
+            if rows:
+                yield repeats.batch_of(rows, names, [pa.int64()] * 5)
+
+    copies = runs.select(F.col("first_doc").alias("doc"), F.col("first_start").alias("start"), F.col("first_end").alias("end"))
+    places = runs.select("doc", "start", "end").unionByName(copies).distinct().groupBy("doc") \
+        .agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    texts = texts.select("doc", "text").join(places, "doc")
+    near = cut_lineage(texts.mapInArrow(around, "doc long, start long, end long, before binary, after binary")
+                       .dropDuplicates(["doc", "start", "end"]))
+    first = near.select(*[F.col(name).alias(f"first_{name}") for name in near.columns])
+    return (runs.join(near, ["doc", "start", "end"]).join(first, ["first_doc", "first_start", "first_end"])
+            .select("doc", "start", "end", "first_doc", "first_start", "before", "after", "first_before", "first_after")
+            .mapInArrow(extend, "doc long, start long, end long, first_doc long, first_start long"))
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
@@ -94,8 +216,9 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     per passage: doc_id, start, length, first_doc_id and first_start of an
     earlier copy of its beginning, and n_kept and n_removed, the bytes of its
     document outside and inside of all its passages. Passages that touch or
-    overlap are one, even if their copies stand in different documents. Null and
-    empty texts have none.
+    overlap are one, even if their copies stand in different documents. A passage
+    is missed if no whole chunk lies within it, which is rare from twice the
+    length of an average chunk on. Null and empty texts have none.
     Rows that share a doc_id and a text count as one document.
     """
     texts = repeats.texts_of(docs)
@@ -103,17 +226,17 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     def run(batches):
         names = ["doc_id", "start", "length", "first_doc_id", "first_start", "n_kept", "n_removed"]
         for batch in batches:
-            for doc, size, lists in zip(*(column.to_pylist() for column in batch.columns)):
-                found = np.sort(np.frombuffer(b"".join(lists), repeats.TRACED), order="start")
-                found = found[found["start"] < size]
-                found = repeats.merged(found["start"], np.minimum(found["end"], size), found["first_doc"], found["first_start"])
+            for doc, size, spans in zip(*(column.to_pylist() for column in batch.columns)):
+                start, end, *copy = np.array(sorted(tuple(span.values()) for span in spans), np.int64).T
+                found = repeats.merged(start, end, *copy)
                 length = found["end"] - found["start"]
                 removed = int(length.sum())
                 columns = [np.full(len(found), doc), found["start"], length, found["first_doc"], found["first_start"],
                            np.full(len(found), size - removed), np.full(len(found), removed)]
                 yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in columns], names=names)
 
-    spans = repeats.repeat_spans(texts, least, anchor_length(least), short=True, traced=True)
+    spans = (extended(texts, matched_runs(texts, least), least).groupBy("doc")
+             .agg(F.collect_list(F.struct("start", "end", "first_doc", "first_start")).alias("spans")))
     sizes = texts.select("doc", F.octet_length("text").alias("size")).distinct()
     found = (sizes.join(spans, "doc").select("doc", "size", "spans")
              .mapInArrow(run, "doc_id long, start long, length long, first_doc_id long, first_start long, "
@@ -128,5 +251,21 @@ def remove_passages(docs: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
     n_removed are bytes. Characters that lost some of their bytes go whole. A
     null text becomes empty.
     """
-    cut = repeats.remove_repeats(docs, least, anchor_length(least), with_text=True, short=True)
-    return cut.select("doc_id", "text", (F.col("n_bytes") - F.col("n_removed")).alias("n_kept"), "n_removed")
+    def cut(batches):
+        for batch in batches:
+            rows = []
+            for doc, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
+                raw, kept, last = text.encode("utf-8", "surrogatepass"), [], 0
+                for start, length in sorted(tuple(span.values()) for span in spans or []):
+                    kept.append(raw[last:start])
+                    last = start + length
+                left = b"".join([*kept, raw[last:]])
+                rows.append((None if doc == repeats.NO_ID else doc, left.decode("utf-8", "ignore"), len(left), len(raw) - len(left)))
+            if rows:
+                yield repeats.batch_of(rows, ["doc_id", "text", "n_kept", "n_removed"],
+                                       [pa.int64(), pa.string(), pa.int64(), pa.int64()])
+
+    spans = (repeated_passages(docs, least).groupBy(F.coalesce("doc_id", F.lit(repeats.NO_ID)).alias("doc"))
+             .agg(F.collect_list(F.struct("start", "length")).alias("spans")))
+    return (repeats.texts_of(docs).join(spans, "doc", "left").select("doc", "text", "spans")
+            .mapInArrow(cut, "doc_id long, text string, n_kept long, n_removed long"))

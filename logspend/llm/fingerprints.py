@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from logspend.llm.rolling import minimizers, mixed, substring_hashes
 
-GRAM = 24
-WINDOW = 48
+# Half of a text of 70 bytes still holds a hash that an edited copy keeps.
+GRAM = 12
+WINDOW = 24
 _NO_ID = -(1 << 63)
 
 
@@ -111,32 +112,35 @@ def compare_with_successor(docs: DataFrame, gram: int = GRAM, window: int = WIND
     The edit replaces the last half of the characters by the first ones of the
     next document in descending order of doc_id (the last is followed by the
     first). ``near_edited`` and ``near_next`` are the likeness of a document to
-    its edited text and to that next document. Texts cross the network once.
+    its edited text and to that next document; ``positions`` says at which byte each
+    hash of ``fingerprint`` starts. Texts cross the network once.
 
     Null texts are empty, null ids come last, and rows that share an id follow
     each other in order of text. An empty table gives an empty result.
     """
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-              "near_edited double, near_next double")
+              "near_edited double, near_next double, positions array<int>")
 
     def compare(doc, after):
-        (key, text, kept), (_, after_text, after_kept) = doc, after
+        (key, text, (kept, places)), (_, after_text, (after_kept, _)) = doc, after
         half = len(text) // 2
         edited = text[:len(text) - half] + after_text[:half]
         changed = winnow(edited, gram, window)[0]
         return (None if key == _NO_ID else key, len(text), hashlib.sha256(edited.encode("utf-8")).hexdigest(),
-                as_text(kept), as_text(changed), likeness(kept, changed), likeness(kept, after_kept))
+                as_text(kept), as_text(changed), likeness(kept, changed), likeness(kept, after_kept),
+                places.astype(np.int32))
 
     def run(batches):
         names = [x.split()[0] for x in schema.split(", ")]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(),
+                 pa.list_(pa.int32())]
         waiting = None
         for batch in batches:
             rows = []
             for key, text, borrowed in zip(*(batch.column(name).to_pylist() for name in ("id", "text", "borrowed"))):
                 if borrowed and waiting is None:
                     continue
-                doc = (key, text, winnow(text, gram, window)[0])
+                doc = (key, text, winnow(text, gram, window))
                 if waiting is not None:
                     rows.append(compare(waiting, doc))
                 waiting = None if borrowed else doc

@@ -8,7 +8,6 @@ Averaging is linear, so prediction sums one small row of scores per subword.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,6 @@ SAMPLE_PER_LANGUAGE = 600
 CALIBRATION_SHARE = 0.25
 # Texts scoring lower than this share of correctly recognised ones are rejected.
 REJECTED_SHARE = 0.001
-LETTER = re.compile(r"[^\W\d_]")
 
 # Letters keep their byte in lower case, other ASCII bytes become a word end.
 _FOLD = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32
@@ -79,7 +77,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether the text is rejected."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         chances = softmax(self.logits(text) / self.temperature)
         best = int(chances.argmax())

@@ -90,11 +90,39 @@ def test_fingerprints(docs, empty):
         own, other = fingerprints.winnow(text)[0], fingerprints.winnow(edited)[0]
         assert row["fingerprint"] == fingerprints.as_text(own)
         assert row["near_edited"] == pytest.approx(fingerprints.likeness(own, other))
+        assert row["positions"] == fingerprints.winnow(text)[1].tolist()
         assert row["near_next"] == pytest.approx(fingerprints.likeness(own, fingerprints.winnow(after)[0]))
     assert fingerprints.compare_with_successor(empty).count() == 0
     assert fingerprints.fingerprints(docs).count() == len(texts)
 
 
+def test_winnowing_equals_a_plain_search():
+    """Of every window of grams the smallest hash is kept, the rightmost if several tie, and nothing else."""
+    rng = np.random.default_rng(7)
+    for size in (13, 40, 300):
+        text = "".join(rng.choice(list("ab é"), size))
+        raw = text.encode()
+        hashes = [int(substring_hashes(np.frombuffer(raw[i:i + 12], np.uint8), 12)[0]) >> 32 for i in range(len(raw) - 11)]
+        window = min(24, len(hashes))
+        kept = {max(range(i, i + window), key=lambda at: (-hashes[at], at)) for i in range(len(hashes) - window + 1)}
+        found, places = fingerprints.winnow(text)
+        assert places.tolist() == sorted(kept) and found.tolist() == [hashes[at] for at in sorted(kept)]
+
+
+def test_half_of_a_short_text_is_recognised():
+    rng = np.random.default_rng(8)
+    said = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    for size in (70, 80, 120):
+        for _ in range(200):
+            text = said(size)
+            assert fingerprints.likeness(fingerprints.winnow(text)[0], fingerprints.winnow(text[:size - size // 2] + said(size // 2))[0]) > 0
+
+
+def test_fractions_and_numbers_are_no_letters():
+    model = language.LanguageModel(("en",), np.zeros((language.BUCKETS, 1), np.float32), 1.0, 0.0)
+    assert [model.predict(text)[0] for text in ("½ ² ①", "12 %", "½ a")] == ["und", "und", "en"]
+
+
 def test_one_document_follows_itself(spark):
     alone = spark.createDataFrame([(None, "only one", None, None, None, 1, "")], DOCS)
     row = fingerprints.compare_with_successor(alone).first()

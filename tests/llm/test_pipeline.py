@@ -48,3 +48,22 @@ def test_empty_table(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_kept(spark, folder, scratch):
+    """Made-up rows: a repeat between two of them must not cut the others at the same places."""
+    rng = np.random.default_rng(10)
+    said = lambda n: " ".join("".join(chr(c) for c in rng.integers(97, 123, 6)) for _ in range(n))
+    passage = said(40)
+    texts = [said(80) + passage, said(60), passage + said(70), said(90), said(75)]
+    rows = [(key, text, "en", "a", len(text)) for key, text in zip([None, None, None, 7, 7], texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for number, stage in enumerate((pipeline.one_of_each_group, pipeline.without_repeats, pipeline.mixed)):
+        stage(spark, docs, folder).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+        found = [(row["doc_id"], row["text"]) for row in docs.collect()]
+        assert sorted({(key or 0) for key, _ in found}) == [0, 7]
+        if number < 2:
+            assert len(found) == 5 and sum(text in texts for _, text in found) == 5 - number
+    whole = {text for _, text in found}
+    assert len(whole) >= 4 and all(any(part in text for text in texts) for part in whole)

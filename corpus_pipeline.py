@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 from logspend.config import run_dir
 from logspend.llm import language, mixing, neardup, packing, repeats
 from logspend.llm.queries import table
+from logspend.operators.sizing import join_small
+
+
+def with_own_id(docs: DataFrame) -> DataFrame:
+    """Add the column own_id, and make doc_id tell rows apart that lack an id or share one.
+
+    Such rows get a negative id made from their id and text; only equal rows still share it.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared"))
+    marked = join_small(docs.withColumn("own_id", F.col("doc_id")), shared, "doc_id", "left")
+    made = -1 - F.shiftrightunsigned(F.xxhash64("own_id", "text"), 2)
+    return marked.withColumn("doc_id", F.when(F.col("own_id").isNull() | F.col("shared"), made).otherwise(F.col("own_id"))).drop("shared")
 
 
 def recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,18 +47,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that stand earlier in the corpus; those left empty go."""
-    cut = repeats.remove_repeats(docs, with_text=True, carried=["lang", "source"])
+    cut = repeats.remove_repeats(with_own_id(docs), with_text=True, carried=["lang", "source", "own_id"])
     return (cut.where("n_removed = 0 or text <> ''")
-            .select("doc_id", "text", "lang", "source", F.char_length("text").cast("long").alias("n_chars")))
+            .select(F.col("own_id").alias("doc_id"), "text", "lang", "source", F.char_length("text").cast("long").alias("n_chars")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them.
 
     The last copy of the document at the edge of a source's budget holds only
-    the words taken, with single spaces between them. Rows that share an id are
-    taken alike.
+    the words taken, with single spaces between them. Equal rows are taken alike.
     """
+    docs = with_own_id(docs)
     words = mixing.word_count(F.col("text"))
     drawn = mixing.mix(docs, words, table(spark, folder, "labels"))
     taken = drawn.where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
@@ -56,7 +68,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
                                        F.lit(1), left.cast("int")), " ")
     return (docs.join(taken, "doc_id").withColumn("copy", F.explode(copies))
             .withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(first_words))
-            .select("doc_id", "text", "lang", "source", F.char_length("text").cast("long").alias("n_chars")))
+            .select(F.col("own_id").alias("doc_id"), "text", "lang", "source", F.char_length("text").cast("long").alias("n_chars")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

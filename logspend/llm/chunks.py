@@ -29,8 +29,11 @@ REACH = 32
 # Shorter repeats are idioms, headings and common lines rather than passages.
 LEAST_REPEAT = 160
 # Text before and after a run that is held against its copy.
-AROUND = 320
-CHUNK = np.dtype([("low", "<u8"), ("high", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("length", "<i4")])
+AROUND = 128
+# A chunk: 96 bits of its digest, its document and its place there.
+CHUNK = np.dtype([("low", "<u8"), ("high", "<u4"), ("doc", "<i8"), ("start", "<i4"), ("length", "<u2")])
+# A chunk that stands earlier, and where.
+SPANNED = np.dtype([("doc", "<i8"), *repeats.TRACED.descr])
 
 
 def cut_points(data: np.ndarray) -> list[int]:
@@ -70,10 +73,10 @@ def chunks_of(doc: int, raw: bytes, least: int) -> np.ndarray:
     starts = [0, *ends[:-1]] if ends else []
     digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(starts, ends)), "<u8")
     out = np.empty(len(ends), CHUNK)
-    out["low"], out["high"], out["doc"], out["start"] = digests[::2], digests[1::2], doc, starts
+    out["low"], out["high"], out["doc"], out["start"] = digests[::2], digests[1::2] >> np.uint64(32), doc, starts
     out["length"] = np.array(ends, np.int64) - out["start"]
     if len(raw) < least:
-        out["high"] ^= np.uint64(1)
+        out["high"] ^= np.uint32(1)
     return out
 
 
@@ -85,7 +88,7 @@ def match_equal(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     leader = found[np.maximum.accumulate(np.where(first, np.arange(len(found)), 0))] if len(found) else found
     # Rows that share an id and a text give the same chunk at the same place.
     later = (found["doc"] != leader["doc"]) | (found["start"] != leader["start"])
-    spans = np.empty(int(later.sum()), [("doc", "<i8"), *repeats.TRACED.descr])
+    spans = np.empty(int(later.sum()), SPANNED)
     again, leader = found[later], leader[later]
     spans["doc"], spans["start"], spans["end"] = again["doc"], again["start"], again["start"] + again["length"]
     spans["first_doc"], spans["first_start"] = leader["doc"], leader["start"]
@@ -103,7 +106,6 @@ def by_doc(spans: np.ndarray):
 def matched_runs(texts: DataFrame, least: int) -> DataFrame:
     """Runs of chunks that stand earlier: doc, start, end, first_doc, first_start and first_end of the copy."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spanned = np.dtype([("doc", "<i8"), *repeats.TRACED.descr])
 
     def cut(batches):
         names, types = ["part", "doc", "chunks", "spans"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
@@ -122,36 +124,48 @@ def matched_runs(texts: DataFrame, least: int) -> DataFrame:
             yield repeats.batch_of(rows, names, types)
 
     def settle(batches):
-        names, types = ["doc", "spans"], [pa.int64(), pa.binary()]
         held = []
         for batch in batches:
-            known = [(doc, spans) for doc, spans in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()) if spans]
+            known = [spans for spans in batch.column(3).to_pylist() if spans]
             if known:
-                yield repeats.batch_of(known, names, types)
+                yield one_by_one(np.frombuffer(b"".join(known), SPANNED))
             held += [np.frombuffer(x, CHUNK) for x in batch.column(2).to_pylist() if x is not None]
-        rows = list(by_doc(match_equal(np.concatenate(held))[1])) if held else []
-        for at in range(0, len(rows), 20_000):
-            yield repeats.batch_of(rows[at:at + 20_000], names, types)
+        spans = match_equal(np.concatenate(held))[1] if held else []
+        for at in range(0, len(spans), 1 << 18):
+            yield one_by_one(spans[at:at + (1 << 18)])
+
+    def one_by_one(spans):
+        return pa.RecordBatch.from_arrays([pa.array(spans[name].astype(np.int64)) for name in SPANNED.names], names=SPANNED.names)
 
     def link(batches):
-        names = ["doc", "start", "end", "first_doc", "first_start", "first_end"]
+        """Join spans in order of doc and start; the last run stays open until the next batch."""
+        names = [*SPANNED.names, "first_end"]
+        last = None
         for batch in batches:
-            for lists in batch.column(1).to_pylist():
-                found = np.unique(np.frombuffer(b"".join(lists), spanned))
-                found = found[np.argsort(found["start"], kind="stable")]
-                size = found["end"] - found["start"]
-                fresh = np.ones(len(found), bool)
-                fresh[1:] = ((found["start"][1:] != found["end"][:-1]) | (found["first_doc"][1:] != found["first_doc"][:-1])
-                             | (found["first_start"][1:] != (found["first_start"] + size)[:-1]))
-                first, last = np.flatnonzero(fresh), np.append(np.flatnonzero(fresh)[1:], len(found)) - 1
-                columns = [found["doc"][first], found["start"][first], found["end"][last], found["first_doc"][first],
-                           found["first_start"][first], (found["first_start"] + size)[last]]
-                yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in columns], names=names)
+            found = np.stack([column.to_numpy() for column in batch.columns])
+            found = found if last is None else np.concatenate((last, found), axis=1)
+            # Rows that share an id and a text give the same span twice.
+            again = np.concatenate(([False], (found[:, 1:] == found[:, :-1]).all(axis=0)))
+            doc, start, end, first_doc, first_start = found = found[:, ~again]
+            fresh = np.ones(len(doc), bool)
+            fresh[1:] = ((doc[1:] != doc[:-1]) | (start[1:] != end[:-1]) | (first_doc[1:] != first_doc[:-1])
+                         | (first_start[1:] != (first_start + end - start)[:-1]))
+            begins = np.flatnonzero(fresh)
+            runs = found[:, begins]
+            runs[2] = end[np.append(begins[1:], len(doc)) - 1]
+            last = runs[:, -1:]
+            yield with_end(runs[:, :-1], names)
+        if last is not None:
+            yield with_end(last, names)
+
+    def with_end(runs, names):
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in (*runs, runs[4] + runs[2] - runs[1])], names=names)
 
     dealt = (texts.select("doc", "text").mapInArrow(cut, "part int, doc long, chunks binary, spans binary")
              .repartitionById(parts, F.col("part")))
-    matches = dealt.mapInArrow(settle, "doc long, spans binary").groupBy("doc").agg(F.collect_list("spans").alias("spans"))
-    return cut_lineage(matches.mapInArrow(link, "doc long, start long, end long, first_doc long, first_start long, first_end long"))
+    spans = ", ".join(f"{name} long" for name in SPANNED.names)
+    return cut_lineage(dealt.mapInArrow(settle, spans).repartition("doc").sortWithinPartitions(*SPANNED.names)
+                       .mapInArrow(link, f"{spans}, first_end long"))
 
 
 def common_end(left: bytes, right: bytes) -> int:
@@ -173,15 +187,16 @@ def extended(texts: DataFrame, runs: DataFrame, least: int) -> DataFrame:
     covers. So only that much is fetched, once for each place, however many copies ask for it.
     """
     def around(batches):
+        names = ["first_doc", "first_start", "first_end", "doc", "start", "end", "before", "after"]
         for batch in batches:
             rows = []
             for doc, text, places in zip(*(column.to_pylist() for column in batch.columns)):
                 raw = text.encode("utf-8", "surrogatepass")
-                rows += [(doc, place["start"], place["end"], raw[max(place["start"] - AROUND, 0):place["start"]],
-                          raw[place["end"]:place["end"] + AROUND]) for place in places]
+                for start, end, *copy in map(dict.values, places):
+                    near = raw[max(start - AROUND, 0):start], raw[end:end + AROUND]
+                    rows.append((doc, start, end, None, None, None, *near) if copy[0] is None else (*copy, doc, start, end, *near))
             if rows:
-                yield repeats.batch_of(rows, ["doc", "start", "end", "before", "after"],
-                                       [pa.int64()] * 3 + [pa.binary()] * 2)
+                yield repeats.batch_of(rows, names, [pa.int64()] * 6 + [pa.binary()] * 2)
 
     def extend(batches):
         names = ["doc", "start", "end", "first_doc", "first_start"]
@@ -196,15 +211,15 @@ def extended(texts: DataFrame, runs: DataFrame, least: int) -> DataFrame:
             if rows:
                 yield repeats.batch_of(rows, names, [pa.int64()] * 5)
 
-    copies = runs.select(F.col("first_doc").alias("doc"), F.col("first_start").alias("start"), F.col("first_end").alias("end"))
-    places = runs.select("doc", "start", "end").unionByName(copies).distinct().groupBy("doc") \
-        .agg(F.collect_list(F.struct("start", "end")).alias("places"))
-    texts = texts.select("doc", "text").join(places, "doc")
-    near = cut_lineage(texts.mapInArrow(around, "doc long, start long, end long, before binary, after binary")
-                       .dropDuplicates(["doc", "start", "end"]))
-    first = near.select(*[F.col(name).alias(f"first_{name}") for name in near.columns])
-    return (runs.join(near, ["doc", "start", "end"]).join(first, ["first_doc", "first_start", "first_end"])
-            .select("doc", "start", "end", "first_doc", "first_start", "before", "after", "first_before", "first_after")
+    key, place = ["first_doc", "first_start", "first_end"], ["doc", "start", "end"]
+    copies = runs.select(*[F.col(name).alias(name.removeprefix("first_")) for name in key]).distinct()
+    places = (runs.select(*place, *key).unionByName(copies, allowMissingColumns=True).groupBy("doc")
+              .agg(F.collect_list(F.struct("start", "end", *key)).alias("places")))
+    near = cut_lineage(texts.select("doc", "text").join(places, "doc").mapInArrow(
+        around, ", ".join(f"{name} long" for name in key + place) + ", before binary, after binary"))
+    copies = near.where("doc is null").select(*key, F.col("before").alias("first_before"), F.col("after").alias("first_after"))
+    return (near.where("doc is not null").join(copies, key)
+            .select(*place, "first_doc", "first_start", "before", "after", "first_before", "first_after")
             .mapInArrow(extend, "doc long, start long, end long, first_doc long, first_start long"))
 
 

@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logspend.config import ROUTED_LANES
+from logspend.config import ROUTED_LANES, run_dir
 from logspend.functions import json as J
 from logspend.functions.timeparse import iso_timestamp
+from logspend.operators import signatures as S
 from logspend.operators.classify import tier_lane
 from logspend.plans.classification import CLASSIFIED_SQL, verdicts_of
 from logspend.plans.filtering import TIER_LANE_SQL
+from logspend.sources.lanes import saved
 
 TOP_SIGNATURES = 20
 LATE_SECONDS = 300
@@ -105,6 +107,16 @@ def approx_distinct_signatures(spark: SparkSession, folder: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("dup_key", DISTINCT_LG_K)).cast("double").alias("approx_keys"))
 
 
+def new_signatures(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Repeat signatures of every ten minutes, and how many of them the hour before did not have.
+
+    ``root`` (a new folder under the shared folder by default) keeps the summaries, for
+    ``operators.signatures`` to answer longer ranges without the lines.
+    """
+    root = root or run_dir(spark, "signatures")
+    return S.new_per_slot(saved(S.summarize(verdicts_of(spark, folder)), f"{root}/summaries"))
+
+
 def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile line size per source, from a mergeable quantile sketch."""
     v = verdicts_of(spark, folder)
@@ -167,6 +179,16 @@ EXACT_DISTINCT_SIGNATURES_SQL = f"""
 SELECT node, date_trunc('hour', recv_ts) AS hour, count(DISTINCT dup_key) AS exact_keys
 FROM ({CLASSIFIED_SQL}) GROUP BY ALL
 """
+NEW_SIGNATURES_SQL = f"""
+WITH v AS (SELECT time_bucket(INTERVAL 10 MINUTE, recv_ts AT TIME ZONE 'UTC') AS slot, dup_key FROM ({CLASSIFIED_SQL})),
+k AS (SELECT DISTINCT slot, dup_key FROM v WHERE dup_key IS NOT NULL),
+past AS (SELECT DISTINCT s.slot, k.dup_key FROM (SELECT DISTINCT slot FROM v) s
+         JOIN k ON k.slot < s.slot AND k.slot >= s.slot - INTERVAL 1 HOUR)
+SELECT slot, count(*) AS lines, (SELECT count(*) FROM k WHERE k.slot = v.slot) AS keys,
+       (SELECT count(*) FROM past WHERE past.slot = v.slot) AS past_keys,
+       (SELECT count(*) FROM k ANTI JOIN past USING (slot, dup_key) WHERE k.slot = v.slot) AS new_keys
+FROM v GROUP BY slot
+"""
 LATE_LINE_REPORT_SQL = f"""
 WITH v AS ({CLASSIFIED_SQL}),
 t AS (SELECT origin, recv_ts,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logspend.config import Prices, prepare_session
 
 TABLES = ("log_lines", "payloads", "tagged_events", "envelope_lines", "archive_lines",
-          "price_presets", "rehydrate_requests", "log_searches")
+          "price_presets", "rehydrate_requests", "log_searches", "container_lines")
 SMALL_SPLITS = 32
 
 

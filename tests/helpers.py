@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("log_lines", "payloads", "tagged_events", "envelope_lines", "archive_lines",
-          "price_presets", "rehydrate_requests", "log_searches")
+          "price_presets", "rehydrate_requests", "log_searches", "container_lines")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

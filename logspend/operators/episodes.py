@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 PAUSE_SECONDS = 60
 _KEYS = ("node", "dup_key")
-_SUMS = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes")]
 
 
 def runs_of(verdicts: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
@@ -31,4 +30,6 @@ def join_runs(runs: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     starts = F.coalesce(F.unix_micros("start_ts") - reached >= pause_seconds * 1_000_000, F.lit(True)).cast("int")
     numbered = runs.withColumn("starts", starts) \
         .withColumn("run", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*_KEYS, "run").agg(*_SUMS).drop("run")
+    return numbered.groupBy(*_KEYS, "run").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("lines").alias("lines"),
+        F.sum("bytes").alias("bytes")).drop("run")

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logspend.config import DEFAULT_PRICES, LANES, WINDOW_HOURS, Prices
+from logspend.config import DEFAULT_PRICES, LANES, WINDOW_HOURS, Prices, cut_lineage
 from logspend.functions import json as J
 from logspend.functions.pricing import annualize, cold_monthly_cost, hot_cost, reduction_pct, share_pct
 from logspend.functions.timeparse import iso_timestamp
 from logspend.operators.audit import trim_ws
+from logspend.operators.sizing import join_small
 
 EVENT_FIELDS_TEXT = ("ts", "site", "service", "level", "kind", "message", "http_target", "dup_key",
                      "compliance")
@@ -29,8 +30,14 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def accept_payloads(payloads: DataFrame) -> DataFrame:
-    """One judged row per payload id."""
-    return judge_payloads(payloads.dropDuplicates(["payload_id"]))
+    """One judged row per payload id.
+
+    The repeated ids are found without the bodies. All other deliveries stay where they are.
+    """
+    repeated = payloads.groupBy(F.col("payload_id").alias("again")).count().where("count > 1").select("again")
+    repeated, same = cut_lineage(repeated), F.col("payload_id").eqNullSafe(F.col("again"))
+    copies = join_small(payloads, repeated, same, "left_semi").dropDuplicates(["payload_id"])
+    return judge_payloads(join_small(payloads, repeated, same, "left_anti").unionByName(copies))
 
 
 def payload_sizes(judged: DataFrame) -> DataFrame:

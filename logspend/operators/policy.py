@@ -64,13 +64,15 @@ def ladder_flags(verdicts: DataFrame, pct: int = SAMPLE_PCT, seed: int = SAMPLE_
     )
 
 
-def filter_ladder(verdicts: DataFrame, steps=LADDER_STEPS, **params) -> DataFrame:
+def survived_steps(verdicts: DataFrame, steps=LADDER_STEPS, **params) -> DataFrame:
+    """Every line once, with the list of ``steps`` it survives: (seq, steps, raw)."""
+    survived = F.array_compact(F.array(*[F.when(F.col(f"step{n}"), F.lit(n)) for n in steps]))
+    return ladder_flags(verdicts, **params).select("seq", survived.alias("steps"), "raw")
+
+
+def filter_ladder(survived: DataFrame) -> DataFrame:
     """One row per step and surviving line: (step, seq, lane hot, raw)."""
-    flags = ladder_flags(verdicts, **params)
-    survivors = F.array(*[F.when(F.col(f"step{n}"), F.lit(n)) for n in steps])
-    return (flags.select("seq", "raw", F.explode(survivors).alias("step"))
-            .filter(F.col("step").isNotNull())
-            .select(F.col("step").cast("int"), "seq", F.lit("hot").alias("lane"), "raw"))
+    return survived.select(F.explode("steps").alias("step"), "seq", F.lit("hot").alias("lane"), "raw")
 
 
 def route_tiers(verdicts: DataFrame, profile: str = PIPELINE) -> DataFrame:

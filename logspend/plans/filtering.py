@@ -43,9 +43,11 @@ def filter_ladder(spark: SparkSession, folder: str, root: str | None = None) ->
     holds the text that step N ships, and ``meter/`` the lines and bytes of the raw and hot lane per step.
     """
     root = root or run_dir(spark, "ladder")
-    ladder = saved(P.filter_ladder(windowed_verdicts_of(spark, folder, "raw")), f"{root}/decisions")
+    # The text is saved once a line; the steps it survives are expanded on reading.
+    survived = saved(P.survived_steps(windowed_verdicts_of(spark, folder, "raw")), f"{root}/decisions")
+    ladder = P.filter_ladder(survived)
     deliver(ladder, f"{root}/hot", "step")
-    intake = lines_of(spark, folder).select(F.lit(0).alias("step"), F.lit("raw").alias("lane"), "raw")
+    intake = survived.select(F.lit(0).alias("step"), F.lit("raw").alias("lane"), "raw")
     lane_volumes(intake.unionByName(ladder.select("step", "lane", "raw")), "step").write.json(f"{root}/meter")
     return ladder
 

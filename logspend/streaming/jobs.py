@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from typing import Iterator
+from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +32,7 @@ from logspend.operators.classify import classify, non_empty, tier_lane
 from logspend.operators.dedupe import slot_of, ttl_keep
 from logspend.operators.policy import archive_hour_of
 from logspend.sources import envelopes as E
-from logspend.sources.archive import read_archive, write_archive
+from logspend.sources.archive import _file_system, read_archive, write_archive
 
 LINE_SCHEMA = "seq bigint, recv_ts timestamp, node string, origin string, raw string"
 EVENT_SCHEMA = ("event_id bigint, ts string, site string, service string, level string, kind string, "
@@ -50,6 +50,13 @@ def read_stream(spark: SparkSession, landing: str, schema: str, files_per_trigge
             .parquet(landing))
 
 
+def _state_on_disk(df: DataFrame) -> DataFrame:
+    """Let streams started from here on keep their state on disk instead of in memory. Restarted ones keep their store."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return df
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
                partition_by=(), **options):
     w = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
@@ -120,6 +127,33 @@ def read_audit_export(spark: SparkSession, out: str) -> DataFrame:
     return E.read_envelope_files(spark, f"{out}/envelopes")
 
 
+# ---------------------------------------------------------------------------
+# Tables of what a stream has seen, in a folder per hour of the rows' own time ``at``.
+
+_KEPT_LOG = "seq bigint, node string, slot bigint, dup_key string, at timestamp, hour string, batch bigint"
+_EVENT_LOG = "event_id bigint, dup_key string, at timestamp, change int, hour string, batch bigint"
+
+
+def _hour(at: Column) -> Column:
+    return F.date_format(at, "yyyy-MM-dd-HH")
+
+
+def _by_hour(df: DataFrame, path: str, number: int) -> None:
+    """Write one batch's rows in hour folders, replacing what an interrupted try of the batch left."""
+    (df.withColumn("hour", _hour(F.col("at"))).withColumn("batch", F.lit(number)).hint("rebalance", "hour")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(path))
+
+
+def _read_hours(spark: SparkSession, path: str, schema: str, wanted: Callable[[str], bool]) -> DataFrame:
+    """Rows of the wanted hours. The folders of other hours are not even listed."""
+    files, home, _ = _file_system(spark, path)
+    names = [status.getPath().getName() for status in files.listStatus(home)] if files.exists(home) else []
+    paths = [f"{path}/{name}" for name in names if name.startswith("hour=") and wanted(name.removeprefix("hour="))]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+
+
 # ---------------------------------------------------------------------------
 # Ten-second repeat suppression, without a row cap.
 
@@ -127,21 +161,27 @@ def start_dedupe_window(lines: DataFrame, out: str, checkpoint: str, seconds: in
                         trigger: dict = ALL_THERE_IS):
     """Keep one line per (node, slot, dup_key) and every unkeyed line.
 
-    There is no watermark, since it would drop the lines of a node that
-    reconnects with a backlog. The state holds every key kept so far; on a long
-    run it belongs in a state store on disk.
+    The stream keeps no state: a batch looks up the lines kept before in the hours it
+    touches, so a line counts however late it arrives, and other hours are not read.
     """
-    v = classify(non_empty(lines)).withColumn("slot", slot_of(F.col("recv_ts"), seconds)) \
-        .withColumn("slot_ts", F.timestamp_seconds(F.col("slot") * seconds))
-    keyed = v.filter(F.col("dup_key").isNotNull()) \
-        .dropDuplicates(["node", "slot_ts", "dup_key"])
-    unkeyed = v.filter(F.col("dup_key").isNull())
-    kept = keyed.unionByName(unkeyed).select("seq", "node", "slot", "dup_key")
-    return [_file_sink(kept, out, checkpoint, trigger)]
+    key = ["node", "slot", "dup_key"]
+
+    def keep(batch: DataFrame, number: int):
+        batch = batch.persist()
+        keyed = batch.filter(F.col("dup_key").isNotNull())
+        hours = [row["hour"] for row in keyed.select(_hour(F.col("at")).alias("hour")).distinct().collect()]
+        before = _read_hours(batch.sparkSession, out, _KEPT_LOG, hours.__contains__).filter(F.col("batch") < number)
+        first = keyed.dropDuplicates(key).join(before.select(key), key, "left_anti")
+        _by_hour(first.unionByName(batch.filter(F.col("dup_key").isNull()), allowMissingColumns=True), out, number)
+        batch.unpersist()
+
+    slot = slot_of(F.col("recv_ts"), seconds)
+    v = classify(non_empty(lines)).select("seq", "node", slot.alias("slot"), "dup_key", F.timestamp_seconds(slot * seconds).alias("at"))
+    return [v.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint).trigger(**trigger).start()]
 
 
 def read_dedupe_window(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).groupBy("node", "slot").agg(
+    return spark.read.schema(_KEPT_LOG).parquet(out).groupBy("node", "slot").agg(
         F.count(F.lit(1)).cast("bigint").alias("kept_lines"))
 
 
@@ -185,7 +225,7 @@ def start_filter(lines: DataFrame, out: str, checkpoint: str, pct: int = SAMPLE_
     batch's lines are ordered by seq. Windows stay in the state, so lines that
     arrive late, however late, are treated like any other.
     """
-    v = classify(non_empty(lines)).withColumn("slot", slot_of(F.col("recv_ts"), DEDUPE_SECONDS)) \
+    v = classify(non_empty(_state_on_disk(lines))).withColumn("slot", slot_of(F.col("recv_ts"), DEDUPE_SECONDS)) \
         .withColumn("roll", roll(F.col("seq"), seed))
     cols = v.select("node", "slot", "recv_ts", "seq", "raw", "is_health", "is_debug", "signal", "dup_key",
                     "roll")
@@ -201,15 +241,6 @@ def read_filter(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Keyed time-to-live on structured events.
 
-_EVENT_LOG = "event_id bigint, dup_key string, at timestamp, change int, batch bigint, hour string"
-
-
-def _by_hour(df: DataFrame, path: str) -> None:
-    """Write one batch's rows in hour folders, replacing what an interrupted try of the batch left."""
-    (df.withColumn("hour", F.date_format("at", "yyyy-MM-dd-HH")).hint("rebalance", "hour")
-     .write.mode("overwrite").partitionBy("hour").parquet(path))
-
-
 def start_dedupe_ttl(events: DataFrame, out: str, checkpoint: str, ttl_seconds: int = TTL_SECONDS,
                      trigger: dict = ALL_THERE_IS):
     """Suppress repeats of a key for the TTL after each kept event, independent of batch boundaries.
@@ -224,22 +255,20 @@ def start_dedupe_ttl(events: DataFrame, out: str, checkpoint: str, ttl_seconds:
 
     def decide(batch: DataFrame, number: int):
         spark = batch.sparkSession
-        _by_hour(batch, f"{out}/seen/batch={number}")
-        seen = spark.read.schema(_EVENT_LOG).parquet(f"{out}/seen")
-        new = seen.filter(F.col("batch") == number)
-        keyed = new.filter(F.col("dup_key").isNotNull() & F.col("at").isNotNull())
+        batch = batch.persist()
+        _by_hour(batch, f"{out}/seen", number)
+        keyed = batch.filter(F.col("dup_key").isNotNull() & F.col("at").isNotNull())
         touched = keyed.groupBy("dup_key").agg(F.min("at").alias("since"))
-        oldest = touched.select(F.date_format(F.min("since") - ttl, "yyyy-MM-dd-HH")).first()[0]
-        changes = new.filter(F.col("dup_key").isNull() | F.col("at").isNull()) \
+        oldest = touched.select(_hour(F.min("since") - ttl)).first()[0]
+        changes = batch.filter(F.col("dup_key").isNull() | F.col("at").isNull()) \
             .select("event_id", "dup_key", "at", F.lit(1).alias("change"))
         if oldest is not None:
-            recent = (F.col("hour") >= oldest) & (F.col("batch") <= number)
-            before = spark.createDataFrame([], _EVENT_LOG)
-            if number:
-                before = spark.read.schema(_EVENT_LOG).parquet(f"{out}/changes").filter(recent & (F.col("batch") < number))
+            recent = lambda hour: oldest <= hour and hour[0].isdigit()
+            seen = _read_hours(spark, f"{out}/seen", _EVENT_LOG, recent).filter(F.col("batch") <= number)
+            before = _read_hours(spark, f"{out}/changes", _EVENT_LOG, recent).filter(F.col("batch") < number)
             kept = (before.join(touched, "dup_key").filter(F.col("at") >= F.col("since") - ttl)
                     .groupBy("event_id", "dup_key", "at", "since").agg(F.sum("change").alias("kept")).filter("kept > 0"))
-            open_again = seen.filter(recent).join(touched, "dup_key").filter("at >= since")
+            open_again = seen.join(touched, "dup_key").filter("at >= since")
             columns = ["event_id", "dup_key", "at"]
             decided = open_again.select(columns).unionByName(kept.filter("at < since").select(columns)).distinct()
             now = ttl_keep(decided, F.col("at"), ttl_seconds).join(decided, "event_id")
@@ -247,7 +276,8 @@ def start_dedupe_ttl(events: DataFrame, out: str, checkpoint: str, ttl_seconds:
                     .unionByName(kept.select(*columns, F.lit(-1).alias("change"))))
             changes = changes.unionByName(both.groupBy(columns).agg(F.sum("change").cast("int").alias("change"))
                                           .filter("change <> 0"))
-        _by_hour(changes, f"{out}/changes/batch={number}")
+        _by_hour(changes, f"{out}/changes", number)
+        batch.unpersist()
 
     timed = events.select("event_id", "dup_key", iso_timestamp(F.col("ts")).alias("at"))
     return [timed.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
@@ -281,7 +311,7 @@ def start_meter(payloads: DataFrame, out: str, checkpoint: str, trigger: dict =
 
     spark = payloads.sparkSession
     spark.createDataFrame([], "last_batch bigint").write.mode("append").parquet(f"{out}/resets")
-    judged = M.judge_payloads(payloads)
+    judged = M.judge_payloads(_state_on_disk(payloads))
     counts = (M.payload_sizes(judged).dropDuplicates(once).writeStream.foreachBatch(write_counts)
               .option("checkpointLocation", f"{checkpoint}/counts").trigger(**trigger).start())
     cold = M.cold_event_hours(M.split_payloads(judged.filter("lane = 'cold'").dropDuplicates(once)))
